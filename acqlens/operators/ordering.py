@@ -15,6 +15,12 @@ per-task counts:
 4. Join the offsets back (Spark broadcasts them once their measured size is
    small): position = offset + number - first number.
 
+The numbered rows are checkpointed to the shared checkpoint folder before
+they are read twice.  Range bounds come from sampling, so two evaluations of
+the same plan could split and number rows differently; the checkpoint fixes
+one numbering and cuts the lineage, so a lost executor re-reads it instead of
+recomputing a different one.
+
 Positions are exact.  Rows tied on every order key receive consecutive
 positions in an unspecified order; the values at those positions are the
 same either way, which is all percentiles and cut points need, and rankings
@@ -29,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acqlens.operators.joins import join_null_safe
+from acqlens.sources.storage import shared_dir
 
 
 POS = "_pos"
@@ -53,11 +60,13 @@ def with_positions(
     """
     n_parts = partitions or _shuffle_partitions(df)
     keys = [F.col(g).asc_nulls_last() for g in group_cols] + list(order)
+    shared_dir(df.sparkSession)
     ranged = (
         df.repartitionByRange(n_parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_task", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     spans = ranged.groupBy("_task", *group_cols).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_seq").alias("_first")
