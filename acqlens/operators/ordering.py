@@ -29,7 +29,7 @@ pass a total order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -124,9 +124,18 @@ def exact_percentiles(
     return grouped.select(*group_cols, *outs)
 
 
-def rank_positions(count: Column, fractions: Sequence[float]) -> list[Column]:
-    """0-based positions ``ceil(f * n) - 1`` (floored at 0) of nearest-rank cut points."""
-    return [F.greatest(F.ceil(F.lit(f) * count) - 1, F.lit(0)).cast("bigint") for f in fractions]
+def rank_positions(count: Column, numerators: Iterable[int], denominator: int) -> list[Column]:
+    """0-based positions ``ceil(k n / d) - 1`` (floored at 0) of nearest-rank cut points.
+
+    The ceiling is taken in integer arithmetic, ``(k n + d - 1) div d``, so no
+    binary fraction can push a position across an integer.
+    """
+    n = count.cast("bigint")
+    d = F.lit(denominator).cast("bigint")
+    return [
+        F.greatest(F.floor((F.lit(k).cast("bigint") * n + d - 1) / d) - 1, F.lit(0)).cast("bigint")
+        for k in numerators
+    ]
 
 
 __all__ = ["with_positions", "row_number_within", "exact_percentiles", "rank_positions"]

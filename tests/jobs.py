@@ -1,9 +1,14 @@
 """The library job behind each result name, for tests that look jobs up by name."""
 
-from acqlens.plans import reports
+from acqlens.plans import building_blocks, insights, reports
 
-JOBS = {
-    name: getattr(reports, name)
-    for name in dir(reports)
-    if not name.startswith("_") and getattr(getattr(reports, name), "__module__", None) == reports.__name__
-}
+
+def _jobs(module):
+    return {
+        name: getattr(module, name)
+        for name in dir(module)
+        if not name.startswith("_") and getattr(getattr(module, name), "__module__", None) == module.__name__
+    }
+
+
+JOBS = {**_jobs(reports), **_jobs(building_blocks), **_jobs(insights)}
