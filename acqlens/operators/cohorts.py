@@ -26,14 +26,15 @@ PERCENTILE_NAMES = ("median_days_to_activate", "p75_days_to_activate", "p90_days
 
 
 def cohort_rows(
-    experts: DataFrame,
-    events: DataFrame,
+    experts: DataFrame | None,
+    events: DataFrame | None,
     *,
     window_days: int = V.ACTIVATION_WINDOW_DAYS,
     null_aware_rejection: bool = False,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """One row per distinct expert with ``signup_week``, ``days_raw`` and ``in_window`` (0/1)."""
-    f = X.expert_facts(experts, events)
+    f = facts if facts is not None else X.expert_facts(experts, events)
     days = C.elapsed_days("signup_date", "activated_at")
     ok = F.col("activated_at").isNotNull() & days.between(0, window_days) & (F.col("was_rejected") == 0)
     if null_aware_rejection:
@@ -56,13 +57,14 @@ def _weekly_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def weekly_cohorts(
-    experts: DataFrame,
-    events: DataFrame,
+    experts: DataFrame | None,
+    events: DataFrame | None,
     *,
     by: Sequence[str] = (),
     window_days: int = V.ACTIVATION_WINDOW_DAYS,
     quantiles: Sequence[float] = V.COHORT_PERCENTILES,
     null_aware_rejection: bool = False,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """Per signup week (and ``by`` columns): size, activations in window, rate, mean and percentiles.
 
@@ -71,7 +73,9 @@ def weekly_cohorts(
     (weeks ascending, the NULL week last).  The window over weeks runs after
     aggregation, on one row per week.
     """
-    rows = cohort_rows(experts, events, window_days=window_days, null_aware_rejection=null_aware_rejection)
+    rows = cohort_rows(
+        experts, events, window_days=window_days, null_aware_rejection=null_aware_rejection, facts=facts
+    )
     keys = [*by, "signup_week"]
     counts = _weekly_counts(rows, keys)
     active = rows.filter(F.col("in_window") == 1)

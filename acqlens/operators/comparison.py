@@ -25,22 +25,38 @@ from acqlens.operators import periods as P
 _MONEY_PCT_DIGITS = 2
 
 
-def _activation_rows(experts: DataFrame, events: DataFrame, null_aware_rejection: bool) -> DataFrame:
-    f = X.expert_facts(experts, events, null_aware_rejection=null_aware_rejection)
+def _activation_rows(
+    experts: DataFrame | None, events: DataFrame | None, null_aware_rejection: bool, facts: DataFrame | None = None
+) -> DataFrame:
+    f = facts if facts is not None else X.expert_facts(experts, events, null_aware_rejection=null_aware_rejection)
     return P.with_quarter(f).select(
         "expert_id", "signup_source", "signup_quarter", "quarter_label", "is_activated", "days_to_activate"
     )
 
 
 def _stats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Signups, activations and the sum and count of activated days per group of expert rows."""
+    act = F.col("is_activated") == 1
     return rows.groupBy(*keys).agg(
         F.count("expert_id").cast("bigint").alias("total_signups"),
         F.sum("is_activated").cast("bigint").alias("total_activated"),
-        F.avg(F.when(F.col("is_activated") == 1, F.col("days_to_activate"))).alias("_avg_days"),
+        F.sum(F.when(act, F.col("days_to_activate"))).alias("_sum_days"),
+        F.count(F.when(act, F.col("days_to_activate"))).alias("_cnt_days"),
+    )
+
+
+def _rollup(stats: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Combine per-quarter stats into coarser groups (sums of the decomposable parts)."""
+    return stats.groupBy(*keys).agg(
+        F.sum("total_signups").cast("bigint").alias("total_signups"),
+        F.sum("total_activated").cast("bigint").alias("total_activated"),
+        F.sum("_sum_days").alias("_sum_days"),
+        F.sum("_cnt_days").alias("_cnt_days"),
     )
 
 
 def _with_rounded(stats: DataFrame) -> DataFrame:
+    stats = stats.withColumn("_avg_days", F.try_divide(F.col("_sum_days"), F.col("_cnt_days").cast("double")))
     return stats.withColumn(
         "_rate", C.round_half_up(C.percent("total_activated", "total_signups", None), _MONEY_PCT_DIGITS)
     ).withColumn("_days", C.round_half_up("_avg_days", 1))
@@ -67,13 +83,12 @@ def _changes(df: DataFrame, w: Window, pooled: Column, first_row: Column | None
     return out.withColumn("z_score", C.round_double("_z", 2)).withColumn("significance_flag", C.significance("_z"))
 
 
-def _pooled_rate(rows: DataFrame, periods: Sequence[str], by: Sequence[str] = ()) -> DataFrame | Column:
-    """Activated / signups over experts whose signup quarter is listed (unrounded)."""
-    listed = rows.filter(F.col("quarter_label").isin(list(periods)))
-    agg = [F.try_divide(F.sum("is_activated").cast("double"), F.count("expert_id").cast("double")).alias("_pool")]
-    if by:
-        return listed.groupBy(*by).agg(*agg)
-    return listed.select(*agg).scalar()
+def _pooled_over(quarter_rows: Column, by: Sequence[str] = ()) -> Column:
+    """Window expression: activated / signups summed over the quarter rows of the (small) stats table."""
+    w = Window.partitionBy(*by)
+    a = F.sum(F.when(quarter_rows, F.col("total_activated"))).over(w)
+    n = F.sum(F.when(quarter_rows, F.col("total_signups"))).over(w)
+    return F.try_divide(a.cast("double"), n.cast("double"))
 
 
 OUTPUT = (
@@ -104,12 +119,13 @@ def _published(df: DataFrame) -> list[Column]:
 
 
 def period_over_period(
-    experts: DataFrame,
-    events: DataFrame,
+    experts: DataFrame | None,
+    events: DataFrame | None,
     periods: Iterable[str] = V.DEFAULT_PERIODS,
     *,
     collapse_total: bool = False,
     null_aware_rejection: bool = False,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """Quarterly activation with changes and a pooled z-test.
 
@@ -121,39 +137,40 @@ def period_over_period(
     and only quarter rows are compared with each other.
     """
     periods = list(periods)
-    rows = _activation_rows(experts, events, null_aware_rejection)
-    pooled = _pooled_rate(rows, periods)
-    quarters = rows.filter(F.col("quarter_label").isin(periods)).withColumn("time_period", F.col("quarter_label"))
-    q_stats = _stats(quarters, ["time_period", "signup_quarter"]).withColumn("sort_quarter", F.col("signup_quarter"))
-    q_stats = q_stats.withColumn("quarter_label", F.col("time_period"))
-    if collapse_total:
-        all_stats = _stats(rows, []).select(
-            F.lit(V.ALL_PERIOD).alias("time_period"),
-            F.lit(None).cast("timestamp_ntz").alias("signup_quarter"),
-            "*",
-        )
-    else:
-        all_stats = _stats(rows, ["signup_quarter"]).select(
-            F.lit(V.ALL_PERIOD).alias("time_period"),
-            F.lit(None).cast("timestamp_ntz").alias("signup_quarter"),
-            "total_signups",
-            "total_activated",
-            "_avg_days",
-            F.col("signup_quarter").alias("sort_quarter"),
-        )
-    all_stats = all_stats.withColumn("quarter_label", F.lit(V.ALL_PERIOD))
-    if collapse_total:
-        all_stats = all_stats.withColumn("sort_quarter", F.lit(None).cast("timestamp_ntz"))
-    cols = ["time_period", "sort_quarter", "signup_quarter", "quarter_label", "total_signups", "total_activated", "_avg_days"]
-    stats = _with_rounded(q_stats.select(*cols).unionByName(all_stats.select(*cols)))
+    rows = _activation_rows(experts, events, null_aware_rejection, facts)
+    per_quarter = _stats(rows, ["signup_quarter", "quarter_label"])
+    listed = F.col("quarter_label").isin(periods)
+    quarter_rows = per_quarter.filter(listed).select(
+        F.col("quarter_label").alias("time_period"),
+        F.col("signup_quarter").alias("sort_quarter"),
+        "signup_quarter",
+        "quarter_label",
+        "total_signups",
+        "total_activated",
+        "_sum_days",
+        "_cnt_days",
+    )
+    total_keys = [] if collapse_total else ["signup_quarter"]
+    total_rows = _rollup(per_quarter, total_keys).select(
+        F.lit(V.ALL_PERIOD).alias("time_period"),
+        (F.lit(None).cast("timestamp_ntz") if collapse_total else F.col("signup_quarter")).alias("sort_quarter"),
+        F.lit(None).cast("timestamp_ntz").alias("signup_quarter"),
+        F.lit(V.ALL_PERIOD).alias("quarter_label"),
+        "total_signups",
+        "total_activated",
+        "_sum_days",
+        "_cnt_days",
+    )
+    stats = _with_rounded(quarter_rows.unionByName(total_rows))
+    is_total = F.col("time_period") == V.ALL_PERIOD
+    stats = stats.withColumn("_pool", _pooled_over(~is_total))
     if collapse_total:
-        is_total = F.col("time_period") == V.ALL_PERIOD
         w = Window.partitionBy(is_total).orderBy(F.col("sort_quarter").asc_nulls_last())
         first_row = is_total | (F.row_number().over(w) == 1)
-        out = _changes(stats.withColumn("_first", first_row), w, pooled, F.col("_first"))
+        out = _changes(stats.withColumn("_first", first_row), w, F.col("_pool"), F.col("_first"))
         return out.select("time_period", "signup_quarter", "quarter_label", *_published(out))
     w = Window.orderBy(F.col("time_period").asc(), F.col("sort_quarter").asc_nulls_last())
-    out = _changes(stats, w, pooled)
+    out = _changes(stats, w, F.col("_pool"))
     return out.select("time_period", "sort_quarter", "signup_quarter", "quarter_label", *_published(out))
 
 
@@ -197,10 +214,7 @@ def period_over_period_by(
     rows = _activation_rows(experts, events, False)
     listed = rows.filter(F.col("quarter_label").isin(periods))
     stats = _with_rounded(_stats(listed, [*by, "quarter_label", "signup_quarter"]))
-    pool = _pooled_rate(rows, periods, by)
-    from acqlens.operators.joins import join_null_safe
-
-    stats = join_null_safe(stats, pool, list(by), "left")
+    stats = stats.withColumn("_pool", _pooled_over(F.lit(True), by))
     w = Window.partitionBy(*by).orderBy("signup_quarter")
     out = _changes(stats, w, F.col("_pool"))
     return out.select(*by, "quarter_label", *_published(out))

@@ -43,18 +43,24 @@ def spend_by_period(
 
 
 def _expert_periods(
-    experts: DataFrame, events: DataFrame, engagements: DataFrame, periods: Iterable[str]
+    experts: DataFrame | None,
+    events: DataFrame | None,
+    engagements: DataFrame | None,
+    periods: Iterable[str],
+    facts: DataFrame | None = None,
 ) -> DataFrame:
-    f = X.expert_facts(experts, events, engagements)
+    f = facts if facts is not None else X.expert_facts(experts, events, engagements)
     return P.explode_periods(P.with_quarter(f), periods=periods)
 
 
 def channel_performance(
-    experts: DataFrame,
-    events: DataFrame,
-    engagements: DataFrame,
+    experts: DataFrame | None,
+    events: DataFrame | None,
+    engagements: DataFrame | None,
     spend: DataFrame,
     periods: Iterable[str] = V.DEFAULT_PERIODS,
+    *,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """Signups, activation, payouts, spend, acquisition cost and LTV:CAC by period and signup source.
 
@@ -65,7 +71,7 @@ def channel_performance(
     LTV:CAC are NULL unless spend is positive.
     """
     periods = list(periods)
-    base = _expert_periods(experts, events, engagements, periods).groupBy("time_period", "signup_source").agg(
+    base = _expert_periods(experts, events, engagements, periods, facts).groupBy("time_period", "signup_source").agg(
         F.count("expert_id").cast("bigint").alias("total_signups"),
         F.sum("is_activated").cast("bigint").alias("activated_count"),
         F.coalesce(F.sum("total_payout"), F.lit(0)).cast(C.MONEY_TYPE).alias("total_expert_payouts"),
@@ -99,14 +105,15 @@ def channel_performance(
 
 
 def campaign_base(
-    experts: DataFrame,
-    events: DataFrame,
-    engagements: DataFrame,
+    experts: DataFrame | None,
+    events: DataFrame | None,
+    engagements: DataFrame | None,
     periods: Iterable[str] = V.DEFAULT_PERIODS,
     paid_channels: Sequence[str] = V.PAID_CHANNELS,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """Paid signups per period, channel and campaign (NULL campaign becomes ``[untagged]``)."""
-    rows = _expert_periods(experts, events, engagements, periods).filter(F.col("signup_source").isin(list(paid_channels)))
+    rows = _expert_periods(experts, events, engagements, periods, facts).filter(F.col("signup_source").isin(list(paid_channels)))
     is_all = F.col("time_period") == V.ALL_PERIOD
     rows = rows.select(
         "time_period",
@@ -190,12 +197,13 @@ CAMPAIGN_COLUMNS = (
 
 
 def campaign_analysis(
-    experts: DataFrame,
-    events: DataFrame,
-    engagements: DataFrame,
+    experts: DataFrame | None,
+    events: DataFrame | None,
+    engagements: DataFrame | None,
     spend: DataFrame,
     periods: Iterable[str] = V.DEFAULT_PERIODS,
     *,
+    facts: DataFrame | None = None,
     match_channel: bool = False,
     min_signups: int = V.MIN_SIGNUPS_FOR_RATE_RANK,
     top_k: int = V.TOP_K,
@@ -207,7 +215,7 @@ def campaign_analysis(
     spend in each; ``match_channel`` matches on channel and campaign name.
     """
     periods = list(periods)
-    base = campaign_base(experts, events, engagements, periods)
+    base = campaign_base(experts, events, engagements, periods, facts=facts)
     keys = ["channel", "campaign_name"] if match_channel else ["campaign_name"]
     totals = spend_by_period(spend, keys, periods, ("spend_usd", "impressions", "clicks")).filter(
         F.col("campaign_name").isNotNull()

@@ -33,13 +33,17 @@ def _stage_count_columns() -> list:
 
 
 def stage_counts(
-    experts: DataFrame,
-    events: DataFrame,
+    experts: DataFrame | None,
+    events: DataFrame | None,
     dims: Sequence[str] = FUNNEL_DIMENSIONS,
     periods: Iterable[str] = V.DEFAULT_PERIODS,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per (time_period, *dims) holding experts, with ``_stage1``..``_stage6`` counts."""
-    f = X.expert_facts(experts, events)
+    """One row per (time_period, *dims) holding experts, with ``_stage1``..``_stage6`` counts.
+
+    ``facts`` (the per-expert fact table) replaces ``experts`` and ``events`` when given.
+    """
+    f = facts if facts is not None else X.expert_facts(experts, events)
     f = P.explode_periods(P.with_quarter(f), periods=periods)
     return f.groupBy("time_period", *dims).agg(*_stage_count_columns())
 
@@ -66,9 +70,11 @@ def _unpivot_stages(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def funnel_conversion(
-    experts: DataFrame,
-    events: DataFrame,
+    experts: DataFrame | None,
+    events: DataFrame | None,
     periods: Iterable[str] = V.DEFAULT_PERIODS,
+    *,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """Experts reaching each stage by period, signup source, country and industry.
 
@@ -76,14 +82,16 @@ def funnel_conversion(
     group values are raw text and NULL is a value of its own.
     """
     keys = ["time_period", *FUNNEL_DIMENSIONS]
-    return _unpivot_stages(stage_counts(experts, events, FUNNEL_DIMENSIONS, periods), keys)
+    return _unpivot_stages(stage_counts(experts, events, FUNNEL_DIMENSIONS, periods, facts), keys)
 
 
 def conversion_rates(
-    experts: DataFrame,
-    events: DataFrame,
+    experts: DataFrame | None,
+    events: DataFrame | None,
     dims: Sequence[str] = (),
     periods: Iterable[str] = V.DEFAULT_PERIODS,
+    *,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """Stage counts summed over everything but ``dims``, with step and overall conversion and drop-off.
 
@@ -92,7 +100,7 @@ def conversion_rates(
     ``drop_off`` is ``previous - reached`` (negative when a later stage is larger).
     """
     keys = ["time_period", *dims]
-    out = _unpivot_stages(stage_counts(experts, events, dims, periods), keys)
+    out = _unpivot_stages(stage_counts(experts, events, dims, periods, facts), keys)
     out = out.withColumn("step_conversion_pct", C.percent("experts_reached", "prev_stage_count"))
     out = out.withColumn("overall_conversion_pct", C.percent("experts_reached", "signup_total"))
     out = out.withColumn("drop_off", (F.col("prev_stage_count") - F.col("experts_reached")).cast("bigint"))

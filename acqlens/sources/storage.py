@@ -9,8 +9,10 @@ gets a fresh temporary folder of its own.
 from __future__ import annotations
 
 import tempfile
+import time
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -26,3 +28,82 @@ def shared_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="acqlens-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def table_root(spark: SparkSession) -> str:
+    """Default folder for published tables: ``<spark.checkpoint.dir>/acqlens-tables``."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+    base = configured or shared_dir(spark)
+    return f"{base.rstrip('/')}/acqlens-tables"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+MARKERS = "_published"
+
+
+def new_version() -> str:
+    """A version name that sorts after every earlier one: nanosecond time plus a random suffix."""
+    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(
+    df: DataFrame,
+    root: str,
+    name: str,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    version: str | None = None,
+) -> str:
+    """Write ``df`` as a new version of table ``name`` under ``root`` and make it current.
+
+    Nothing is overwritten or deleted: the rows go to a fresh version folder
+    and, only once that write has succeeded, an empty marker file named after
+    the version is added.  Readers take the newest marked version, so a
+    failed or interrupted write is never visible and a replacement is atomic.
+    Returns the version folder.
+    """
+    version = version or new_version()
+    folder = f"{root.rstrip('/')}/{name}/{version}"
+    df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(folder)
+    mark(df.sparkSession, root, name, version)
+    return folder
+
+
+def mark(spark: SparkSession, root: str, name: str, version: str) -> None:
+    """Add the marker that makes ``version`` of table ``name`` current."""
+    fs, marker = _fs(spark, f"{root.rstrip('/')}/{name}/{MARKERS}/{version}")
+    fs.create(marker, False).close()
+
+
+def current_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """The newest published version of table ``name``, or None."""
+    fs, folder = _fs(spark, f"{root.rstrip('/')}/{name}/{MARKERS}")
+    if not fs.exists(folder):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(folder)]
+    return max(names) if names else None
+
+
+def read_published(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    fmt: str = "parquet",
+    schema=None,
+    options: dict[str, str] | None = None,
+) -> DataFrame | None:
+    """The current version of table ``name``, or None when nothing is published yet."""
+    version = current_version(spark, root, name)
+    if version is None:
+        return None
+    reader = spark.read.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(f"{root.rstrip('/')}/{name}/{version}")
