@@ -137,22 +137,34 @@ def expert_facts(
     ``null_aware_rejection`` reproduces the SQL ``NOT IN`` test, under which a
     rejection event with a NULL id cancels every activation.
     """
-    base = distinct_experts(experts)
-    ev = event_facts(events)
-    out = base.join(ev, "expert_id", "left")
+    cancel = null_id_rejection(events) if null_aware_rejection else None
+    ltv = expert_ltv(engagements) if engagements is not None else None
+    return combine_facts(distinct_experts(experts), event_facts(events), ltv, cancel)
+
+
+def combine_facts(
+    base: DataFrame, events_per_expert: DataFrame, ltv: DataFrame | None = None, cancel: Column | None = None
+) -> DataFrame:
+    """Join distinct experts with per-expert event facts (and payouts) and derive activation.
+
+    ``events_per_expert`` has the columns of :func:`event_facts` and ``ltv``
+    those of :func:`expert_ltv`; both are keyed by ``expert_id``, so the two
+    left joins run on one co-partitioned key.  ``cancel`` is a boolean column
+    that, when true, cancels every activation.
+    """
+    out = base.join(events_per_expert, "expert_id", "left")
     fill = {c: 0 for c in [*STAGE_FLAG_COLUMNS.values(), "was_rejected", "engagement_events", "rejection_events"]}
     out = out.fillna(fill)
     engaged_ok = (F.col("has_first_engagement") == 1) & (F.col("was_rejected") == 0)
-    if null_aware_rejection:
-        engaged_ok = engaged_ok & ~null_id_rejection(events)
+    if cancel is not None:
+        engaged_ok = engaged_ok & ~cancel
     out = out.withColumn("is_activated", C.flag(engaged_ok))
     out = out.withColumn(
         "days_to_activate",
         F.when(F.col("is_activated") == 1, C.elapsed_days("signup_date", "activated_at")),
     )
-    if engagements is not None:
-        ltv = expert_ltv(engagements).select("expert_id", "total_payout", "payout_count")
-        out = out.join(ltv, "expert_id", "left").withColumn(
+    if ltv is not None:
+        out = out.join(ltv.select("expert_id", "total_payout", "payout_count"), "expert_id", "left").withColumn(
             "total_payout", F.coalesce(F.col("total_payout"), F.lit(0).cast(C.MONEY_TYPE))
         ).withColumn("payout_count", F.coalesce(F.col("payout_count"), F.lit(0).cast("bigint")))
     return out
@@ -169,10 +181,12 @@ MART_COLUMNS = (
 )
 
 
-def expert_facts_table(experts: DataFrame, events: DataFrame, engagements: DataFrame) -> DataFrame:
-    """The published per-expert fact table, in its column order and types."""
-    facts = expert_facts(experts, events, engagements)
+def mart_table(facts: DataFrame) -> DataFrame:
+    """The published per-expert fact table's columns, in order and with their types."""
     ints = [*STAGE_FLAG_COLUMNS.values(), "was_rejected", "is_activated"]
-    return facts.select(
-        *[F.col(c).cast("int").alias(c) if c in ints else F.col(c) for c in MART_COLUMNS]
-    )
+    return facts.select(*[F.col(c).cast("int").alias(c) if c in ints else F.col(c) for c in MART_COLUMNS])
+
+
+def expert_facts_table(experts: DataFrame, events: DataFrame, engagements: DataFrame) -> DataFrame:
+    """The published per-expert fact table computed from the three input tables."""
+    return mart_table(expert_facts(experts, events, engagements))
