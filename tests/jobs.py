@@ -1,6 +1,6 @@
 """The library job behind each result name, for tests that look jobs up by name."""
 
-from acqlens.plans import building_blocks, ingest, insights, reports
+from acqlens.plans import building_blocks, ingest, insights, marts, reports
 
 
 def _jobs(module):
@@ -11,4 +11,4 @@ def _jobs(module):
     }
 
 
-JOBS = {**_jobs(reports), **_jobs(building_blocks), **_jobs(insights), **_jobs(ingest)}
+JOBS = {**_jobs(reports), **_jobs(building_blocks), **_jobs(insights), **_jobs(ingest), **_jobs(marts)}
