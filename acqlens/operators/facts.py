@@ -190,3 +190,40 @@ def mart_table(facts: DataFrame) -> DataFrame:
 def expert_facts_table(experts: DataFrame, events: DataFrame, engagements: DataFrame) -> DataFrame:
     """The published per-expert fact table computed from the three input tables."""
     return mart_table(expert_facts(experts, events, engagements))
+
+
+def merge_event_facts(*parts: DataFrame) -> DataFrame:
+    """Combine several :func:`event_facts` results into one row per expert.
+
+    Every column is a max, min or sum of its parts, so facts aggregated batch
+    by batch and merged here equal the facts of all batches' events at once.
+    """
+    aggs = [F.max(c).alias(c) for c in [*STAGE_FLAG_COLUMNS.values(), "was_rejected"]]
+    aggs += [
+        F.min("activated_at").alias("activated_at"),
+        F.sum("engagement_events").alias("engagement_events"),
+        F.min("first_rejected_at").alias("first_rejected_at"),
+        F.sum("rejection_events").alias("rejection_events"),
+    ]
+    return _union(parts).groupBy("expert_id").agg(*aggs)
+
+
+def merge_ltv(*parts: DataFrame) -> DataFrame:
+    """Combine several :func:`expert_ltv` results; ``total_payout`` stays NULL only when every part is NULL."""
+    return _union(parts).groupBy("expert_id").agg(
+        F.sum("total_payout").cast(C.MONEY_TYPE).alias("total_payout"),
+        F.sum("payout_count").alias("payout_count"),
+    )
+
+
+def merge_experts(*parts: DataFrame) -> DataFrame:
+    """Distinct experts over several deliveries of signup rows."""
+    return distinct_experts(_union([p.select(*EXPERT_DIMENSIONS) for p in parts]))
+
+
+def _union(parts) -> DataFrame:
+    parts = list(parts)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
