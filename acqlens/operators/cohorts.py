@@ -123,3 +123,22 @@ def approx_weekly_percentiles(
     return agg.select(
         "signup_week", "cohort_size", "activated_count", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)]
     )
+
+
+def weekly_activation(
+    facts: DataFrame, *, by: Sequence[str] = (), window_days: int = V.ACTIVATION_WINDOW_DAYS
+) -> DataFrame:
+    """Per signup week (and ``by`` columns): cohort size, activations within the window and the rate.
+
+    The counting half of :func:`weekly_cohorts`, for callers that keep it
+    current incrementally and need no percentiles.
+    """
+    keys = [*by, "signup_week"]
+    counts = _weekly_counts(cohort_rows(None, None, window_days=window_days, facts=facts), keys)
+    rate = C.round_half_up(C.percent("activated_count", "cohort_size", None), 2)
+    return counts.select(
+        *keys,
+        F.col("cohort_size").cast("bigint").alias("cohort_size"),
+        "activated_count",
+        rate.cast("double").alias("activation_rate_pct"),
+    )
