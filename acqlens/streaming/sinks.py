@@ -18,13 +18,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from acqlens.operators.joins import join_null_safe
 from acqlens.sources import storage
 
 TABLE = "table"
+CHANGES = "changes"
 RESULT = "result"
 
 
@@ -57,17 +57,16 @@ class KeyedUpsert:
         if batch_id <= self.committed_batch(spark):
             return
         current = storage.current_version(spark, self.root, self.name)
-        updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            table = updates
-            if current is not None:
-                old = spark.read.parquet(f"{self.root}/{self.name}/{current}/{TABLE}")
-                table = join_null_safe(old, updates, self.keys, "left_anti").unionByName(updates)
-            version = f"{storage.new_version()}-b{batch_id:019d}"
-            folder = f"{self.root}/{self.name}/{version}"
-            table.write.mode("errorifexists").parquet(f"{folder}/{TABLE}")
-        finally:
-            updates.unpersist()
+        version = f"{storage.new_version()}-b{batch_id:019d}"
+        folder = f"{self.root}/{self.name}/{version}"
+        # the changed rows are written once and read back, so the micro-batch is computed once
+        updates.write.mode("errorifexists").parquet(f"{folder}/{CHANGES}")
+        changes = spark.read.parquet(f"{folder}/{CHANGES}")
+        table = changes
+        if current is not None:
+            old = spark.read.parquet(f"{self.root}/{self.name}/{current}/{TABLE}")
+            table = join_null_safe(old, changes, self.keys, "left_anti").unionByName(changes)
+        table.write.mode("errorifexists").parquet(f"{folder}/{TABLE}")
         if self.derive is not None:
             self.derive(spark.read.parquet(f"{folder}/{TABLE}")).write.mode("errorifexists").parquet(
                 f"{folder}/{RESULT}"
