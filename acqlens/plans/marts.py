@@ -58,6 +58,40 @@ def dashboard_rows(facts: DataFrame) -> DataFrame:
     return labelled.select("time_period", *X.MART_COLUMNS)
 
 
+def export_report(
+    df: DataFrame,
+    root: str,
+    name: str,
+    fmt: str = "parquet",
+    partition_by: tuple[str, ...] = (),
+) -> str:
+    """Publish ``df`` as flat files (``parquet`` with embedded types, or ``csv`` with a header).
+
+    The files go to a new version folder of ``name`` under ``root`` and become
+    the current export only once written.  Returns that folder.
+    """
+    options = CSV_OPTIONS if fmt == "csv" else {}
+    version = storage.new_version()
+    folder = f"{root.rstrip('/')}/{name}/{version}"
+    writer = df.write.format(fmt).options(**options)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.mode("errorifexists").save(folder)
+    storage.mark(df.sparkSession, root, name, version)
+    return folder
+
+
+def read_exported(spark: SparkSession, root: str, name: str, schema, fmt: str = "parquet") -> DataFrame:
+    """The current export ``name``, read with ``schema`` and in its column order."""
+    version = storage.current_version(spark, root, name)
+    if version is None:
+        raise FileNotFoundError(f"no export {name} under {root}")
+    reader = spark.read.format(fmt).schema(schema)
+    if fmt == "csv":
+        reader = reader.options(**CSV_OPTIONS)
+    return reader.load(f"{root.rstrip('/')}/{name}/{version}").select(*schema.fieldNames())
+
+
 def flat_dashboard_export(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
@@ -69,24 +103,13 @@ def flat_dashboard_export(
     """
     root = _root(spark, out_dir)
     rows = dashboard_rows(X.expert_facts_table(*_three(spark, base_dir)))
-    options = CSV_OPTIONS if fmt == "csv" else {}
-    version = storage.new_version()
-    folder = f"{root.rstrip('/')}/{EXPORT}/{version}"
-    rows.write.format(fmt).options(**options).partitionBy("time_period").mode("errorifexists").save(folder)
-    storage.mark(spark, root, EXPORT, version)
+    export_report(rows, root, EXPORT, fmt, partition_by=("time_period",))
     return read_export(spark, root, fmt)
 
 
 def read_export(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """The current dashboard export, with its columns in published order and types."""
-    version = storage.current_version(spark, root, EXPORT)
-    if version is None:
-        raise FileNotFoundError(f"no dashboard export under {root}")
-    schema = dashboard_schema(spark)
-    reader = spark.read.format(fmt).schema(schema)
-    if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS)
-    return reader.load(f"{root.rstrip('/')}/{EXPORT}/{version}").select(*schema.fieldNames())
+    return read_exported(spark, root, EXPORT, dashboard_schema(spark), fmt)
 
 
 def dashboard_schema(spark: SparkSession):

@@ -52,3 +52,11 @@ def test_refresh_publishes_each_report_as_its_job_computes_it(spark, scratch):
         assert published.columns == expected.columns
         assert r.row_count == published.count()
         assert _rows(published) == _rows(expected)
+
+
+def test_any_report_exports_as_csv_and_reads_back(spark, scratch):
+    report = reports.report_channel_performance(spark, data_dir("odd"))
+    marts.export_report(report, scratch, "channels", fmt="csv")
+    back = marts.read_exported(spark, scratch, "channels", report.schema, fmt="csv")
+    assert back.dtypes == report.dtypes
+    assert _rows(back) == _rows(report)
