@@ -139,29 +139,29 @@ def period_over_period(
     periods = list(periods)
     rows = _activation_rows(experts, events, null_aware_rejection, facts)
     per_quarter = _stats(rows, ["signup_quarter", "quarter_label"])
-    listed = F.col("quarter_label").isin(periods)
-    quarter_rows = per_quarter.filter(listed).select(
+    # Each (small) per-quarter row feeds its ``All`` row and, when listed, its quarter row.  One
+    # Generate over the aggregated rows keeps a single lineage, so the expert rows are built once.
+    ts = "timestamp_ntz"
+    total_label = F.struct(
+        F.lit(V.ALL_PERIOD).alias("time_period"),
+        (F.lit(None).cast(ts) if collapse_total else F.col("signup_quarter")).alias("sort_quarter"),
+        F.lit(None).cast(ts).alias("signup_quarter"),
+        F.lit(V.ALL_PERIOD).alias("quarter_label"),
+    )
+    quarter_label = F.struct(
         F.col("quarter_label").alias("time_period"),
         F.col("signup_quarter").alias("sort_quarter"),
-        "signup_quarter",
-        "quarter_label",
-        "total_signups",
-        "total_activated",
-        "_sum_days",
-        "_cnt_days",
+        F.col("signup_quarter").alias("signup_quarter"),
+        F.col("quarter_label").alias("quarter_label"),
     )
-    total_keys = [] if collapse_total else ["signup_quarter"]
-    total_rows = _rollup(per_quarter, total_keys).select(
-        F.lit(V.ALL_PERIOD).alias("time_period"),
-        (F.lit(None).cast("timestamp_ntz") if collapse_total else F.col("signup_quarter")).alias("sort_quarter"),
-        F.lit(None).cast("timestamp_ntz").alias("signup_quarter"),
-        F.lit(V.ALL_PERIOD).alias("quarter_label"),
-        "total_signups",
-        "total_activated",
-        "_sum_days",
-        "_cnt_days",
+    labels = F.when(F.col("quarter_label").isin(periods), F.array(quarter_label, total_label)).otherwise(
+        F.array(total_label)
     )
-    stats = _with_rounded(quarter_rows.unionByName(total_rows))
+    labelled = per_quarter.select(
+        F.explode(labels).alias("_p"), "total_signups", "total_activated", "_sum_days", "_cnt_days"
+    ).select("_p.*", "total_signups", "total_activated", "_sum_days", "_cnt_days")
+    keys = ["time_period", "sort_quarter", "signup_quarter", "quarter_label"]
+    stats = _with_rounded(_rollup(labelled, keys))
     is_total = F.col("time_period") == V.ALL_PERIOD
     stats = stats.withColumn("_pool", _pooled_over(~is_total))
     if collapse_total:
