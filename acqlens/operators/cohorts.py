@@ -21,6 +21,7 @@ from acqlens.functions import vocabulary as V
 from acqlens.operators import facts as X
 from acqlens.operators import ordering as O
 from acqlens.operators.joins import join_null_safe
+from acqlens.sources.storage import materialize
 
 PERCENTILE_NAMES = ("median_days_to_activate", "p75_days_to_activate", "p90_days_to_activate")
 
@@ -76,6 +77,9 @@ def weekly_cohorts(
     rows = cohort_rows(
         experts, events, window_days=window_days, null_aware_rejection=null_aware_rejection, facts=facts
     )
+    # The counts and the percentiles both read the per-expert rows; writing them once to the
+    # shared checkpoint folder keeps the event log from being aggregated twice.
+    rows = materialize(rows)
     keys = [*by, "signup_week"]
     counts = _weekly_counts(rows, keys)
     active = rows.filter(F.col("in_window") == 1)

@@ -30,6 +30,17 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a plan would otherwise evaluate an expensive input twice; the
+    written copy also cuts the lineage, so a lost executor re-reads it rather
+    than recomputing it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def table_root(spark: SparkSession) -> str:
     """Default folder for published tables: ``<spark.checkpoint.dir>/acqlens-tables``."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
