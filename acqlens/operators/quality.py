@@ -20,6 +20,7 @@ from acqlens.operators import facts as X
 from acqlens.operators import ordering as O
 from acqlens.operators import periods as P
 from acqlens.operators.joins import join_null_safe
+from acqlens.sources.storage import materialize
 
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1)
 
@@ -40,7 +41,8 @@ def quality_segments(experts: DataFrame, engagements: DataFrame) -> DataFrame:
     (k = 1..9, sorted ascending) that the value exceeds; those nine values
     are read at exact positions and attached as one scalar subquery.
     """
-    paid = paid_experts(experts, engagements)
+    # the cut points and the per-expert rows both read the paid experts; build them once
+    paid = materialize(paid_experts(experts, engagements))
     value = F.col("total_payout").cast("double")
     cuts = _cut_points(paid.select(value.alias("_v")), [], "_v", range(1, 10), 10)
     cut_array = cuts.select(F.array(*[F.col(f"_cut{k}") for k in range(9)])).scalar()
@@ -143,9 +145,13 @@ def survival_curves(
         F.when(activates, F.greatest(F.floor(t_act), F.lit(0))).otherwise(F.floor(t_cens)).cast("int").alias("_day"),
         C.flag(activates).alias("_event"),
     )
-    counts = per_expert.groupBy(*by, "_day").agg(
-        F.sum("_event").cast("bigint").alias("activated_on_day"),
-        F.sum(F.lit(1) - F.col("_event")).cast("bigint").alias("censored_on_day"),
+    # the day counts (a few rows per group) feed both the group totals and the day grid; writing
+    # them once keeps the event log from being aggregated twice
+    counts = materialize(
+        per_expert.groupBy(*by, "_day").agg(
+            F.sum("_event").cast("bigint").alias("activated_on_day"),
+            F.sum(F.lit(1) - F.col("_event")).cast("bigint").alias("censored_on_day"),
+        )
     )
     totals = counts.groupBy(*by).agg(F.sum(F.col("activated_on_day") + F.col("censored_on_day")).alias("_total"))
     grid = totals.select(*by, "_total", F.explode(F.sequence(F.lit(0), F.lit(horizon_days))).alias("day"))
