@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from acqlens.functions import vocabulary as V
 from acqlens.operators import audits, comparison, economics, funnel, quality
+from acqlens.operators import facts as X
+from acqlens.sources.storage import materialize
 from acqlens.sources import tables as T
 
 
@@ -39,12 +41,14 @@ def orphan_references_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def activation_totals_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether the funnel, period and channel reports agree on the number of activated experts."""
     i = T.load(spark, base_dir)
+    # the three reports start from one written copy of the per-expert facts, so the event log and
+    # payouts are aggregated once rather than once per report
+    facts = materialize(X.expert_facts(i.experts, i.funnel_events, i.engagements))
     return audits.activation_totals_consistency(
-        funnel.funnel_conversion(i.experts, i.funnel_events),
-        comparison.period_over_period(i.experts, i.funnel_events),
-        economics.channel_performance(i.experts, i.funnel_events, i.engagements, i.daily_channel_spend),
-        i.experts,
-        i.funnel_events,
+        funnel.funnel_conversion(None, None, facts=facts),
+        comparison.period_over_period(None, None, facts=facts),
+        economics.channel_performance(None, None, None, i.daily_channel_spend, facts=facts),
+        facts,
     )
 
 
