@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from acqlens.functions import columns as C
 from acqlens.functions import vocabulary as V
 from acqlens.operators import facts as X
+from acqlens.operators import ordering as O
 from acqlens.operators import periods as P
+from acqlens.operators.joins import join_null_safe
+from acqlens.sources.storage import materialize
 
 FUNNEL_DIMENSIONS = ("signup_source", "country", "industry")
 
@@ -145,3 +148,57 @@ def bottlenecks(rates: DataFrame, by: str = "lost", dims: Sequence[str] = ()) ->
         "step_conversion_pct",
         F.row_number().over(w).cast("int").alias("bottleneck_rank"),
     )
+
+
+TRANSITION_PERCENTILES = (0.5, 0.9)
+TRANSITION_PERCENTILE_NAMES = ("median_days", "p90_days")
+
+
+def stage_transition_times(
+    experts: DataFrame,
+    events: DataFrame,
+    by: Sequence[str] = ("signup_source",),
+    periods: Iterable[str] = V.DEFAULT_PERIODS,
+) -> DataFrame:
+    """Days between consecutive funnel stages per period and ``by`` group: count, median and p90.
+
+    For each expert the first time of each stage is its earliest non-null
+    event time of that exact name.  The step into stage ``k`` (``sort_order``
+    2 to 6) is measured in signed fractional days from the first time of
+    stage ``k - 1`` to that of stage ``k``, for experts with both times.
+    Percentiles are exact and linearly interpolated; each group's values are
+    range-partitioned, so a step shared by most experts is still spread over
+    many tasks.
+    """
+    firsts = X.funnel_rows(events).groupBy("expert_id").agg(
+        *[F.min(F.when(X._is(name), F.col("event_timestamp"))).alias(f"_t{order}") for order, _, name in V.STAGES]
+    )
+    dims = X.distinct_experts(experts).select("expert_id", "signup_date", *by)
+    f = P.explode_periods(P.with_quarter(dims.join(firsts, "expert_id")), periods=periods)
+    steps = []
+    for (prev_order, prev_label, _), (order, label, _) in zip(V.STAGES, V.STAGES[1:]):
+        steps.append(
+            F.struct(
+                F.lit(order).alias("sort_order"),
+                F.lit(f"{prev_label} -> {label}").alias("transition"),
+                C.elapsed_days(f"_t{prev_order}", f"_t{order}").alias("days"),
+            )
+        )
+    keys = ["time_period", *by, "sort_order", "transition"]
+    # the step rows feed both the counts and the percentiles; write them once
+    rows = materialize(
+        f.select("time_period", *by, F.explode(F.array(*steps)).alias("_s"))
+        .select("time_period", *by, "_s.*")
+        .filter(F.col("days").isNotNull())
+    )
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("experts"))
+    pct = O.exact_percentiles(rows, keys, "days", TRANSITION_PERCENTILES, TRANSITION_PERCENTILE_NAMES)
+    out = join_null_safe(counts, pct, keys, "inner")
+    return out.select(
+        "time_period",
+        *by,
+        F.col("sort_order").cast("int").alias("sort_order"),
+        "transition",
+        "experts",
+        *TRANSITION_PERCENTILE_NAMES,
+    )

@@ -183,3 +183,9 @@ def approx_days_to_activate_percentiles(spark: SparkSession, base_dir: str) -> D
     """Weekly cohort percentiles of days to activate from a bounded-memory sketch."""
     out = cohorts.approx_weekly_percentiles(T.experts(spark, base_dir), T.funnel_events(spark, base_dir))
     return out.orderBy(F.col("signup_week").asc_nulls_last())
+
+
+def stage_transition_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median and 90th-percentile days between consecutive funnel stages per period and signup source."""
+    out = funnel.stage_transition_times(T.experts(spark, base_dir), T.funnel_events(spark, base_dir))
+    return out.orderBy(F.col("time_period") != V.ALL_PERIOD, "time_period", F.col("signup_source").asc_nulls_last(), "sort_order")
