@@ -33,8 +33,9 @@ def cohort_rows(
     window_days: int = V.ACTIVATION_WINDOW_DAYS,
     null_aware_rejection: bool = False,
     facts: DataFrame | None = None,
+    dims: Sequence[str] = ("signup_source",),
 ) -> DataFrame:
-    """One row per distinct expert with ``signup_week``, ``days_raw`` and ``in_window`` (0/1)."""
+    """One row per distinct expert with ``dims``, ``signup_week``, ``days_raw`` and ``in_window`` (0/1)."""
     f = facts if facts is not None else X.expert_facts(experts, events)
     days = C.elapsed_days("signup_date", "activated_at")
     ok = F.col("activated_at").isNotNull() & days.between(0, window_days) & (F.col("was_rejected") == 0)
@@ -42,7 +43,7 @@ def cohort_rows(
         ok = ok & ~X.null_id_rejection(events)
     return f.select(
         "expert_id",
-        "signup_source",
+        *dims,
         C.week_start("signup_date").alias("signup_week"),
         days.alias("days_raw"),
         C.flag(ok).alias("in_window"),
@@ -75,7 +76,12 @@ def weekly_cohorts(
     aggregation, on one row per week.
     """
     rows = cohort_rows(
-        experts, events, window_days=window_days, null_aware_rejection=null_aware_rejection, facts=facts
+        experts,
+        events,
+        window_days=window_days,
+        null_aware_rejection=null_aware_rejection,
+        facts=facts,
+        dims=tuple(dict.fromkeys(("signup_source", *by))),
     )
     # The counts and the percentiles both read the per-expert rows; writing them once to the
     # shared checkpoint folder keeps the event log from being aggregated twice.

@@ -179,6 +179,19 @@ def weekly_cohorts_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.orderBy(F.col("signup_source").asc_nulls_last(), F.col("signup_week").asc_nulls_last())
 
 
+def campaign_weekly_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly 60-day activation cohorts per paid channel and campaign tag.
+
+    Shows whether a campaign's experts activate more slowly or only less
+    often; untagged signups (NULL campaign) form their own group.
+    """
+    paid = T.experts(spark, base_dir).filter(F.col("signup_source").isin(list(V.PAID_CHANNELS)))
+    out = cohorts.weekly_cohorts(paid, T.funnel_events(spark, base_dir), by=["signup_source", "utm_campaign"])
+    return out.orderBy(
+        "signup_source", F.col("utm_campaign").asc_nulls_last(), F.col("signup_week").asc_nulls_last()
+    )
+
+
 def approx_days_to_activate_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly cohort percentiles of days to activate from a bounded-memory sketch."""
     out = cohorts.approx_weekly_percentiles(T.experts(spark, base_dir), T.funnel_events(spark, base_dir))
