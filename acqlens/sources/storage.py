@@ -93,12 +93,26 @@ def mark(spark: SparkSession, root: str, name: str, version: str) -> None:
     fs.create(marker, False).close()
 
 
+def remove_version(spark: SparkSession, root: str, name: str, version: str) -> None:
+    """Retire ``version`` of table ``name``: drop its marker first, then its folder.
+
+    Callers use this only for versions they wrote themselves earlier in the
+    same run and that are no longer current.  Removing the marker first means
+    no new reader picks the version while its files are being deleted.
+    """
+    fs, marker = _fs(spark, f"{root.rstrip('/')}/{name}/{MARKERS}/{version}")
+    fs.delete(marker, False)
+    fs, folder = _fs(spark, f"{root.rstrip('/')}/{name}/{version}")
+    fs.delete(folder, True)
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """The newest published version of table ``name``, or None."""
     fs, folder = _fs(spark, f"{root.rstrip('/')}/{name}/{MARKERS}")
     if not fs.exists(folder):
         return None
-    names = [st.getPath().getName() for st in fs.listStatus(folder)]
+    # file systems may keep hidden side files (checksums) beside the markers
+    names = [n for n in (st.getPath().getName() for st in fs.listStatus(folder)) if not n.startswith((".", "_"))]
     return max(names) if names else None
 
 

@@ -11,7 +11,8 @@ already committed and is skipped, so results are exactly once even though
 
 Parquet cannot update rows in place, so each commit rewrites the keyed table;
 its size is the number of keys (experts, days x channels), not the number of
-input rows.
+input rows.  The sink keeps only its newest few versions of the current run,
+so storage stays bounded while a stream runs for months.
 """
 
 from __future__ import annotations
@@ -41,11 +42,14 @@ class KeyedUpsert:
         name: str,
         keys: Sequence[str],
         derive: Callable[[DataFrame], DataFrame] | None = None,
+        keep: int = 3,
     ) -> None:
         self.root = root.rstrip("/")
         self.name = name
         self.keys = list(keys)
         self.derive = derive
+        self.keep = keep
+        self._written: list[str] = []
 
     def committed_batch(self, spark: SparkSession) -> int:
         """Id of the last committed micro-batch, -1 before the first."""
@@ -72,6 +76,18 @@ class KeyedUpsert:
                 f"{folder}/{RESULT}"
             )
         storage.mark(spark, self.root, self.name, version)
+        self._retire(spark, version)
+
+    def _retire(self, spark: SparkSession, version: str) -> None:
+        """Keep the newest ``keep`` versions this sink wrote in this run and remove older ones.
+
+        Every commit writes a whole new version, so a long-running stream would
+        otherwise grow without bound.  Versions from earlier runs, or written
+        by anything else, are never touched.
+        """
+        self._written.append(version)
+        while len(self._written) > self.keep:
+            storage.remove_version(spark, self.root, self.name, self._written.pop(0))
 
     def read(self, spark: SparkSession, part: str = TABLE) -> DataFrame | None:
         """The committed keyed table (``part="table"``) or its derived result (``part="result"``)."""

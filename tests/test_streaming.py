@@ -162,3 +162,13 @@ def test_facts_from_stream_state_match_batch(spark):
     facts = X.expert_facts(T.experts(spark, base), T.funnel_events(spark, base))
     got = state.filter("has_signup_row = 1").select("expert_id", "activated_at")
     _same(got, facts.select("expert_id", "activated_at"))
+
+
+def test_sink_keeps_only_its_newest_versions(spark, scratch):
+    sink = KeyedUpsert(scratch, "t", ["k"], keep=2)
+    for b in range(5):
+        sink(spark.createDataFrame([(b, b)], "k int, v int"), b)
+    versions = [p for p in os.listdir(os.path.join(scratch, "t")) if p.startswith("v")]
+    markers = [m for m in os.listdir(os.path.join(scratch, "t", "_published")) if not m.startswith(".")]
+    assert len(versions) == 2 and sorted(versions) == sorted(markers)
+    assert sorted(map(tuple, sink.read(spark).collect())) == [(b, b) for b in range(5)]
