@@ -69,14 +69,14 @@ def merge_batch(
     experts: DataFrame | None = None,
     events: DataFrame | None = None,
     engagements: DataFrame | None = None,
-) -> bool:
+) -> str | None:
     """Merge one batch of signup rows, lifecycle events and payouts into the store.
 
-    Any of the three inputs may be missing from a batch.  Returns False when
-    the batch id was applied before (nothing is written), True otherwise.
+    Any of the three inputs may be missing from a batch.  Returns the new
+    version, or None when the batch id was applied before (nothing is written).
     """
     if is_applied(spark, root, batch_id):
-        return False
+        return None
     version = storage.current_version(spark, root, STORE)
     old = {p: spark.read.parquet(f"{_folder(root, version)}/{p}") for p in PARTS} if version else {}
 
@@ -100,8 +100,37 @@ def merge_batch(
     new_batches.write.mode("errorifexists").parquet(f"{target}/batches")
     facts = X.mart_table(X.combine_facts(written["experts"], written["events"], written["payouts"]))
     facts.write.mode("errorifexists").parquet(f"{target}/facts")
-    storage.mark(spark, root, STORE, target.rstrip("/").rsplit("/", 1)[1])
-    return True
+    new_version = target.rstrip("/").rsplit("/", 1)[1]
+    storage.mark(spark, root, STORE, new_version)
+    return new_version
+
+
+class FactStore:
+    """A fact store that merges batches and keeps only its newest few versions of this run.
+
+    Every merge writes a whole new version; a long sequence of merges would
+    otherwise keep every copy.  Versions written before this object existed,
+    or by anything else, are never removed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep: int = 2) -> None:
+        self.spark = spark
+        self.root = root
+        self.keep = keep
+        self._written: list[str] = []
+
+    def merge(self, batch_id: str, **inputs: DataFrame) -> bool:
+        """Merge one batch (see :func:`merge_batch`); False when it was applied before."""
+        version = merge_batch(self.spark, self.root, batch_id, **inputs)
+        if version is None:
+            return False
+        self._written.append(version)
+        while len(self._written) > self.keep:
+            storage.remove_version(self.spark, self.root, STORE, self._written.pop(0))
+        return True
+
+    def facts(self) -> DataFrame | None:
+        return stored_facts(self.spark, self.root)
 
 
 def _empty_part(spark: SparkSession, part: str) -> DataFrame:

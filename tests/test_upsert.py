@@ -74,3 +74,18 @@ def test_held_events_apply_when_expert_arrives(spark, scratch):
     upsert.merge_batch(spark, scratch, "signups", experts=ex)
     (row,) = upsert.stored_facts(spark, scratch).collect()
     assert (row.expert_id, row.is_activated, row.days_to_activate, float(row.total_payout)) == (7, 1, 2.0, 0.0)
+
+
+def test_store_keeps_only_its_newest_versions(spark, scratch, tables):
+    ex, ev, pay = tables
+    store = upsert.FactStore(spark, scratch, keep=2)
+    for i, piece in enumerate(_split(ev)):
+        assert store.merge(f"events-{i}", events=piece)
+    assert store.merge("signups", experts=ex, engagements=pay)
+    assert not store.merge("signups", experts=ex, engagements=pay)
+    folder = f"{scratch}/{upsert.STORE}"
+    import os
+
+    versions = [v for v in os.listdir(folder) if v.startswith("v")]
+    assert len(versions) == 2
+    assert _rows(store.facts()) == _rows(X.expert_facts_table(ex, ev, pay))
