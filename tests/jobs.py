@@ -1,6 +1,7 @@
 """The library job behind each result name, for tests that look jobs up by name."""
 
 from acqlens.plans import building_blocks, ingest, insights, marts, reports
+from acqlens.streaming import jobs as streams
 
 
 def _jobs(module):
@@ -11,4 +12,4 @@ def _jobs(module):
     }
 
 
-JOBS = {**_jobs(reports), **_jobs(building_blocks), **_jobs(insights), **_jobs(ingest), **_jobs(marts)}
+JOBS = {**_jobs(reports), **_jobs(building_blocks), **_jobs(insights), **_jobs(ingest), **_jobs(marts), **_jobs(streams)}
