@@ -19,6 +19,7 @@ from acqlens.functions import vocabulary as V
 from acqlens.operators import facts as X
 from acqlens.operators import ordering as O
 from acqlens.operators import periods as P
+from acqlens.sources.storage import materialize
 
 
 def spend_by_period(
@@ -158,12 +159,29 @@ def rank_campaigns(
     first of volume, rate (needs ``min_signups``) and LTV:CAC whose rank is
     within ``top_k``.  Ranks are computed with range-partitioned positions,
     so a period with a long tail of campaigns is not sorted in one task.
+
+    The three rankings run as one position computation: each campaign row is
+    stacked three times, once per ranking with its score, and the ranking
+    name joins the period as the group.  ``(time_period, channel,
+    campaign_name)`` identifies a row, so the ranks join back on it.
     """
     ties = [F.col("channel").asc(), F.col("campaign_name").asc()]
     out = df.withColumn("_score_rate", _rank_score_rate(min_signups)).withColumn("_score_ltv", _rank_score_ltv_cac())
-    out = O.row_number_within(out, ["time_period"], [F.col("total_signups").desc(), *ties], "rank_by_volume")
-    out = O.row_number_within(out, ["time_period"], [F.col("_score_rate").desc(), *ties], "rank_by_activation_rate")
-    out = O.row_number_within(out, ["time_period"], [F.col("_score_ltv").desc(), *ties], "rank_by_ltv_cac")
+    # the campaign rows feed both the ranking and the join back; write them once
+    out = materialize(out)
+    keys = ["time_period", "channel", "campaign_name"]
+    scores = {
+        "rank_by_volume": F.col("total_signups").cast("double"),
+        "rank_by_activation_rate": F.col("_score_rate"),
+        "rank_by_ltv_cac": F.col("_score_ltv"),
+    }
+    stacked = out.select(
+        *keys,
+        F.explode(F.array(*[F.struct(F.lit(n).alias("_rank"), s.alias("_score")) for n, s in scores.items()])).alias("_r"),
+    ).select(*keys, "_r._rank", "_r._score")
+    ranked = O.row_number_within(stacked, ["time_period", "_rank"], [F.col("_score").desc(), *ties], "_place")
+    wide = ranked.groupBy(*keys).agg(*[F.max(F.when(F.col("_rank") == n, F.col("_place"))).alias(n) for n in scores])
+    out = out.join(wide, keys, "inner")
     label = (
         F.when(F.col("rank_by_volume") <= top_k, F.lit(V.TOP_BY_VOLUME))
         .when((F.col("rank_by_activation_rate") <= top_k) & (F.col("total_signups") >= min_signups), F.lit(V.TOP_BY_ACTIVATION_RATE))
