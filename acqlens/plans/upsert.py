@@ -92,14 +92,15 @@ def merge_batch(
 
     target = _folder(root, storage.new_version())
     written: dict[str, DataFrame] = {}
-    for part, df in (("experts", new_experts), ("events", new_events), ("payouts", new_payouts)):
-        if df is None:
-            df = _empty_part(spark, part)
-        df.write.mode("errorifexists").parquet(f"{target}/{part}")
-        written[part] = spark.read.parquet(f"{target}/{part}")
-    new_batches.write.mode("errorifexists").parquet(f"{target}/batches")
-    facts = X.mart_table(X.combine_facts(written["experts"], written["events"], written["payouts"]))
-    facts.write.mode("errorifexists").parquet(f"{target}/facts")
+    with storage.discard_on_failure(spark, target):
+        for part, df in (("experts", new_experts), ("events", new_events), ("payouts", new_payouts)):
+            if df is None:
+                df = _empty_part(spark, part)
+            df.write.mode("errorifexists").parquet(f"{target}/{part}")
+            written[part] = spark.read.parquet(f"{target}/{part}")
+        new_batches.write.mode("errorifexists").parquet(f"{target}/batches")
+        facts = X.mart_table(X.combine_facts(written["experts"], written["events"], written["payouts"]))
+        facts.write.mode("errorifexists").parquet(f"{target}/facts")
     new_version = target.rstrip("/").rsplit("/", 1)[1]
     storage.mark(spark, root, STORE, new_version)
     return new_version

@@ -9,6 +9,7 @@ gets a fresh temporary folder of its own.
 from __future__ import annotations
 
 import tempfile
+from contextlib import contextmanager
 import time
 import uuid
 
@@ -74,19 +75,33 @@ def publish(
 ) -> str:
     """Write ``df`` as a new version of table ``name`` under ``root`` and make it current.
 
-    Nothing is overwritten or deleted: the rows go to a fresh version folder
-    and, only once that write has succeeded, an empty marker file named after
-    the version is added.  Readers take the newest marked version, so a
-    failed or interrupted write is never visible and a replacement is atomic.
-    Returns the version folder.
+    Nothing is overwritten: the rows go to a fresh version folder and, only
+    once that write has succeeded, an empty marker file named after the
+    version is added.  Readers take the newest marked version, so a failed or
+    interrupted write is never visible and a replacement is atomic.  A write
+    that fails removes the partial folder it created.  Returns the version
+    folder.
     """
     version = version or new_version()
     folder = f"{root.rstrip('/')}/{name}/{version}"
-    df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(folder)
+    with discard_on_failure(df.sparkSession, folder):
+        df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(folder)
     mark(df.sparkSession, root, name, version)
     return folder
 
 
+@contextmanager
+def discard_on_failure(spark: SparkSession, folder: str):
+    """Remove ``folder`` if the block fails; for folders the block itself is creating."""
+    try:
+        yield
+    except BaseException:
+        fs, path = _fs(spark, folder)
+        if fs.exists(path):
+            fs.delete(path, True)
+        raise
+
+
 def mark(spark: SparkSession, root: str, name: str, version: str) -> None:
     """Add the marker that makes ``version`` of table ``name`` current."""
     fs, marker = _fs(spark, f"{root.rstrip('/')}/{name}/{MARKERS}/{version}")

@@ -63,18 +63,19 @@ class KeyedUpsert:
         current = storage.current_version(spark, self.root, self.name)
         version = f"{storage.new_version()}-b{batch_id:019d}"
         folder = f"{self.root}/{self.name}/{version}"
-        # the changed rows are written once and read back, so the micro-batch is computed once
-        updates.write.mode("errorifexists").parquet(f"{folder}/{CHANGES}")
-        changes = spark.read.parquet(f"{folder}/{CHANGES}")
-        table = changes
-        if current is not None:
-            old = spark.read.parquet(f"{self.root}/{self.name}/{current}/{TABLE}")
-            table = join_null_safe(old, changes, self.keys, "left_anti").unionByName(changes)
-        table.write.mode("errorifexists").parquet(f"{folder}/{TABLE}")
-        if self.derive is not None:
-            self.derive(spark.read.parquet(f"{folder}/{TABLE}")).write.mode("errorifexists").parquet(
-                f"{folder}/{RESULT}"
-            )
+        with storage.discard_on_failure(spark, folder):
+            # the changed rows are written once and read back, so the micro-batch is computed once
+            updates.write.mode("errorifexists").parquet(f"{folder}/{CHANGES}")
+            changes = spark.read.parquet(f"{folder}/{CHANGES}")
+            table = changes
+            if current is not None:
+                old = spark.read.parquet(f"{self.root}/{self.name}/{current}/{TABLE}")
+                table = join_null_safe(old, changes, self.keys, "left_anti").unionByName(changes)
+            table.write.mode("errorifexists").parquet(f"{folder}/{TABLE}")
+            if self.derive is not None:
+                self.derive(spark.read.parquet(f"{folder}/{TABLE}")).write.mode("errorifexists").parquet(
+                    f"{folder}/{RESULT}"
+                )
         storage.mark(spark, self.root, self.name, version)
         self._retire(spark, version)
 

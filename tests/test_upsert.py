@@ -1,5 +1,7 @@
 """Merging batches into the per-expert fact store gives the same table as a full rebuild."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,9 +55,12 @@ def test_failed_merge_leaves_store_unchanged_and_retry_applies_once(spark, scrat
     before = _rows(upsert.stored_facts(spark, scratch))
     # a batch whose event rows fail while the new version is being written
     broken = ev.filter(F.coalesce(F.when(F.col("expert_id").isNotNull(), F.raise_error(F.lit("lost input"))), F.lit(True)))
+    versions_before = sorted(os.listdir(f"{scratch}/{upsert.STORE}"))
     with pytest.raises(Exception):
         upsert.merge_batch(spark, scratch, "activity", events=broken, engagements=pay)
     assert _rows(upsert.stored_facts(spark, scratch)) == before
+    # the failed merge removed the partial version it had started
+    assert sorted(os.listdir(f"{scratch}/{upsert.STORE}")) == versions_before
     assert upsert.merge_batch(spark, scratch, "activity", events=ev, engagements=pay)
     assert _rows(upsert.stored_facts(spark, scratch)) == _rows(X.expert_facts_table(ex, ev, pay))
 
@@ -84,8 +89,6 @@ def test_store_keeps_only_its_newest_versions(spark, scratch, tables):
     assert store.merge("signups", experts=ex, engagements=pay)
     assert not store.merge("signups", experts=ex, engagements=pay)
     folder = f"{scratch}/{upsert.STORE}"
-    import os
-
     versions = [v for v in os.listdir(folder) if v.startswith("v")]
     assert len(versions) == 2
     assert _rows(store.facts()) == _rows(X.expert_facts_table(ex, ev, pay))
