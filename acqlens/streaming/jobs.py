@@ -40,7 +40,9 @@ PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 def _prepare(spark: SparkSession) -> None:
     """Use the RocksDB state store unless the application configured a provider itself."""
-    if not spark.sparkContext.getConf().contains(PROVIDER) and "HDFSBacked" in (spark.conf.get(PROVIDER, "") or "HDFSBacked"):
+    configured = spark.sparkContext.getConf().contains(PROVIDER)
+    current = spark.conf.get(PROVIDER, None) or ""
+    if not configured and (not current or "HDFSBacked" in current):
         spark.conf.set(PROVIDER, ROCKSDB)
 
 
