@@ -172,3 +172,23 @@ def test_sink_keeps_only_its_newest_versions(spark, scratch):
     markers = [m for m in os.listdir(os.path.join(scratch, "t", "_published")) if not m.startswith(".")]
     assert len(versions) == 2 and sorted(versions) == sorted(markers)
     assert sorted(map(tuple, sink.read(spark).collect())) == [(b, b) for b in range(5)]
+
+
+def test_continuous_run_picks_up_new_files(spark, dirs):
+    src, out = dirs
+    spend = T.daily_channel_spend(spark, data_dir(BASE))
+    a, b, c = _pieces(spend)
+    _add(a, src, "daily_channel_spend")
+    (query,) = J.start_stream_daily_spend_totals(spark, src, out, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        _add(b, src, "daily_channel_spend")
+        query.processAllAvailable()
+        _add(c, src, "daily_channel_spend")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = J._committed(spark, J._spend_sink(out), J.SPEND_SCHEMA)
+    _same(got, J.daily_spend_totals(spend))
+    versions = [v for v in os.listdir(os.path.join(out, "daily_spend_totals")) if v.startswith("v")]
+    assert 1 <= len(versions) <= 3
