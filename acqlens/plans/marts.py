@@ -76,7 +76,8 @@ def export_report(
     writer = df.write.format(fmt).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.mode("errorifexists").save(folder)
+    with storage.discard_on_failure(df.sparkSession, folder):
+        writer.mode("errorifexists").save(folder)
     storage.mark(df.sparkSession, root, name, version)
     return folder
 
@@ -127,13 +128,16 @@ def _three(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, Da
 REPORTS = ("funnel_conversion", "weekly_cohorts", "period_over_period", "channel_performance", "campaign_analysis")
 
 
-def all_reports_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def all_reports_refresh(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Compute the per-expert facts once, then publish the five dashboard reports from them.
 
     The facts are written first and read back, so the five reports share one
-    aggregation of the event log and payouts instead of five.  Returns one
-    row per published report: its name, folder and row count (counted from
-    the written files).
+    aggregation of the event log and payouts instead of five.  ``fmt`` is
+    ``parquet`` or ``csv`` (flat files with a header, for dashboards that read
+    CSV; see :func:`read_exported`).  Returns one row per published report:
+    its name, folder and row count (counted from the written files).
     """
     root = _root(spark, out_dir)
     i = T.load(spark, base_dir)
@@ -147,10 +151,10 @@ def all_reports_refresh(spark: SparkSession, base_dir: str, out_dir: str | None
     }
     summaries = []
     for name in REPORTS:
-        folder = storage.publish(built[name], root, f"report_{name}")
+        folder = export_report(built[name], root, f"report_{name}", fmt)
+        written = read_exported(spark, root, f"report_{name}", built[name].schema, fmt)
         summaries.append(
-            spark.read.parquet(folder)
-            .agg(F.count(F.lit(1)).alias("row_count"))
+            written.agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(name).alias("report"), F.lit(folder).alias("folder"), "row_count")
         )
     out = summaries[0]

@@ -60,3 +60,12 @@ def test_any_report_exports_as_csv_and_reads_back(spark, scratch):
     back = marts.read_exported(spark, scratch, "channels", report.schema, fmt="csv")
     assert back.dtypes == report.dtypes
     assert _rows(back) == _rows(report)
+
+
+def test_refresh_as_csv_reads_back_as_the_reports(spark, scratch):
+    base = data_dir("odd")
+    summary = marts.all_reports_refresh(spark, base, scratch, fmt="csv").collect()
+    expected = reports.report_channel_performance(spark, base)
+    back = marts.read_exported(spark, scratch, "report_channel_performance", expected.schema, fmt="csv")
+    assert _rows(back) == _rows(expected)
+    assert {r.report: r.row_count for r in summary}["channel_performance"] == expected.count()
