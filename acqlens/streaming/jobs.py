@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from acqlens.functions import columns as C
 from acqlens.functions import vocabulary as V
-from acqlens.operators import cohorts, funnel, validation
+from acqlens.operators import cohorts, economics, funnel, validation
 from acqlens.operators import facts as X
 from acqlens.sources import storage
 from acqlens.sources import tables as T
@@ -344,3 +344,90 @@ def stream_event_quarantine(spark: SparkSession, base_dir: str, out_dir: str | N
     out = _out(spark, "stream_event_quarantine", out_dir)
     _finish(start_stream_event_quarantine(spark, base_dir, out))
     return read_clean_events(spark, out)
+
+
+# --- channel performance -----------------------------------------------------------------------
+
+
+def signups_activity_and_payouts(experts: DataFrame, events: DataFrame, engagements: DataFrame) -> DataFrame:
+    """Signup rows, lifecycle events and payouts as per-expert partial facts, aggregated per expert.
+
+    Each input contributes the columns it knows and neutral values for the
+    rest; aggregated by ``expert_id`` they meet in whatever order they
+    arrive.  Payout rows each count, repeats included.
+    """
+    is_eng = F.col("event_name") == F.lit(V.FIRST_ENGAGEMENT)
+    is_rej = F.col("event_name") == F.lit(V.REJECTION)
+    none_ts = F.lit(None).cast("timestamp_ntz")
+    none_str = F.lit(None).cast("string")
+    none_money = F.lit(None).cast(C.MONEY_TYPE)
+    zero = F.lit(0)
+    signup_part = experts.select(
+        "expert_id", "signup_date", "signup_source", F.lit(1).alias("has_signup_row"),
+        zero.alias("engaged"), zero.alias("was_rejected"), none_money.alias("payout"), zero.alias("payout_rows"),
+    )
+    event_part = events.filter(F.col("expert_id").isNotNull() & (is_eng | is_rej)).select(
+        "expert_id", none_ts.alias("signup_date"), none_str.alias("signup_source"), zero.alias("has_signup_row"),
+        C.flag(is_eng).alias("engaged"), C.flag(is_rej).alias("was_rejected"), none_money.alias("payout"),
+        zero.alias("payout_rows"),
+    )
+    payout_part = engagements.filter(F.col("expert_id").isNotNull()).select(
+        "expert_id", none_ts.alias("signup_date"), none_str.alias("signup_source"), zero.alias("has_signup_row"),
+        zero.alias("engaged"), zero.alias("was_rejected"), F.col("payout_amount").cast(C.MONEY_TYPE).alias("payout"),
+        C.flag(F.col("payout_amount").isNotNull()).alias("payout_rows"),
+    )
+    # copies of a signup row are identical, so max picks its values
+    return signup_part.unionByName(event_part).unionByName(payout_part).groupBy("expert_id").agg(
+        F.max("signup_date").alias("signup_date"),
+        F.max("signup_source").alias("signup_source"),
+        F.max("has_signup_row").alias("has_signup_row"),
+        F.max("engaged").alias("engaged"),
+        F.max("was_rejected").alias("was_rejected"),
+        F.sum("payout").cast(C.MONEY_TYPE).alias("total_payout"),
+        F.sum("payout_rows").cast("bigint").alias("payout_count"),
+    )
+
+
+def _channel_report_from(spend: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    def derive(state: DataFrame) -> DataFrame:
+        facts = state.filter(F.col("has_signup_row") == 1).select(
+            "expert_id",
+            "signup_date",
+            "signup_source",
+            C.flag((F.col("engaged") == 1) & (F.col("was_rejected") == 0)).alias("is_activated"),
+            "total_payout",
+        )
+        return economics.channel_performance(None, None, None, spend, facts=facts)
+
+    return derive
+
+
+def _channel_sink(out: str, spend: DataFrame) -> KeyedUpsert:
+    return KeyedUpsert(out, "channel_performance", ["expert_id"], derive=_channel_report_from(spend))
+
+
+def start_stream_channel_performance(
+    spark: SparkSession, base_dir: str, out_dir: str, processing_time: str | None = None
+) -> list[StreamingQuery]:
+    """Keep the channel report current as signups, events and payouts stream in; spend is read as a table."""
+    _prepare(spark)
+    state = signups_activity_and_payouts(
+        read_stream(spark, base_dir, "experts"),
+        read_stream(spark, base_dir, "funnel_events"),
+        read_stream(spark, base_dir, "engagements"),
+    )
+    sink = _channel_sink(out_dir, T.daily_channel_spend(spark, base_dir))
+    return [_upsert_query(state, sink, out_dir, "channel_performance", processing_time)]
+
+
+def stream_channel_performance(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The channel report after every signup, event and payout available has streamed in."""
+    out = _out(spark, "stream_channel_performance", out_dir)
+    _finish(start_stream_channel_performance(spark, base_dir, out))
+    spend = T.daily_channel_spend(spark, base_dir)
+    committed = _channel_sink(out, spend).read(spark, "result")
+    if committed is None:
+        empty = spark.createDataFrame([], "expert_id bigint, signup_date timestamp_ntz, signup_source string, "
+                                      "is_activated int, total_payout decimal(28,2)")
+        return economics.channel_performance(None, None, None, spend, facts=empty)
+    return committed

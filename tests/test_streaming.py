@@ -192,3 +192,20 @@ def test_continuous_run_picks_up_new_files(spark, dirs):
     _same(got, J.daily_spend_totals(spend))
     versions = [v for v in os.listdir(os.path.join(out, "daily_spend_totals")) if v.startswith("v")]
     assert 1 <= len(versions) <= 3
+
+
+def test_channel_report_stream_absorbs_late_signups_and_payouts(spark, dirs):
+    src, out = dirs
+    base = data_dir(BASE)
+    spark.read.parquet(T.table_path(base, "daily_channel_spend")).write.parquet(os.path.join(src, "daily_channel_spend.parquet"))
+    ex = _pieces(T.experts(spark, base))
+    pay = _pieces(T.engagements(spark, base))
+    _add(T.funnel_events(spark, base), src, "funnel_events")
+    _add(pay[0], src, "engagements")
+    _add(ex[0], src, "experts")
+    J.stream_channel_performance(spark, src, out)
+    _add(ex[1], src, "experts")
+    _add(ex[2], src, "experts")
+    _add(pay[1], src, "engagements")
+    _add(pay[2], src, "engagements")
+    _same(J.stream_channel_performance(spark, src, out), reports.report_channel_performance(spark, base))
