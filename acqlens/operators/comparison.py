@@ -30,7 +30,14 @@ def _activation_rows(
 ) -> DataFrame:
     f = facts if facts is not None else X.expert_facts(experts, events, null_aware_rejection=null_aware_rejection)
     return P.with_quarter(f).select(
-        "expert_id", "signup_source", "signup_quarter", "quarter_label", "is_activated", "days_to_activate"
+        "expert_id",
+        "signup_source",
+        "country",
+        "industry",
+        "signup_quarter",
+        "quarter_label",
+        "is_activated",
+        "days_to_activate",
     )
 
 

@@ -66,6 +66,18 @@ def period_over_period_by_channel(spark: SparkSession, base_dir: str) -> DataFra
     return out.orderBy(F.col("signup_source").asc_nulls_last(), "quarter_label")
 
 
+def period_over_period_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarter-over-quarter activation change and z-test within each country.
+
+    Each country is tested against its own pooled rate, so a drop confined to
+    one market stands out from a drop everywhere.
+    """
+    out = comparison.period_over_period_by(
+        T.experts(spark, base_dir), T.funnel_events(spark, base_dir), by=("country",)
+    )
+    return out.orderBy(F.col("country").asc_nulls_last(), "quarter_label")
+
+
 def pooled_activation_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activation rate pooled over the calendar-year quarters (the z-test's null hypothesis)."""
     return comparison.pooled_activation(T.experts(spark, base_dir), T.funnel_events(spark, base_dir))
