@@ -273,6 +273,7 @@ def signups_and_activity(experts: DataFrame, events: DataFrame) -> DataFrame:
     return signup_part.unionByName(event_part).groupBy("expert_id").agg(
         F.max("signup_date").alias("signup_date"),
         F.max("signup_source").alias("signup_source"),
+        *[F.max(c).alias(c) for c in carry],
         F.max("has_signup_row").alias("has_signup_row"),
         F.min("activated_at").alias("activated_at"),
         F.max("was_rejected").alias("was_rejected"),
@@ -349,12 +350,15 @@ def stream_event_quarantine(spark: SparkSession, base_dir: str, out_dir: str | N
 # --- channel performance -----------------------------------------------------------------------
 
 
-def signups_activity_and_payouts(experts: DataFrame, events: DataFrame, engagements: DataFrame) -> DataFrame:
+def signups_activity_and_payouts(
+    experts: DataFrame, events: DataFrame, engagements: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Signup rows, lifecycle events and payouts as per-expert partial facts, aggregated per expert.
 
     Each input contributes the columns it knows and neutral values for the
     rest; aggregated by ``expert_id`` they meet in whatever order they
-    arrive.  Payout rows each count, repeats included.
+    arrive.  Payout rows each count, repeats included.  ``carry`` names
+    further signup columns (string typed) kept per expert.
     """
     is_eng = F.col("event_name") == F.lit(V.FIRST_ENGAGEMENT)
     is_rej = F.col("event_name") == F.lit(V.REJECTION)
@@ -362,17 +366,21 @@ def signups_activity_and_payouts(experts: DataFrame, events: DataFrame, engageme
     none_str = F.lit(None).cast("string")
     none_money = F.lit(None).cast(C.MONEY_TYPE)
     zero = F.lit(0)
+    carried = [F.col(c) for c in carry]
+    not_carried = [none_str.alias(c) for c in carry]
     signup_part = experts.select(
-        "expert_id", "signup_date", "signup_source", F.lit(1).alias("has_signup_row"),
+        "expert_id", "signup_date", "signup_source", *carried, F.lit(1).alias("has_signup_row"),
         zero.alias("engaged"), zero.alias("was_rejected"), none_money.alias("payout"), zero.alias("payout_rows"),
     )
     event_part = events.filter(F.col("expert_id").isNotNull() & (is_eng | is_rej)).select(
-        "expert_id", none_ts.alias("signup_date"), none_str.alias("signup_source"), zero.alias("has_signup_row"),
+        "expert_id", none_ts.alias("signup_date"), none_str.alias("signup_source"), *not_carried,
+        zero.alias("has_signup_row"),
         C.flag(is_eng).alias("engaged"), C.flag(is_rej).alias("was_rejected"), none_money.alias("payout"),
         zero.alias("payout_rows"),
     )
     payout_part = engagements.filter(F.col("expert_id").isNotNull()).select(
-        "expert_id", none_ts.alias("signup_date"), none_str.alias("signup_source"), zero.alias("has_signup_row"),
+        "expert_id", none_ts.alias("signup_date"), none_str.alias("signup_source"), *not_carried,
+        zero.alias("has_signup_row"),
         zero.alias("engaged"), zero.alias("was_rejected"), F.col("payout_amount").cast(C.MONEY_TYPE).alias("payout"),
         C.flag(F.col("payout_amount").isNotNull()).alias("payout_rows"),
     )
@@ -380,6 +388,7 @@ def signups_activity_and_payouts(experts: DataFrame, events: DataFrame, engageme
     return signup_part.unionByName(event_part).unionByName(payout_part).groupBy("expert_id").agg(
         F.max("signup_date").alias("signup_date"),
         F.max("signup_source").alias("signup_source"),
+        *[F.max(c).alias(c) for c in carry],
         F.max("has_signup_row").alias("has_signup_row"),
         F.max("engaged").alias("engaged"),
         F.max("was_rejected").alias("was_rejected"),
@@ -431,3 +440,59 @@ def stream_channel_performance(spark: SparkSession, base_dir: str, out_dir: str
                                       "is_activated int, total_payout decimal(28,2)")
         return economics.channel_performance(None, None, None, spend, facts=empty)
     return committed
+
+
+# --- campaign analysis -------------------------------------------------------------------------
+
+
+def _campaign_report_from(spend: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    def derive(state: DataFrame) -> DataFrame:
+        facts = state.filter(F.col("has_signup_row") == 1).select(
+            "expert_id",
+            "signup_date",
+            "signup_source",
+            "utm_campaign",
+            C.flag((F.col("engaged") == 1) & (F.col("was_rejected") == 0)).alias("is_activated"),
+            "total_payout",
+        )
+        return economics.campaign_analysis(None, None, None, spend, facts=facts)
+
+    return derive
+
+
+def _campaign_sink(out: str, spend: DataFrame) -> KeyedUpsert:
+    return KeyedUpsert(out, "campaign_analysis", ["expert_id"], derive=_campaign_report_from(spend))
+
+
+def start_stream_campaign_analysis(
+    spark: SparkSession, base_dir: str, out_dir: str, processing_time: str | None = None
+) -> list[StreamingQuery]:
+    """Keep campaign economics, rankings and top-3 labels current as signups, events and payouts stream in.
+
+    Per-expert state (campaign tag, activation, payouts) lives in the state
+    store; each micro-batch upserts the changed experts and recomputes the
+    small per-campaign result against spend read as a table, so the labels
+    follow new data at the next trigger.
+    """
+    _prepare(spark)
+    state = signups_activity_and_payouts(
+        read_stream(spark, base_dir, "experts"),
+        read_stream(spark, base_dir, "funnel_events"),
+        read_stream(spark, base_dir, "engagements"),
+        carry=("utm_campaign",),
+    )
+    sink = _campaign_sink(out_dir, T.daily_channel_spend(spark, base_dir))
+    return [_upsert_query(state, sink, out_dir, "campaign_analysis", processing_time)]
+
+
+def stream_campaign_analysis(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The campaign report after every signup, event and payout available has streamed in."""
+    out = _out(spark, "stream_campaign_analysis", out_dir)
+    _finish(start_stream_campaign_analysis(spark, base_dir, out))
+    spend = T.daily_channel_spend(spark, base_dir)
+    committed = _campaign_sink(out, spend).read(spark, "result")
+    if committed is None:
+        empty = spark.createDataFrame([], "expert_id bigint, signup_date timestamp_ntz, signup_source string, "
+                                      "utm_campaign string, is_activated int, total_payout decimal(28,2)")
+        return economics.campaign_analysis(None, None, None, spend, facts=empty)
+    return committed

@@ -209,3 +209,24 @@ def test_channel_report_stream_absorbs_late_signups_and_payouts(spark, dirs):
     _add(pay[1], src, "engagements")
     _add(pay[2], src, "engagements")
     _same(J.stream_channel_performance(spark, src, out), reports.report_channel_performance(spark, base))
+
+
+def test_campaign_stream_absorbs_late_signups_and_payouts(spark, dirs):
+    src, out = dirs
+    base = data_dir(BASE)
+    spark.read.parquet(T.table_path(base, "daily_channel_spend")).write.parquet(os.path.join(src, "daily_channel_spend.parquet"))
+    ex = _pieces(T.experts(spark, base))
+    pay = _pieces(T.engagements(spark, base))
+    ev = _pieces(T.funnel_events(spark, base))
+    _add(ev[0], src, "funnel_events")
+    _add(pay[0], src, "engagements")
+    _add(ex[0], src, "experts")
+    J.stream_campaign_analysis(spark, src, out)
+    _add(ex[1], src, "experts")
+    _add(ev[1], src, "funnel_events")
+    _add(pay[1], src, "engagements")
+    J.stream_campaign_analysis(spark, src, out)
+    _add(ex[2], src, "experts")
+    _add(ev[2], src, "funnel_events")
+    _add(pay[2], src, "engagements")
+    _same(J.stream_campaign_analysis(spark, src, out), reports.report_campaign_analysis(spark, base))
