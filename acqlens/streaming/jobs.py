@@ -273,7 +273,6 @@ def signups_and_activity(experts: DataFrame, events: DataFrame) -> DataFrame:
     return signup_part.unionByName(event_part).groupBy("expert_id").agg(
         F.max("signup_date").alias("signup_date"),
         F.max("signup_source").alias("signup_source"),
-        *[F.max(c).alias(c) for c in carry],
         F.max("has_signup_row").alias("has_signup_row"),
         F.min("activated_at").alias("activated_at"),
         F.max("was_rejected").alias("was_rejected"),
