@@ -32,6 +32,7 @@ def _activation_rows(
     return P.with_quarter(f).select(
         "expert_id",
         "signup_source",
+        F.coalesce(F.col("utm_campaign"), F.lit(V.UNTAGGED_CAMPAIGN)).alias("campaign_name"),
         "country",
         "industry",
         "signup_quarter",
@@ -211,15 +212,21 @@ def period_over_period_by(
     events: DataFrame,
     by: Sequence[str] = ("signup_source",),
     periods: Iterable[str] = V.DEFAULT_PERIODS,
+    *,
+    sources: Sequence[str] | None = None,
 ) -> DataFrame:
     """Quarter-over-quarter changes and z-test within each ``by`` group.
 
     The pooled rate of a group is its activated / signups over all listed
-    quarters; a group's first quarter row has NULL changes.
+    quarters; a group's first quarter row has NULL changes.  ``by`` may name
+    ``signup_source``, ``campaign_name`` (untagged as ``[untagged]``),
+    ``country`` or ``industry``; ``sources`` keeps only those signup sources.
     """
     periods = list(periods)
     rows = _activation_rows(experts, events, False)
     listed = rows.filter(F.col("quarter_label").isin(periods))
+    if sources is not None:
+        listed = listed.filter(F.col("signup_source").isin(list(sources)))
     stats = _with_rounded(_stats(listed, [*by, "quarter_label", "signup_quarter"]))
     stats = stats.withColumn("_pool", _pooled_over(F.lit(True), by))
     w = Window.partitionBy(*by).orderBy("signup_quarter")

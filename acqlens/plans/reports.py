@@ -78,6 +78,21 @@ def period_over_period_by_country(spark: SparkSession, base_dir: str) -> DataFra
     return out.orderBy(F.col("country").asc_nulls_last(), "quarter_label")
 
 
+def period_over_period_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarter-over-quarter activation change and z-test within each paid channel and campaign.
+
+    Campaign tags are compared with their own earlier quarters, so a campaign
+    whose activation fell can be told apart from a channel-wide shift.
+    """
+    out = comparison.period_over_period_by(
+        T.experts(spark, base_dir),
+        T.funnel_events(spark, base_dir),
+        by=("signup_source", "campaign_name"),
+        sources=V.PAID_CHANNELS,
+    ).withColumnRenamed("signup_source", "channel")
+    return out.orderBy("channel", "campaign_name", "quarter_label")
+
+
 def pooled_activation_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activation rate pooled over the calendar-year quarters (the z-test's null hypothesis)."""
     return comparison.pooled_activation(T.experts(spark, base_dir), T.funnel_events(spark, base_dir))
