@@ -29,12 +29,14 @@ def _activation_rows(
     experts: DataFrame | None, events: DataFrame | None, null_aware_rejection: bool, facts: DataFrame | None = None
 ) -> DataFrame:
     f = facts if facts is not None else X.expert_facts(experts, events, null_aware_rejection=null_aware_rejection)
+    # grouping dimensions beyond the signup source, when the facts carry them
+    extra = [F.col(c) for c in ("country", "industry") if c in f.columns]
+    if "utm_campaign" in f.columns:
+        extra.append(F.coalesce(F.col("utm_campaign"), F.lit(V.UNTAGGED_CAMPAIGN)).alias("campaign_name"))
     return P.with_quarter(f).select(
         "expert_id",
         "signup_source",
-        F.coalesce(F.col("utm_campaign"), F.lit(V.UNTAGGED_CAMPAIGN)).alias("campaign_name"),
-        "country",
-        "industry",
+        *extra,
         "signup_quarter",
         "quarter_label",
         "is_activated",

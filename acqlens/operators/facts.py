@@ -35,8 +35,11 @@ def distinct_experts(experts: DataFrame) -> DataFrame:
     """One row per non-null ``expert_id``; repeated deliveries collapse.
 
     Rows sharing an id are identical copies, so keeping any one is exact.
-    The de-duplication is a hash aggregate with a map-side partial step, so a
-    row delivered many times is collapsed before it is shuffled.
+    The de-duplication groups by ``expert_id`` alone, with a map-side partial
+    step, so a row delivered many times is collapsed before it is shuffled and
+    the result is already hash-partitioned on the key every later join uses.
+    (The kept string columns make it a sort-based aggregate; grouping on all
+    columns would hash-aggregate but then need a second shuffle on the id.)
     """
     return experts.filter(F.col("expert_id").isNotNull()).dropDuplicates(["expert_id"])
 

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from acqlens.functions import columns as C
 from acqlens.functions import vocabulary as V
-from acqlens.operators import cohorts, economics, funnel, validation
+from acqlens.operators import cohorts, comparison, economics, funnel, validation
 from acqlens.operators import facts as X
 from acqlens.sources import storage
 from acqlens.sources import tables as T
@@ -244,12 +244,14 @@ def stream_funnel_stage_counts(spark: SparkSession, base_dir: str, out_dir: str
 COHORT_SCHEMA = "signup_week timestamp_ntz, cohort_size bigint, activated_count bigint, activation_rate_pct double"
 
 
-def signups_and_activity(experts: DataFrame, events: DataFrame) -> DataFrame:
+def signups_and_activity(experts: DataFrame, events: DataFrame, *, with_engaged: bool = False) -> DataFrame:
     """Signup rows and lifecycle events as one stream of per-expert partial facts.
 
     Signup rows carry the dimensions, events carry engagement time and
     rejection.  Aggregated by ``expert_id`` the two meet whichever arrives
     first, without a stream-stream join and its buffered state on both sides.
+    ``with_engaged`` also keeps whether any engagement event arrived, which
+    counts as activation even when its time is missing.
     """
     is_eng = F.col("event_name") == F.lit(V.FIRST_ENGAGEMENT)
     is_rej = F.col("event_name") == F.lit(V.REJECTION)
@@ -260,6 +262,7 @@ def signups_and_activity(experts: DataFrame, events: DataFrame) -> DataFrame:
         F.lit(1).alias("has_signup_row"),
         F.lit(None).cast("timestamp_ntz").alias("activated_at"),
         F.lit(0).alias("was_rejected"),
+        *([F.lit(0).alias("engaged")] if with_engaged else []),
     )
     event_part = events.filter(F.col("expert_id").isNotNull() & (is_eng | is_rej)).select(
         "expert_id",
@@ -268,6 +271,7 @@ def signups_and_activity(experts: DataFrame, events: DataFrame) -> DataFrame:
         F.lit(0).alias("has_signup_row"),
         F.when(is_eng, F.col("event_timestamp")).alias("activated_at"),
         C.flag(is_rej).alias("was_rejected"),
+        *([C.flag(is_eng).alias("engaged")] if with_engaged else []),
     )
     # copies of a signup row are identical, so max picks its values
     return signup_part.unionByName(event_part).groupBy("expert_id").agg(
@@ -276,6 +280,7 @@ def signups_and_activity(experts: DataFrame, events: DataFrame) -> DataFrame:
         F.max("has_signup_row").alias("has_signup_row"),
         F.min("activated_at").alias("activated_at"),
         F.max("was_rejected").alias("was_rejected"),
+        *([F.max("engaged").alias("engaged")] if with_engaged else []),
     )
 
 
@@ -302,6 +307,50 @@ def stream_weekly_cohort_activation(spark: SparkSession, base_dir: str, out_dir:
     return _committed(spark, _cohort_sink(out), COHORT_SCHEMA, "result")
 
 
+# --- period over period ------------------------------------------------------------------------
+
+
+def _period_report_from(state: DataFrame) -> DataFrame:
+    activated = (F.col("engaged") == 1) & (F.col("was_rejected") == 0)
+    facts = state.filter(F.col("has_signup_row") == 1).select(
+        "expert_id",
+        "signup_date",
+        "signup_source",
+        C.flag(activated).alias("is_activated"),
+        F.when(activated, C.elapsed_days("signup_date", "activated_at")).alias("days_to_activate"),
+    )
+    return comparison.period_over_period(None, None, facts=facts)
+
+
+def _period_sink(out: str) -> KeyedUpsert:
+    return KeyedUpsert(out, "period_over_period", ["expert_id"], derive=_period_report_from)
+
+
+def start_stream_period_over_period(
+    spark: SparkSession, base_dir: str, out_dir: str, processing_time: str | None = None
+) -> list[StreamingQuery]:
+    """Keep the quarterly activation comparison and its z-test current as signups and events stream in."""
+    _prepare(spark)
+    state = signups_and_activity(
+        read_stream(spark, base_dir, "experts"), read_stream(spark, base_dir, "funnel_events"), with_engaged=True
+    )
+    return [_upsert_query(state, _period_sink(out_dir), out_dir, "period_over_period", processing_time)]
+
+
+def stream_period_over_period(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The quarterly activation comparison after every signup and event available has streamed in."""
+    out = _out(spark, "stream_period_over_period", out_dir)
+    _finish(start_stream_period_over_period(spark, base_dir, out))
+    committed = _period_sink(out).read(spark, "result")
+    if committed is None:
+        empty = spark.createDataFrame(
+            [], "expert_id bigint, signup_date timestamp_ntz, signup_source string, is_activated int, "
+            "days_to_activate double"
+        )
+        return comparison.period_over_period(None, None, facts=empty)
+    return committed
+
+
 # --- event validation --------------------------------------------------------------------------
 
 EVENT_SCHEMA = "expert_id bigint, event_name string, event_timestamp timestamp_ntz"

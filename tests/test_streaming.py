@@ -230,3 +230,19 @@ def test_campaign_stream_absorbs_late_signups_and_payouts(spark, dirs):
     _add(ev[2], src, "funnel_events")
     _add(pay[2], src, "engagements")
     _same(J.stream_campaign_analysis(spark, src, out), reports.report_campaign_analysis(spark, base))
+
+
+def test_period_stream_absorbs_late_signups_and_events(spark, dirs):
+    src, out = dirs
+    base = data_dir(BASE)
+    ex = _pieces(T.experts(spark, base))
+    ev = _pieces(T.funnel_events(spark, base))
+    _add(ev[0], src, "funnel_events")
+    _add(ex[0], src, "experts")
+    J.stream_period_over_period(spark, src, out)
+    _add(ex[1], src, "experts")
+    _add(ev[1], src, "funnel_events")
+    J.stream_period_over_period(spark, src, out)
+    _add(ex[2], src, "experts")
+    _add(ev[2], src, "funnel_events")
+    _same(J.stream_period_over_period(spark, src, out), reports.report_period_over_period(spark, base))
