@@ -195,6 +195,20 @@ def funnel_bottlenecks(spark: SparkSession, base_dir: str, by: str = "lost") ->
     return out.orderBy(F.col("time_period") != V.ALL_PERIOD, "time_period", "bottleneck_rank")
 
 
+def funnel_bottlenecks_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five funnel steps ranked by experts lost within each period and signup source.
+
+    Shows where each channel's experts drop out, which the overall ranking
+    blends together.
+    """
+    dims = ("signup_source",)
+    rates = funnel.conversion_rates(T.experts(spark, base_dir), T.funnel_events(spark, base_dir), dims=dims)
+    out = funnel.bottlenecks(rates, by="lost", dims=dims)
+    return out.orderBy(
+        F.col("time_period") != V.ALL_PERIOD, "time_period", F.col("signup_source").asc_nulls_last(), "bottleneck_rank"
+    )
+
+
 def funnel_bottlenecks_by_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five funnel steps of each period ranked by lowest step conversion rate."""
     return funnel_bottlenecks(spark, base_dir, by="rate")
