@@ -39,3 +39,27 @@ def test_period_report_reads_only_needed_signup_columns(spark):
     schema = re.search(r"ReadSchema: (struct<[^>]*>)", scan).group(1)
     assert schema == "struct<expert_id:bigint,signup_date:timestamp_ntz>"
     assert "IsNotNull(expert_id)" in scan
+
+
+def test_rows_without_an_id_are_spread_over_partitions_and_never_match(spark):
+    from pyspark.sql import functions as F
+
+    from acqlens.operators import validation
+
+    # made-up rows: 3 known ids, 2000 events without an id, one event per known id and one unknown id
+    experts = spark.createDataFrame([(i,) for i in range(3)], "expert_id bigint")
+    rows = [(None, "signup", None)] * 1000 + [(None, "profile_started", None)] * 1000
+    rows += [(0, "signup", None), (1, "signup", None), (2, "bogus", None), (99, "signup", None)]
+    events = spark.createDataFrame(rows, "expert_id bigint, event_name string, event_timestamp timestamp_ntz")
+    events = events.repartition(8)
+    conf = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(conf)
+    spark.conf.set(conf, "false")
+    try:
+        classified = validation.classify_events(events, experts)
+        issues = {r["issue"]: r["count"] for r in classified.groupBy("issue").count().collect()}
+        tasks = classified.filter(F.col("expert_id").isNull()).select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set(conf, before)
+    assert issues == {"null_id": 2000, None: 2, "unknown_name": 1, "unknown_id": 1}
+    assert tasks > 1
