@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acqlens.functions import columns as C
@@ -123,3 +123,41 @@ def activation_totals_consistency(
         F.coalesce(expected, F.lit(0)).cast("bigint").alias("expected_total"),
     )
     return out.withColumn("agrees", F.col("activated_total") == F.col("expected_total"))
+
+
+def campaign_tag_variants(experts: DataFrame, spend: DataFrame) -> DataFrame:
+    """Campaign tags of a channel that differ only in letter case or surrounding spaces.
+
+    The reports match campaign names exactly as stored, so ``Brand`` and
+    ``BRAND `` are two campaigns there; this lists every spelling of such a
+    tag with its signups and spend, so the tracking can be fixed at the
+    source.  Signups (distinct experts with a tag) and spend rows (with a
+    campaign name) are stacked and reduced to one row per channel and
+    spelling, so the window that counts spellings runs on that small table.
+    """
+    money0 = F.lit(0).cast(C.MONEY_TYPE)
+    tagged = X.distinct_experts(experts).filter(F.col("utm_campaign").isNotNull()).select(
+        F.col("signup_source").alias("channel"),
+        F.col("utm_campaign").alias("campaign_name"),
+        F.lit(1).alias("_signup"),
+        F.lit(0).alias("_spend_row"),
+        money0.alias("_spend"),
+    )
+    paid = spend.filter(F.col("campaign_name").isNotNull()).select(
+        "channel",
+        "campaign_name",
+        F.lit(0).alias("_signup"),
+        F.lit(1).alias("_spend_row"),
+        F.coalesce(F.col("spend_usd").cast(C.MONEY_TYPE), money0).alias("_spend"),
+    )
+    per_spelling = tagged.unionByName(paid).groupBy("channel", "campaign_name").agg(
+        F.sum("_signup").cast("bigint").alias("signups"),
+        F.sum("_spend_row").cast("bigint").alias("spend_rows"),
+        F.sum("_spend").cast(C.MONEY_TYPE).alias("spend_usd"),
+    )
+    per_spelling = per_spelling.withColumn("normalized_tag", F.lower(F.trim(F.col("campaign_name"))))
+    variants = F.count(F.lit(1)).over(Window.partitionBy("channel", "normalized_tag"))
+    out = per_spelling.withColumn("variant_count", variants.cast("bigint")).filter(F.col("variant_count") > 1)
+    return out.select(
+        "channel", "normalized_tag", "campaign_name", "variant_count", "signups", "spend_rows", "spend_usd"
+    )

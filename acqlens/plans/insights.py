@@ -27,6 +27,12 @@ def tracking_completeness_audit(spark: SparkSession, base_dir: str) -> DataFrame
     return audits.tracking_completeness(T.experts(spark, base_dir))
 
 
+def campaign_tag_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Campaign tags that differ only in case or surrounding spaces, with each spelling's signups and spend."""
+    out = audits.campaign_tag_variants(T.experts(spark, base_dir), T.daily_channel_spend(spark, base_dir))
+    return out.orderBy(F.col("channel").asc_nulls_last(), "normalized_tag", "campaign_name")
+
+
 def rejection_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of verification submitters who were rejected, per period."""
     return audits.rejection_rate(T.experts(spark, base_dir), T.funnel_events(spark, base_dir))

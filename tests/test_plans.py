@@ -63,3 +63,38 @@ def test_rows_without_an_id_are_spread_over_partitions_and_never_match(spark):
         spark.conf.set(conf, before)
     assert issues == {"null_id": 2000, None: 2, "unknown_name": 1, "unknown_id": 1}
     assert tasks > 1
+
+
+def test_campaign_tag_variants_lists_every_spelling_with_its_signups_and_spend(spark):
+    from decimal import Decimal
+
+    from acqlens.operators import audits
+
+    # made-up signups and spend: one tag spelled three ways, one tag spelled once, a repeated signup row
+    experts = spark.createDataFrame(
+        [
+            (1, "paid_search", "Spring"),
+            (1, "paid_search", "Spring"),
+            (2, "paid_search", "SPRING "),
+            (3, "paid_search", None),
+            (4, "paid_social", "spring"),
+            (5, None, "x"),
+            (6, None, "X"),
+        ],
+        "expert_id bigint, signup_source string, utm_campaign string",
+    )
+    spend = spark.createDataFrame(
+        [("paid_search", "spring", Decimal("10.00")), ("paid_search", "spring", None), ("paid_social", "fall", Decimal("5.00"))],
+        "channel string, campaign_name string, spend_usd decimal(18,2)",
+    )
+    got = {
+        (r["channel"], r["campaign_name"]): (r["normalized_tag"], r["variant_count"], r["signups"], r["spend_rows"], r["spend_usd"])
+        for r in audits.campaign_tag_variants(experts, spend).collect()
+    }
+    assert got == {
+        ("paid_search", "Spring"): ("spring", 3, 1, 0, Decimal("0.00")),
+        ("paid_search", "SPRING "): ("spring", 3, 1, 0, Decimal("0.00")),
+        ("paid_search", "spring"): ("spring", 3, 0, 2, Decimal("10.00")),
+        (None, "x"): ("x", 2, 1, 0, Decimal("0.00")),
+        (None, "X"): ("x", 2, 1, 0, Decimal("0.00")),
+    }
