@@ -239,6 +239,43 @@ def stream_funnel_stage_counts(spark: SparkSession, base_dir: str, out_dir: str
     return _committed(spark, _stage_sink(out, T.experts(spark, base_dir)), STAGE_SCHEMA, "result")
 
 
+def _funnel_report_from(experts: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    def derive(event_state: DataFrame) -> DataFrame:
+        return funnel.funnel_conversion(None, None, facts=X.combine_facts(X.distinct_experts(experts), event_state))
+
+    return derive
+
+
+def _funnel_sink(out: str, experts: DataFrame) -> KeyedUpsert:
+    return KeyedUpsert(out, "funnel_conversion", ["expert_id"], derive=_funnel_report_from(experts))
+
+
+def start_stream_funnel_conversion(
+    spark: SparkSession, base_dir: str, out_dir: str, processing_time: str | None = None
+) -> list[StreamingQuery]:
+    """Keep the funnel report (stages by period, source, country and industry) current from the event stream.
+
+    The per-expert stage flags are the same state as the overall stage
+    counts; signups are read as a table when each micro-batch recounts.
+    """
+    _prepare(spark)
+    flags = X.event_facts(read_stream(spark, base_dir, "funnel_events"))
+    sink = _funnel_sink(out_dir, T.experts(spark, base_dir))
+    return [_upsert_query(flags, sink, out_dir, "funnel_conversion", processing_time)]
+
+
+def stream_funnel_conversion(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The funnel report after every event available has streamed in."""
+    out = _out(spark, "stream_funnel_conversion", out_dir)
+    _finish(start_stream_funnel_conversion(spark, base_dir, out))
+    experts = T.experts(spark, base_dir)
+    committed = _funnel_sink(out, experts).read(spark, "result")
+    if committed is None:
+        empty_events = spark.createDataFrame([], T.funnel_events(spark, base_dir).schema)
+        return funnel.funnel_conversion(experts, empty_events)
+    return committed
+
+
 # --- weekly cohort activation ------------------------------------------------------------------
 
 COHORT_SCHEMA = "signup_week timestamp_ntz, cohort_size bigint, activated_count bigint, activation_rate_pct double"

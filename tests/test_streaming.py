@@ -246,3 +246,15 @@ def test_period_stream_absorbs_late_signups_and_events(spark, dirs):
     _add(ex[2], src, "experts")
     _add(ev[2], src, "funnel_events")
     _same(J.stream_period_over_period(spark, src, out), reports.report_period_over_period(spark, base))
+
+
+def test_funnel_report_stream_absorbs_late_events(spark, dirs):
+    src, out = dirs
+    base = data_dir(BASE)
+    spark.read.parquet(T.table_path(base, "experts")).write.parquet(os.path.join(src, "experts.parquet"))
+    ev = _pieces(T.funnel_events(spark, base))
+    _add(ev[0], src, "funnel_events")
+    J.stream_funnel_conversion(spark, src, out)
+    _add(ev[1], src, "funnel_events")
+    _add(ev[2], src, "funnel_events")
+    _same(J.stream_funnel_conversion(spark, src, out), reports.report_funnel_conversion(spark, base))
