@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from acqlens.functions import vocabulary as V
 from acqlens.operators import cohorts, comparison, economics, funnel
+from acqlens.operators import facts as X
 from acqlens.sources import tables as T
 
 
@@ -188,6 +189,25 @@ def funnel_conversion_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.orderBy(F.col("time_period") != V.ALL_PERIOD, "time_period", "sort_order")
 
 
+def funnel_conversion_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The funnel per period for each paid channel and campaign tag, with step conversion and drop-off.
+
+    Shows at which step a campaign's experts stall, next to its economics in
+    the campaign report; an untagged signup counts under ``[untagged]``.
+    """
+    # copies of a signup row are identical, so the channel filter can run before de-duplication,
+    # where it reaches the scan
+    paid = T.experts(spark, base_dir).filter(F.col("signup_source").isin(list(V.PAID_CHANNELS)))
+    facts = X.expert_facts(paid, T.funnel_events(spark, base_dir)).select(
+        "*", F.coalesce(F.col("utm_campaign"), F.lit(V.UNTAGGED_CAMPAIGN)).alias("campaign_name")
+    )
+    rates = funnel.conversion_rates(None, None, dims=("signup_source", "campaign_name"), facts=facts)
+    out = rates.drop("_step_ratio").withColumnRenamed("signup_source", "channel")
+    return out.orderBy(
+        F.col("time_period") != V.ALL_PERIOD, "time_period", "channel", "campaign_name", "sort_order"
+    )
+
+
 def funnel_bottlenecks(spark: SparkSession, base_dir: str, by: str = "lost") -> DataFrame:
     """The five funnel steps of each period ranked by experts lost (or by lowest step rate)."""
     rates = funnel.conversion_rates(T.experts(spark, base_dir), T.funnel_events(spark, base_dir))
