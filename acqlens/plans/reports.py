@@ -79,6 +79,19 @@ def period_over_period_by_country(spark: SparkSession, base_dir: str) -> DataFra
     return out.orderBy(F.col("country").asc_nulls_last(), "quarter_label")
 
 
+def period_over_period_by_industry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarter-over-quarter activation change and z-test within each industry.
+
+    Each industry is tested against its own pooled rate, so a drop among, say,
+    healthcare experts is not hidden by steady activation elsewhere.  Experts
+    without an industry form their own group.
+    """
+    out = comparison.period_over_period_by(
+        T.experts(spark, base_dir), T.funnel_events(spark, base_dir), by=("industry",)
+    )
+    return out.orderBy(F.col("industry").asc_nulls_last(), "quarter_label")
+
+
 def period_over_period_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarter-over-quarter activation change and z-test within each paid channel and campaign.
 
