@@ -242,6 +242,21 @@ def funnel_bottlenecks_by_channel(spark: SparkSession, base_dir: str) -> DataFra
     )
 
 
+def funnel_bottlenecks_by_industry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five funnel steps ranked by experts lost within each period and industry.
+
+    Shows whether experts of one sector stall at a different step (for
+    example verification) than the rest; experts without an industry form
+    their own group.
+    """
+    dims = ("industry",)
+    rates = funnel.conversion_rates(T.experts(spark, base_dir), T.funnel_events(spark, base_dir), dims=dims)
+    out = funnel.bottlenecks(rates, by="lost", dims=dims)
+    return out.orderBy(
+        F.col("time_period") != V.ALL_PERIOD, "time_period", F.col("industry").asc_nulls_last(), "bottleneck_rank"
+    )
+
+
 def funnel_bottlenecks_by_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five funnel steps of each period ranked by lowest step conversion rate."""
     return funnel_bottlenecks(spark, base_dir, by="rate")
