@@ -13,6 +13,8 @@ SINGLE_PASS = [
     reports.report_period_over_period_collapsed,
     reports.report_channel_performance,
     reports.funnel_conversion_rates,
+    reports.period_over_period_by_industry,
+    reports.funnel_bottlenecks_by_industry,
     insights.rejection_rate,
     insights.tenure_weighted_ltv,
 ]
@@ -41,6 +43,16 @@ def test_period_report_reads_only_needed_signup_columns(spark):
     assert "IsNotNull(expert_id)" in scan
 
 
+def test_industry_comparison_reads_only_needed_columns(spark):
+    plan = _plan(reports.period_over_period_by_industry(spark, data_dir("sf0.001")))
+    (scan,) = _scans(plan, "experts")
+    schema = re.search(r"ReadSchema: (struct<[^>]*>)", scan).group(1)
+    assert schema == "struct<expert_id:bigint,signup_date:timestamp_ntz,industry:string>"
+    (events,) = _scans(plan, "funnel_events")
+    schema = re.search(r"ReadSchema: (struct<[^>]*>)", events).group(1)
+    assert schema == "struct<expert_id:bigint,event_name:string,event_timestamp:timestamp_ntz>"
+
+
 def test_rows_without_an_id_are_spread_over_partitions_and_never_match(spark):
     from pyspark.sql import functions as F
 
