@@ -17,26 +17,26 @@ FILTER_WORDS = 65_536
 HASH_BITS = 58
 
 
-def _words(text: str) -> str:
-    return rf"filter(split(lower({text}), '[\\x20\\x09-\\x0D]+'), w -> w <> '')"
+def _lines(docs: DataFrame) -> DataFrame:
+    """One row per line that isn't blank: its place, its text and the hash of that."""
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.where("trim(line) <> ''").withColumn("line_hash", F.xxhash64("line"))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line with a word: its place, its words and their hash."""
-    words = F.expr(f"transform(split(text, '\n'), line -> {_words('line')})")
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(words).alias("line_no", "words"))
-    return lines.where("size(words) > 0").withColumn("line_hash", F.xxhash64("words"))
+def _words(text: Column) -> Column:
+    """Lower-cased words between spaces.  Splitting at one plain character is much faster than at a pattern."""
+    return F.filter(F.split(F.lower(text), " "), lambda w: w != "")
 
 
 def _once(value: Column) -> Column:
     """``value`` as a generated column, which later expressions read instead of computing it again for every element."""
-    return F.explode(F.array(value))
+    return F.explode_outer(F.array(value))
 
 
 def _frequency_classes(docs: DataFrame) -> Column:
     """A fixed-size table of word frequencies: one byte for each counter, the logarithm of its words' count."""
     counts = (
-        docs.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word"))
+        docs.select(F.explode_outer(F.split(F.replace(F.lower("text"), F.lit("\n"), F.lit(" ")), " ")).alias("word"))
         .groupBy(F.pmod(F.hash("word"), F.lit(COUNTERS)).alias("counter"))
         .count()
     )
@@ -84,16 +84,19 @@ def _member_filter(hashes: DataFrame, name: str) -> Column:
 def similar_lines(docs: DataFrame, lines: DataFrame, repeated: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of hashes of different lines whose shingle sets have a Jaccard similarity of 0.8 or more."""
     again = _member_filter(repeated, "line_hash")
-    distinct = lines.where(~again).select("line_hash", "words").unionByName(
-        lines.where(again).select("line_hash", "words").dropDuplicates(["line_hash"])
+    distinct = lines.where(~again).select("line_hash", "line").unionByName(
+        lines.where(again).select("line_hash", "line").dropDuplicates(["line_hash"])
     )
-    sets = distinct.select("line_hash", _once(_tokens(F.col("words"), _frequency_classes(docs))).alias("tokens"))
+    split = distinct.select("line_hash", _once(_words(F.col("line"))).alias("words"))
+    sets = split.select("line_hash", _once(_tokens(F.col("words"), _frequency_classes(docs))).alias("tokens"))
     # two sets with the similarity share a token among their rarest fifth
-    heads = sets.select(
-        "line_hash",
+    summary = F.struct(
         F.size("tokens").alias("size"),
         F.expr("aggregate(tokens, 0L, (acc, t) -> acc ^ shiftleft(1L, cast(t & 63 AS int)))").alias("parity"),
-        F.posexplode(F.expr(f"slice(tokens, 1, size(tokens) - cast(ceil({SIMILARITY} * size(tokens)) AS int) + 1)")).alias("pos", "token"),
+        F.expr(f"slice(tokens, 1, size(tokens) - cast(ceil({SIMILARITY} * size(tokens)) AS int) + 1)").alias("rarest"),
+    )
+    heads = sets.select("line_hash", _once(summary).alias("set")).select(
+        "line_hash", "set.size", "set.parity", F.posexplode_outer("set.rarest").alias("pos", "token")
     )
     a, b = heads.alias("a"), heads.alias("b")
     overlap = f"ceil(cast({SIMILARITY / (1 + SIMILARITY)!r} * (a.size + b.size) - 1e-9 AS double))"
@@ -113,6 +116,7 @@ def similar_lines(docs: DataFrame, lines: DataFrame, repeated: DataFrame) -> Dat
         lines.where(_member_filter(wanted, "line_hash"))
         .dropDuplicates(["line_hash"])
         .join(wanted, "line_hash", "left_semi")
+        .select("line_hash", _once(_words(F.col("line"))).alias("words"))
         .select("line_hash", _once(shingles).alias("shingles"))
     )
     left, right = texts.toDF("a", "left"), texts.toDF("b", "right")
@@ -127,7 +131,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines are ordered by document, then position.  Two lines match if their
     sets of lower-cased five-word shingles have a Jaccard similarity of 0.8 or
-    more; a shorter line is one shingle.
+    more; a shorter line is one shingle.  Words are what stands between spaces.
     """
     lines = _lines(docs)
     place = F.struct("doc_id", "text_hash", "line_no")
@@ -147,7 +151,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that match an earlier one; all rows and all other columns stay.
 
-    Lines without a word stay.  A text whose lines all go becomes empty, and a
+    Blank lines stay.  A text whose lines all go becomes empty, and a
     null text stays null.  Rows that repeat both ``doc_id`` and text are
     treated alike.  A column ``n_chars``, if there is one, follows the text.
     """
