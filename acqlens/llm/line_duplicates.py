@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,38 +37,71 @@ def _once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
-def _frequency_classes(docs: DataFrame) -> Column:
-    """A fixed-size table of word frequencies: one byte for each counter, the logarithm of its words' count."""
-    counts = (
-        docs.select(F.explode_outer(F.split(F.replace(F.lower("text"), F.lit("\n"), F.lit(" ")), " ")).alias("word"))
-        .groupBy(F.pmod(F.hash("word"), F.lit(COUNTERS)).alias("counter"))
-        .count()
-    )
-    classes = bytearray(COUNTERS)
-    for row in counts.collect():  # COUNTERS rows at most
-        classes[row["counter"]] = min(row["count"].bit_length(), 31)
-    return F.lit(bytes(classes))
+def _word_codes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit code of every word, line after line, and the line of each; short lines are filled up to one shingle."""
+    words = [[w for w in line.split(" ") if w] for line in lines]
+    words = [ws + [""] * (SHINGLE_WORDS - len(ws)) for ws in words]
+    number, different = pd.factorize(np.array([w for ws in words for w in ws], dtype=object))
+    codes = pd.util.hash_array(different, categorize=False) if len(different) else np.zeros(0, dtype=np.uint64)
+    return codes[number], np.repeat(np.arange(len(lines)), [len(ws) for ws in words])
 
 
-def _shingle(words: Column, i: Column) -> list[Column]:
-    """The words of the shingle at ``i``; those past the end of a short line are null."""
-    return [F.get(words, i + k) for k in range(SHINGLE_WORDS)]
+def _frequency_classes(lines: DataFrame) -> np.ndarray:
+    """A fixed-size table of word frequencies: for each counter, the logarithm of its words' count."""
 
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            total += np.bincount((_word_codes(list(batch["line"]))[0] % COUNTERS).astype(np.int64), minlength=COUNTERS)
+        yield pd.DataFrame({"counter": np.arange(COUNTERS), "n": total})
 
-def _tokens(words: Column, classes: Column) -> Column:
-    """A line's set of word shingles as sorted numbers, rarest first.
+    classes = np.zeros(COUNTERS, dtype=np.uint64)
+    # COUNTERS rows at most
+    for row in lines.select(F.lower("line").alias("line")).mapInPandas(count, "counter int, n long").groupBy("counter").sum("n").collect():
+        classes[row[0]] = min(int(row[1]).bit_length(), 63)
+    return classes
 
-    A shingle is at most as frequent as its first word, so the frequency class
-    of that word stands in front of the shingle's hash.
-    """
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0)))
 
-    def token(i: Column) -> Column:
-        counter = F.pmod(F.hash(F.get(words, i)), F.lit(COUNTERS)) + 1
-        rarity = F.ascii(F.substring(classes, counter, F.lit(1)).cast("string")).cast("long")
-        return F.shiftleft(rarity, HASH_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*_shingle(words, i)), 64 - HASH_BITS))
+def _rarest_tokens(classes: np.ndarray):
+    """For each line the rarest fifth of its set of word shingles, with the set's size and parity bits.
 
-    return F.sort_array(F.array_distinct(F.transform(starts, token)))
+    A shingle is at most as frequent as its first word, so tokens are ordered
+    by the frequency class of that word, then by hash.
+    """
+
+    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            code, line = _word_codes(list(batch["line"]))
+            last = len(code) - SHINGLE_WORDS + 1
+            rolled = np.zeros(last, dtype=np.uint64)
+            for k in range(SHINGLE_WORDS):
+                rolled = (rolled ^ code[k : k + last]) * np.uint64(0x9E3779B97F4A7C15)
+                rolled ^= rolled >> np.uint64(32)
+            inside = line[:last] == line[SHINGLE_WORDS - 1 :]
+            token = (classes[code[:last] % COUNTERS] << np.uint64(HASH_BITS) | rolled >> np.uint64(64 - HASH_BITS))[inside]
+            order = np.lexsort((token, line[:last][inside]))
+            token, line = token[order], line[:last][inside][order]
+            fresh = np.insert((token[1:] != token[:-1]) | (line[1:] != line[:-1]), 0, True)
+            token, line = token[fresh], line[fresh]
+            size = np.bincount(line, minlength=len(batch))
+            first = np.cumsum(size) - size
+            parity = np.bitwise_xor.reduceat(np.uint64(1) << (token & np.uint64(63)), first)
+            pos = np.arange(len(token)) - first[line]
+            # in tenths, since 0.8 has no exact binary form
+            head = pos <= size[line] - -(-round(10 * SIMILARITY) * size[line] // 10)
+            yield pd.DataFrame(
+                {
+                    "line_hash": batch["line_hash"].to_numpy()[line[head]],
+                    "size": size[line[head]],
+                    "parity": parity[line[head]].view(np.int64),
+                    "pos": pos[head],
+                    "token": token[head].view(np.int64),
+                }
+            )
+
+    return tokens
 
 
 def _member_filter(hashes: DataFrame, name: str) -> Column:
@@ -81,22 +118,15 @@ def _member_filter(hashes: DataFrame, name: str) -> Column:
     return entry.bitwiseAND(F.expr(f"shiftleft(1L, cast({name} & 63 AS int))")) != 0
 
 
-def similar_lines(docs: DataFrame, lines: DataFrame, repeated: DataFrame) -> DataFrame:
+def similar_lines(lines: DataFrame, repeated: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of hashes of different lines whose shingle sets have a Jaccard similarity of 0.8 or more."""
     again = _member_filter(repeated, "line_hash")
     distinct = lines.where(~again).select("line_hash", "line").unionByName(
         lines.where(again).select("line_hash", "line").dropDuplicates(["line_hash"])
     )
-    split = distinct.select("line_hash", _once(_words(F.col("line"))).alias("words"))
-    sets = split.select("line_hash", _once(_tokens(F.col("words"), _frequency_classes(docs))).alias("tokens"))
     # two sets with the similarity share a token among their rarest fifth
-    summary = F.struct(
-        F.size("tokens").alias("size"),
-        F.expr("aggregate(tokens, 0L, (acc, t) -> acc ^ shiftleft(1L, cast(t & 63 AS int)))").alias("parity"),
-        F.expr(f"slice(tokens, 1, size(tokens) - cast(ceil({SIMILARITY} * size(tokens)) AS int) + 1)").alias("rarest"),
-    )
-    heads = sets.select("line_hash", _once(summary).alias("set")).select(
-        "line_hash", "set.size", "set.parity", F.posexplode_outer("set.rarest").alias("pos", "token")
+    heads = distinct.select("line_hash", F.lower("line").alias("line")).mapInPandas(
+        _rarest_tokens(_frequency_classes(lines)), "line_hash long, size int, parity long, pos int, token long"
     )
     a, b = heads.alias("a"), heads.alias("b")
     overlap = f"ceil(cast({SIMILARITY / (1 + SIMILARITY)!r} * (a.size + b.size) - 1e-9 AS double))"
@@ -111,7 +141,7 @@ def similar_lines(docs: DataFrame, lines: DataFrame, repeated: DataFrame) -> Dat
     pairs = materialize(found.select(F.col("a.line_hash").alias("a"), F.col("b.line_hash").alias("b")).distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct()
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0)))
-    shingles = F.array_distinct(F.transform(starts, lambda i: F.concat_ws(" ", *_shingle(F.col("words"), i))))
+    shingles = F.array_distinct(F.transform(starts, lambda i: F.concat_ws(" ", *[F.get("words", i + k) for k in range(SHINGLE_WORDS)])))
     texts = materialize(
         lines.where(_member_filter(wanted, "line_hash"))
         .dropDuplicates(["line_hash"])
@@ -136,7 +166,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = _lines(docs)
     place = F.struct("doc_id", "text_hash", "line_no")
     firsts = materialize(lines.groupBy("line_hash").agg(F.min(place).alias("first"), F.count("*").alias("n")))
-    pairs = similar_lines(docs, lines, firsts.where("n > 1").select("line_hash"))
+    pairs = similar_lines(lines, firsts.where("n > 1").select("line_hash"))
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     other = both.join(firsts.select(F.col("line_hash").alias("b"), "first"), "b").groupBy("a").agg(F.min("first").alias("other"))
     bounds = materialize(
