@@ -16,7 +16,7 @@ DIMENSIONS = 4
 #: Characters in a subword, with the word's ends marked.
 NGRAMS = (3, 4, 5)
 #: Labelled documents of each class that the classifier is fitted on, at most.
-SAMPLE_PER_CLASS = 3000
+SAMPLE_PER_CLASS = 1000
 #: Words in fewer training documents than this are left out of the fit; their subwords still count when scoring.
 MIN_DOCUMENTS = 10
 STEPS = 60
@@ -127,7 +127,7 @@ def held_out(doc_id) -> F.Column:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> SubwordClassifier:
-    """Fits on at most 3,000 labelled texts of each class, picked by hash of the id, outside the held-out third."""
+    """Fits on at most 1,000 labelled texts of each class, picked by hash of the id, outside the held-out third."""
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     usable = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     picked = [usable.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS) for value in (0, 1)]
