@@ -9,14 +9,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acqlens.llm.membership import maybe_in
 from acqlens.sources.storage import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Counters of the word frequency table; words share them by hash.
 COUNTERS = 16_384
-#: 64-bit entries of the table that tells which hashes cannot be in a set.
-FILTER_WORDS = 65_536
 #: Bits of a token that hold its hash; the frequency class stands above them.
 HASH_BITS = 58
 
@@ -104,23 +103,9 @@ def _rarest_tokens(classes: np.ndarray):
     return tokens
 
 
-def _member_filter(hashes: DataFrame, name: str) -> Column:
-    """A test on column ``name`` that is true for every value in ``hashes`` and false for most others.
-
-    The table behind it has a fixed size, so it can go to every task.
-    """
-    filled = hashes.groupBy(F.pmod(F.shiftright(name, 6), F.lit(FILTER_WORDS)).alias("at")).agg(
-        F.expr(f"bit_or(shiftleft(1L, cast({name} & 63 AS int)))").alias("bits")
-    )
-    every = hashes.sparkSession.range(FILTER_WORDS).withColumnRenamed("id", "at").join(filled, "at", "left")
-    table = every.agg(F.array_sort(F.collect_list(F.struct("at", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("t")).select("t.bits")
-    entry = F.element_at(table.scalar(), (F.pmod(F.shiftright(name, 6), F.lit(FILTER_WORDS)) + 1).cast("int"))
-    return entry.bitwiseAND(F.expr(f"shiftleft(1L, cast({name} & 63 AS int))")) != 0
-
-
 def similar_lines(lines: DataFrame, repeated: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of hashes of different lines whose shingle sets have a Jaccard similarity of 0.8 or more."""
-    again = _member_filter(repeated, "line_hash")
+    again = maybe_in(repeated, "line_hash")
     distinct = lines.where(~again).select("line_hash", "line").unionByName(
         lines.where(again).select("line_hash", "line").dropDuplicates(["line_hash"])
     )
@@ -143,7 +128,7 @@ def similar_lines(lines: DataFrame, repeated: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0)))
     shingles = F.array_distinct(F.transform(starts, lambda i: F.concat_ws(" ", *[F.get("words", i + k) for k in range(SHINGLE_WORDS)])))
     texts = materialize(
-        lines.where(_member_filter(wanted, "line_hash"))
+        lines.where(maybe_in(wanted, "line_hash"))
         .dropDuplicates(["line_hash"])
         .join(wanted, "line_hash", "left_semi")
         .select("line_hash", _once(_words(F.col("line"))).alias("words"))
@@ -174,7 +159,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .where("n > 1 OR other < first")
         .select("line_hash", F.least("first", "other").alias("first"))
     )
-    later = lines.where(_member_filter(bounds, "line_hash")).select("line_hash", place.alias("place")).join(bounds, "line_hash").where("place > first")
+    later = lines.where(maybe_in(bounds, "line_hash")).select("line_hash", place.alias("place")).join(bounds, "line_hash").where("place > first")
     return later.select("place.*").distinct().groupBy("doc_id", "text_hash").agg(F.collect_list("line_no").alias("line_nos"))
 
 

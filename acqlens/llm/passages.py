@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acqlens.llm.membership import maybe_in
 from acqlens.sources.storage import materialize
 
 #: Bytes of a passage that count as a repeat.
@@ -154,8 +155,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     shared = materialize(kinds.join(mixed, "anchor").select("anchor", "run", "n", "kinds", "example"))
     # runs that differ but share an anchor may still have some windows in common
     wanted = shared.where("kinds > 1").select("example.text_hash", F.struct("anchor", "run", "example.first", "example.last").alias("one"))
-    by_text = wanted.groupBy("text_hash").agg(F.collect_list("one").alias("wanted"))
-    pieces = texts.join(by_text, "text_hash").select("text", "wanted").mapInPandas(_cut_runs, "anchor long, run long, data binary")
+    by_text = materialize(wanted.groupBy("text_hash").agg(F.collect_list("one").alias("wanted")))
+    pieces = texts.where(maybe_in(by_text, "text_hash")).join(by_text, "text_hash").select("text", "wanted").mapInPandas(_cut_runs, "anchor long, run long, data binary")
     partly = (
         pieces.dropDuplicates(["anchor", "run"])
         .repartition("anchor")
@@ -184,5 +185,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     spans = materialize(repeated_spans(docs))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
-    found = rows.join(spans, "text_hash", "left").select("doc_id", "text", "spans")
+    # texts without a repeat stay where they are; only the others are brought together with their spans
+    repeats = F.coalesce(maybe_in(spans, "text_hash"), F.lit(False))
+    untouched = rows.where(~repeats).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    found = rows.where(repeats).join(spans, "text_hash", "left").select("doc_id", "text", "spans").unionByName(untouched.drop("text_hash"))
     return found.mapInPandas(_without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

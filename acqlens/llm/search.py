@@ -23,7 +23,8 @@ QUERY_BLOCK = 20_000
 SHARD_DOCS = 50_000
 RANGE_DOCS = 64
 
-PUNCTUATION = ".,;:!?()[]{}<>|\"'*#$%&"
+#: Characters that separate words, besides the space.
+PUNCTUATION = ".,;:!?()[]{}<>|\"'*#$%&\t\n\x0b\x0c\r"
 HITS = "query_id long, doc_id long, score double"
 
 
@@ -33,7 +34,7 @@ def _plain(text: str) -> Column:
 
 
 def _words(text: str) -> Column:
-    return F.filter(F.split(_plain(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    return F.filter(F.split(_plain(text), " "), lambda w: w != "")
 
 
 @dataclass
@@ -57,12 +58,12 @@ def _block(rows: pd.DataFrame) -> QueryBlock:
 class Shard:
     """An inverted index of some documents, limited to the words that queries ask for."""
 
-    def __init__(self, docs: list[tuple[int, list[bytes]]], queries: QueryBlock, mean_length: float):
+    def __init__(self, docs: list[tuple[int, int, list[bytes]]], queries: QueryBlock, mean_length: float):
         docs.sort(key=lambda d: d[0])
-        self.ids = np.array([doc_id for doc_id, _ in docs], dtype=np.int64)
+        self.ids = np.array([doc_id for doc_id, _, _ in docs], dtype=np.int64)
         postings = []
-        for at, (_, words) in enumerate(docs):
-            norm = K1 * (1 - B + B * len(words) / mean_length)
+        for at, (_, length, words) in enumerate(docs):
+            norm = K1 * (1 - B + B * length / mean_length)
             asked = Counter(t for t in map(queries.terms.get, words) if t is not None)
             postings += [(t, at, n * (K1 + 1) / (n + norm)) for t, n in asked.items()]
         table = np.array(postings, dtype=[("term", "i8"), ("doc", "i8"), ("impact", "f8")])
@@ -108,7 +109,7 @@ class Shard:
 def _search_shards(queries, mean_length: float, top: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block = queries.value
-        docs: list[tuple[int, list[bytes]]] = []
+        docs: list[tuple[int, int, list[bytes]]] = []
 
         def hits() -> pd.DataFrame:
             shard, found = Shard(docs, block, mean_length), []
@@ -123,7 +124,7 @@ def _search_shards(queries, mean_length: float, top: int):
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["plain"]):
-                docs.append((doc_id, text.encode().split()))  # bytes split at ASCII white space only
+                docs.append((doc_id, len(text), text.encode().split()))  # bytes split at ASCII white space only
                 if len(docs) >= SHARD_DOCS:
                     yield hits()
                     docs = []
@@ -134,14 +135,15 @@ def _search_shards(queries, mean_length: float, top: int):
 
 
 def telling_words(docs: DataFrame, queries: Column, terms: int = QUERY_TERMS) -> tuple[DataFrame, float]:
-    """The words to search for each query document by, with their BM25 weights, and the mean document length.
+    """The words to search for each query document by, with their BM25 weights, and the mean document length in characters.
 
     Words are ranked by frequency in the document times rarity in the corpus,
     counted over all documents.  A word of one document only finds nothing else
     and is left out.
     """
-    known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", _words("text").alias("words"))
-    total, mean_length = known.agg(F.count("*"), F.avg(F.size("words"))).first()
+    rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
+    total, mean_length = rows.agg(F.count("*"), F.avg(F.length("text"))).first()
+    known = rows.select("doc_id", _words("text").alias("words"))
     spread = known.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count("*").alias("df")).where("df > 1")
     asked = known.where(queries).select(F.col("doc_id").alias("query_id"), F.explode("words").alias("word")).groupBy("query_id", "word").agg(F.count("*").alias("tf"))
     weight = F.log(1 + (F.lit(total) - F.col("df") + 0.5) / (F.col("df") + 0.5))
