@@ -27,7 +27,8 @@ OWN = "@.-+()_%:/=,;'\"[]{}#*&|\n "
 TAGS = 1 + 2 * len(KINDS)
 WINDOW = 64
 HIDDEN = 16
-EPOCHS = 8
+EPOCHS = 12
+RATE = 0.02
 BATCH = 64
 #: Documents whose spans teach the tagger, at most.
 SAMPLE = 1500
@@ -229,7 +230,7 @@ def train_tagger(texts: list[str]) -> Tagger:
                 slope = np.clip(slope, -1, 1)
                 first[k] += 0.1 * (slope - first[k])
                 second[k] += 0.01 * (slope**2 - second[k])
-                weights[k] -= 0.01 * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
+                weights[k] -= RATE * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
     return tagger
 
 
