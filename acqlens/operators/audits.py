@@ -98,15 +98,15 @@ def orphan_references(experts: DataFrame, events: DataFrame, engagements: DataFr
 
 
 def activation_totals_consistency(
-    funnel_report: DataFrame, period_report: DataFrame, channel_report: DataFrame, facts: DataFrame
+    funnel_report: DataFrame, period_report: DataFrame, channel_report: DataFrame, experts: DataFrame, events: DataFrame
 ) -> DataFrame:
     """Activated totals of the three reports' ``All`` rows against a direct count, one row per report.
 
-    ``facts`` is the per-expert fact table; the direct count is its sum of
-    ``is_activated``, and each report's total comes from its own grouping,
-    period fan-out and stage logic.
+    The direct count takes signups and events as they are, without the shared
+    per-expert facts, so that an error in those shows as a difference.
     """
-    direct = facts.agg(F.sum("is_activated").cast("bigint").alias("expected_total"))
+    activated = X.activated_experts(events).join(experts.select("expert_id"), "expert_id", "left_semi")
+    direct = activated.agg(F.count("*").alias("expected_total"))
     all_rows = F.col("time_period") == V.ALL_PERIOD
     parts = [
         funnel_report.filter(all_rows & (F.col("sort_order") == 6)).agg(F.sum("experts_reached").alias("t")).select(

@@ -140,7 +140,9 @@ def _rank_score_rate(min_signups: int) -> Column:
 
 def _rank_score_ltv_cac() -> Column:
     eligible = (F.col("total_spend") > 0) & (F.col("activated_count") > 0)
-    return F.when(eligible, C.ratio("total_payouts", "total_spend")).otherwise(F.lit(-1.0))
+    # whole cents divide to the same double wherever the ratios are equal, so ties stay ties
+    cents = [(F.col(c) * 100).cast("bigint").cast("double") for c in ("total_payouts", "total_spend")]
+    return F.when(eligible, cents[0] / cents[1]).otherwise(F.lit(-1.0))
 
 
 def rank_campaigns(

@@ -202,3 +202,36 @@ def stage_transition_times(
         "experts",
         *TRANSITION_PERCENTILE_NAMES,
     )
+
+
+def experiment_sizes(
+    counts: DataFrame, *, change_ppt: float = 5.0, z_confidence: float = 1.96, z_power: float = 0.84, days: int = 366
+) -> DataFrame:
+    """Size of an A/B test on each funnel step, from ``counts (sort_order, stage, experts_reached)``.
+
+    Per step: the observed rate, the experts each of two equal arms needs to
+    detect a rise of ``change_ppt`` points, and the weeks until the step has
+    seen both arms' experts at the volume of the past ``days``.  A step without
+    eligible experts has no rate, and one whose raised rate passes 100 % no size.
+    """
+    stages = counts.groupBy("sort_order", "stage").agg(F.sum("experts_reached").alias("reached"))
+    before = stages.select((F.col("sort_order") + 1).alias("sort_order"), F.col("stage").alias("from_stage"), F.col("reached").alias("eligible"))
+    change = change_ppt / 100
+    base, raised = F.col("base_rate"), F.col("base_rate") + change
+    needed = (z_confidence + z_power) ** 2 * (base * (1 - base) + raised * (1 - raised)) / change**2
+    steps = stages.join(before, "sort_order").withColumn(
+        "base_rate", F.when(F.col("eligible") > 0, F.col("reached").cast("double") / F.col("eligible"))
+    )
+    sized = steps.withColumn("experts_per_arm", F.when(raised <= 1, F.ceil(needed)))
+    weekly = F.col("eligible").cast("double") * 7 / days
+    return sized.select(
+        F.col("sort_order").cast("int").alias("to_sort_order"),
+        "from_stage",
+        F.col("stage").alias("to_stage"),
+        F.col("eligible").cast("bigint").alias("eligible_experts"),
+        "base_rate",
+        F.lit(float(change_ppt)).alias("change_ppt"),
+        F.col("experts_per_arm").cast("bigint").alias("experts_per_arm"),
+        weekly.alias("eligible_per_week"),
+        F.when(F.col("eligible") > 0, 2 * F.col("experts_per_arm") / weekly).alias("weeks_needed"),
+    )

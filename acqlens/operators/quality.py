@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acqlens.functions import columns as C
@@ -100,15 +100,20 @@ def approx_payout_deciles(experts: DataFrame, engagements: DataFrame, accuracy:
     ).select("signup_source", (F.col("_i") + 1).cast("int").alias("decile"), "cut_point", "experts")
 
 
+def _moment(when: dt.datetime) -> Column:
+    """``when`` as a timestamp without a zone, whatever the session's time zone."""
+    return F.lit(when.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def tenure_weighted_ltv(experts: DataFrame, engagements: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Payouts per expert-year of tenure by signup source, for experts signed up before ``as_of``."""
-    ex = X.distinct_experts(experts).filter(F.col("signup_date") < F.lit(as_of).cast("timestamp_ntz"))
+    ex = X.distinct_experts(experts).filter(F.col("signup_date") < _moment(as_of))
     ltv = X.expert_ltv(engagements).select("expert_id", "total_payout")
     rows = ex.join(ltv, "expert_id", "left").select(
         "signup_source",
         "expert_id",
         F.coalesce("total_payout", F.lit(0)).alias("total_payout"),
-        (C.elapsed_days("signup_date", F.lit(as_of).cast("timestamp_ntz")) / F.lit(365.0)).alias("_years"),
+        (C.elapsed_days("signup_date", _moment(as_of)) / F.lit(365.0)).alias("_years"),
     )
     out = rows.groupBy("signup_source").agg(
         F.count("expert_id").cast("bigint").alias("experts"),
@@ -135,7 +140,7 @@ def survival_curves(
     event) counts before any window; the product over days runs on at most
     ``horizon + 1`` rows per group.
     """
-    cutoff = F.lit(as_of).cast("timestamp_ntz")
+    cutoff = _moment(as_of)
     f = X.expert_facts(experts, events).filter(F.col("signup_date").isNotNull() & (F.col("signup_date") < cutoff))
     t_act = C.elapsed_days("signup_date", "activated_at")
     t_cens = C.elapsed_days("signup_date", cutoff)
@@ -178,14 +183,15 @@ def survival_curves(
     )
 
 
-def approx_distinct_signups(experts: DataFrame, periods: Iterable[str] = V.DEFAULT_PERIODS, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct signups per period and source from a HyperLogLog++ sketch.
+def approx_distinct_signups(experts: DataFrame, periods: Iterable[str] = V.DEFAULT_PERIODS, log_entries: int = 14) -> DataFrame:
+    """Approximate distinct signups per period and source from a theta sketch.
 
     The sketch is merged map-side, so repeated rows never change it and its
-    memory per group is fixed.  ``rsd`` is the target relative standard
-    deviation.
+    memory per group is fixed.  It keeps up to ``2 ** log_entries`` hashes:
+    smaller groups are counted exactly, larger ones with a relative standard
+    error of about ``2 ** (-log_entries / 2)``, under 1 % by default.
     """
     rows = P.explode_periods(P.with_quarter(experts.filter(F.col("expert_id").isNotNull())), periods=periods)
     return rows.groupBy("time_period", "signup_source").agg(
-        F.approx_count_distinct("expert_id", rsd).cast("bigint").alias("approx_signups")
+        F.theta_sketch_estimate(F.theta_sketch_agg("expert_id", log_entries)).cast("bigint").alias("approx_signups")
     )

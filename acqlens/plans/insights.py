@@ -54,7 +54,8 @@ def activation_totals_consistency(spark: SparkSession, base_dir: str) -> DataFra
         funnel.funnel_conversion(None, None, facts=facts),
         comparison.period_over_period(None, None, facts=facts),
         economics.channel_performance(None, None, None, i.daily_channel_spend, facts=facts),
-        facts,
+        i.experts,
+        i.funnel_events,
     )
 
 

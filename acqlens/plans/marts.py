@@ -63,7 +63,6 @@ def export_report(
     root: str,
     name: str,
     fmt: str = "parquet",
-    partition_by: tuple[str, ...] = (),
 ) -> str:
     """Publish ``df`` as flat files (``parquet`` with embedded types, or ``csv`` with a header).
 
@@ -73,11 +72,8 @@ def export_report(
     options = CSV_OPTIONS if fmt == "csv" else {}
     version = storage.new_version()
     folder = f"{root.rstrip('/')}/{name}/{version}"
-    writer = df.write.format(fmt).options(**options)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     with storage.discard_on_failure(df.sparkSession, folder):
-        writer.mode("errorifexists").save(folder)
+        df.write.format(fmt).options(**options).mode("errorifexists").save(folder)
     storage.mark(df.sparkSession, root, name, version)
     return folder
 
@@ -96,15 +92,15 @@ def read_exported(spark: SparkSession, root: str, name: str, schema, fmt: str =
 def flat_dashboard_export(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Publish per-expert facts with their period labels as flat files, one folder per period.
+    """Publish per-expert facts with their period labels as one flat folder of files.
 
-    The files are partitioned by ``time_period``, so a dashboard filter on a
-    quarter reads only that quarter's folder.  ``fmt`` is ``parquet`` (types
+    Every file holds all columns, the period among them.  Rows are sorted by
+    period within each file, so a filter on a quarter skips the rest.  ``fmt`` is ``parquet`` (types
     embedded) or ``csv`` (with a header; read back with the declared schema).
     """
     root = _root(spark, out_dir)
     rows = dashboard_rows(X.expert_facts_table(*_three(spark, base_dir)))
-    export_report(rows, root, EXPORT, fmt, partition_by=("time_period",))
+    export_report(rows.sortWithinPartitions("time_period"), root, EXPORT, fmt)
     return read_export(spark, root, fmt)
 
 

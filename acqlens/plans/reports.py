@@ -196,6 +196,17 @@ def shared_campaign_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return economics.shared_campaign_names(T.daily_channel_spend(spark, base_dir))
 
 
+def experiment_sizing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Experts and weeks an A/B test on each funnel step needs, from the 2024 signups.
+
+    Every stage has a row even without signups, so there are always five steps.
+    """
+    counts = funnel.conversion_rates(T.experts(spark, base_dir), T.funnel_events(spark, base_dir)).where(F.col("time_period") != V.ALL_PERIOD)
+    stages = F.explode(F.array(*[F.struct(F.lit(order).alias("sort_order"), F.lit(label).alias("stage")) for order, label, _ in V.STAGES]))
+    every = spark.range(1).select(stages.alias("s")).select("s.*", F.lit(0).cast("bigint").alias("experts_reached"))
+    return funnel.experiment_sizes(counts.select("sort_order", "stage", "experts_reached").unionByName(every)).orderBy("to_sort_order")
+
+
 def funnel_conversion_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Overall funnel per period with step conversion, conversion from signup and drop-off."""
     out = funnel.conversion_rates(T.experts(spark, base_dir), T.funnel_events(spark, base_dir)).drop("_step_ratio")

@@ -206,16 +206,16 @@ def stream_first_activation_state(spark: SparkSession, base_dir: str, out_dir: s
 STAGE_SCHEMA = "time_period string, sort_order int, stage string, experts_reached bigint"
 
 
-def _stage_counts_from(experts: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def _stage_counts_from(experts: Callable[[], DataFrame]) -> Callable[[DataFrame], DataFrame]:
     def derive(event_state: DataFrame) -> DataFrame:
-        facts = X.combine_facts(X.distinct_experts(experts), event_state)
+        facts = X.combine_facts(X.distinct_experts(experts()), event_state)
         rates = funnel.conversion_rates(None, None, facts=facts)
         return rates.select("time_period", "sort_order", "stage", "experts_reached")
 
     return derive
 
 
-def _stage_sink(out: str, experts: DataFrame) -> KeyedUpsert:
+def _stage_sink(out: str, experts: Callable[[], DataFrame]) -> KeyedUpsert:
     return KeyedUpsert(out, "funnel_stage_counts", ["expert_id"], derive=_stage_counts_from(experts))
 
 
@@ -229,24 +229,24 @@ def start_stream_funnel_stage_counts(
     """
     _prepare(spark)
     flags = X.event_facts(read_stream(spark, base_dir, "funnel_events"))
-    sink = _stage_sink(out_dir, T.experts(spark, base_dir))
+    sink = _stage_sink(out_dir, lambda: T.experts(spark, base_dir))
     return [_upsert_query(flags, sink, out_dir, "funnel_stage_counts", processing_time)]
 
 
 def stream_funnel_stage_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, "stream_funnel_stage_counts", out_dir)
     _finish(start_stream_funnel_stage_counts(spark, base_dir, out))
-    return _committed(spark, _stage_sink(out, T.experts(spark, base_dir)), STAGE_SCHEMA, "result")
+    return _committed(spark, _stage_sink(out, lambda: T.experts(spark, base_dir)), STAGE_SCHEMA, "result")
 
 
-def _funnel_report_from(experts: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def _funnel_report_from(experts: Callable[[], DataFrame]) -> Callable[[DataFrame], DataFrame]:
     def derive(event_state: DataFrame) -> DataFrame:
-        return funnel.funnel_conversion(None, None, facts=X.combine_facts(X.distinct_experts(experts), event_state))
+        return funnel.funnel_conversion(None, None, facts=X.combine_facts(X.distinct_experts(experts()), event_state))
 
     return derive
 
 
-def _funnel_sink(out: str, experts: DataFrame) -> KeyedUpsert:
+def _funnel_sink(out: str, experts: Callable[[], DataFrame]) -> KeyedUpsert:
     return KeyedUpsert(out, "funnel_conversion", ["expert_id"], derive=_funnel_report_from(experts))
 
 
@@ -260,7 +260,7 @@ def start_stream_funnel_conversion(
     """
     _prepare(spark)
     flags = X.event_facts(read_stream(spark, base_dir, "funnel_events"))
-    sink = _funnel_sink(out_dir, T.experts(spark, base_dir))
+    sink = _funnel_sink(out_dir, lambda: T.experts(spark, base_dir))
     return [_upsert_query(flags, sink, out_dir, "funnel_conversion", processing_time)]
 
 
@@ -269,7 +269,7 @@ def stream_funnel_conversion(spark: SparkSession, base_dir: str, out_dir: str |
     out = _out(spark, "stream_funnel_conversion", out_dir)
     _finish(start_stream_funnel_conversion(spark, base_dir, out))
     experts = T.experts(spark, base_dir)
-    committed = _funnel_sink(out, experts).read(spark, "result")
+    committed = _funnel_sink(out, lambda: experts).read(spark, "result")
     if committed is None:
         empty_events = spark.createDataFrame([], T.funnel_events(spark, base_dir).schema)
         return funnel.funnel_conversion(experts, empty_events)
@@ -482,7 +482,7 @@ def signups_activity_and_payouts(
     )
 
 
-def _channel_report_from(spend: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def _channel_report_from(spend: Callable[[], DataFrame]) -> Callable[[DataFrame], DataFrame]:
     def derive(state: DataFrame) -> DataFrame:
         facts = state.filter(F.col("has_signup_row") == 1).select(
             "expert_id",
@@ -491,12 +491,12 @@ def _channel_report_from(spend: DataFrame) -> Callable[[DataFrame], DataFrame]:
             C.flag((F.col("engaged") == 1) & (F.col("was_rejected") == 0)).alias("is_activated"),
             "total_payout",
         )
-        return economics.channel_performance(None, None, None, spend, facts=facts)
+        return economics.channel_performance(None, None, None, spend(), facts=facts)
 
     return derive
 
 
-def _channel_sink(out: str, spend: DataFrame) -> KeyedUpsert:
+def _channel_sink(out: str, spend: Callable[[], DataFrame]) -> KeyedUpsert:
     return KeyedUpsert(out, "channel_performance", ["expert_id"], derive=_channel_report_from(spend))
 
 
@@ -510,7 +510,7 @@ def start_stream_channel_performance(
         read_stream(spark, base_dir, "funnel_events"),
         read_stream(spark, base_dir, "engagements"),
     )
-    sink = _channel_sink(out_dir, T.daily_channel_spend(spark, base_dir))
+    sink = _channel_sink(out_dir, lambda: T.daily_channel_spend(spark, base_dir))
     return [_upsert_query(state, sink, out_dir, "channel_performance", processing_time)]
 
 
@@ -519,7 +519,7 @@ def stream_channel_performance(spark: SparkSession, base_dir: str, out_dir: str
     out = _out(spark, "stream_channel_performance", out_dir)
     _finish(start_stream_channel_performance(spark, base_dir, out))
     spend = T.daily_channel_spend(spark, base_dir)
-    committed = _channel_sink(out, spend).read(spark, "result")
+    committed = _channel_sink(out, lambda: spend).read(spark, "result")
     if committed is None:
         empty = spark.createDataFrame([], "expert_id bigint, signup_date timestamp_ntz, signup_source string, "
                                       "is_activated int, total_payout decimal(28,2)")
@@ -530,7 +530,7 @@ def stream_channel_performance(spark: SparkSession, base_dir: str, out_dir: str
 # --- campaign analysis -------------------------------------------------------------------------
 
 
-def _campaign_report_from(spend: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def _campaign_report_from(spend: Callable[[], DataFrame]) -> Callable[[DataFrame], DataFrame]:
     def derive(state: DataFrame) -> DataFrame:
         facts = state.filter(F.col("has_signup_row") == 1).select(
             "expert_id",
@@ -540,12 +540,12 @@ def _campaign_report_from(spend: DataFrame) -> Callable[[DataFrame], DataFrame]:
             C.flag((F.col("engaged") == 1) & (F.col("was_rejected") == 0)).alias("is_activated"),
             "total_payout",
         )
-        return economics.campaign_analysis(None, None, None, spend, facts=facts)
+        return economics.campaign_analysis(None, None, None, spend(), facts=facts)
 
     return derive
 
 
-def _campaign_sink(out: str, spend: DataFrame) -> KeyedUpsert:
+def _campaign_sink(out: str, spend: Callable[[], DataFrame]) -> KeyedUpsert:
     return KeyedUpsert(out, "campaign_analysis", ["expert_id"], derive=_campaign_report_from(spend))
 
 
@@ -566,7 +566,7 @@ def start_stream_campaign_analysis(
         read_stream(spark, base_dir, "engagements"),
         carry=("utm_campaign",),
     )
-    sink = _campaign_sink(out_dir, T.daily_channel_spend(spark, base_dir))
+    sink = _campaign_sink(out_dir, lambda: T.daily_channel_spend(spark, base_dir))
     return [_upsert_query(state, sink, out_dir, "campaign_analysis", processing_time)]
 
 
@@ -575,7 +575,7 @@ def stream_campaign_analysis(spark: SparkSession, base_dir: str, out_dir: str |
     out = _out(spark, "stream_campaign_analysis", out_dir)
     _finish(start_stream_campaign_analysis(spark, base_dir, out))
     spend = T.daily_channel_spend(spark, base_dir)
-    committed = _campaign_sink(out, spend).read(spark, "result")
+    committed = _campaign_sink(out, lambda: spend).read(spark, "result")
     if committed is None:
         empty = spark.createDataFrame([], "expert_id bigint, signup_date timestamp_ntz, signup_source string, "
                                       "utm_campaign string, is_activated int, total_payout decimal(28,2)")

@@ -59,7 +59,7 @@ def test_approx_distinct_signups_close_to_exact(spark, data):
     approx = {(r.time_period, r.signup_source): r.approx_signups for r in got.collect()}
     assert approx.keys() == exact.keys()
     for k, n in exact.items():
-        assert abs(approx[k] - n) <= max(2, 0.05 * n), (k, approx[k], n)
+        assert approx[k] == n if n < 100 else abs(approx[k] - n) <= 0.05 * n, (k, approx[k], n)
 
 
 @pytest.mark.parametrize("data", DATA_SETS)

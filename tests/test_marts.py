@@ -1,5 +1,7 @@
 """Published tables: the fact mart, the flat dashboard export and the scheduled refresh of all reports."""
 
+import os
+
 import pytest
 
 from acqlens.plans import marts, reports
@@ -20,11 +22,12 @@ def test_export_reads_back_as_returned(spark, scratch, fmt):
     assert _rows(out) == _rows(expected)
 
 
-def test_export_filters_one_quarter_by_folder(spark, scratch):
+def test_export_is_a_flat_folder_whose_files_hold_the_period(spark, scratch):
     out = marts.flat_dashboard_export(spark, data_dir("sf0.001"), scratch)
+    folders = {os.path.dirname(path) for path in out.inputFiles()}
+    assert len(folders) == 1
+    assert "time_period" in spark.read.parquet(out.inputFiles()[0]).columns
     q4 = out.filter("time_period = 'Q4 2024'")
-    plan = q4._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "Q4 2024" in plan
     assert q4.count() == out.filter("quarter(signup_date) = 4 and year(signup_date) = 2024 and time_period <> 'All'").count()
 
 

@@ -258,3 +258,27 @@ def test_funnel_report_stream_absorbs_late_events(spark, dirs):
     _add(ev[1], src, "funnel_events")
     _add(ev[2], src, "funnel_events")
     _same(J.stream_funnel_conversion(spark, src, out), reports.report_funnel_conversion(spark, base))
+
+
+@pytest.mark.parametrize("late", ["experts", "daily_channel_spend"])
+def test_running_streams_see_table_rows_added_later(spark, dirs, late):
+    src, out = dirs
+    tables = {name: T.read_table(spark, data_dir(BASE), name) for name in ("experts", "funnel_events", "engagements", "daily_channel_spend")}
+    halves = {name: _pieces(table, 2) for name, table in tables.items()}
+    for name, (first, _) in halves.items():
+        _add(first, src, name)
+    start, finish, batch = {
+        "experts": (J.start_stream_funnel_stage_counts, J.stream_funnel_stage_counts, reports.funnel_conversion_rates),
+        "daily_channel_spend": (J.start_stream_channel_performance, J.stream_channel_performance, reports.report_channel_performance),
+    }[late]
+    (query,) = start(spark, src, out, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        for name in ("daily_channel_spend", "experts", "engagements", "funnel_events"):
+            _add(halves[name][1], src, name)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = finish(spark, src, out)
+    _same(got, batch(spark, data_dir(BASE)).select(*got.columns))
+
