@@ -28,6 +28,8 @@ SOFTEN = 1e-4
 #: Averages over many words are small; they are multiplied by this before the softmax.
 GAIN = 30.0
 THRESHOLD = 0.7
+#: Characters scored together, which bounds a task's memory.
+BLOCK_CHARS = 2_000_000
 
 
 def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +67,12 @@ class SubwordClassifier:
     bias: float
 
     def score(self, texts: list[str | None]) -> np.ndarray:
-        """The probability of each text being toxic."""
+        """The probability of each text being toxic, with arrays for some ``BLOCK_CHARS`` characters at a time."""
+        ends = np.cumsum([len(text or "") for text in texts]) // BLOCK_CHARS
+        cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1), len(texts)]
+        return np.concatenate([self._score(texts[low:high]) for low, high in zip(cuts, cuts[1:])])
+
+    def _score(self, texts: list[str | None]) -> np.ndarray:
         text, word, counts, words = _bags(texts)
         averages = np.zeros(len(texts))
         if words:
