@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acqlens.llm.membership import maybe_in
 from acqlens.sources.storage import materialize
 
 SHINGLE_WORDS = 5
-SIMILARITY = 0.8
+#: The least Jaccard similarity, in tenths, since 0.8 has no exact binary form.
+TENTHS = 8
 #: Counters of the word frequency table; words share them by hash.
 COUNTERS = 16_384
 #: Bits of a token that hold its hash; the frequency class stands above them.
 HASH_BITS = 58
+#: 64-bit words of a set's parity bits.
+PARITY_WORDS = 4
+#: Lines with a token are looked through in groups of about this many.
+GROUP_BITS = 20
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -26,9 +27,9 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where("trim(line) <> ''").withColumn("line_hash", F.xxhash64("line"))
 
 
-def _words(text: Column) -> Column:
+def _words(line: Column) -> Column:
     """Lower-cased words between spaces.  Splitting at one plain character is much faster than at a pattern."""
-    return F.filter(F.split(F.lower(text), " "), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(line), " "), "")
 
 
 def _once(value: Column) -> Column:
@@ -36,109 +37,124 @@ def _once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
-def _word_codes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit code of every word, line after line, and the line of each; short lines are filled up to one shingle."""
-    words = [[w for w in line.split(" ") if w] for line in lines]
-    words = [ws + [""] * (SHINGLE_WORDS - len(ws)) for ws in words]
-    number, different = pd.factorize(np.array([w for ws in words for w in ws], dtype=object))
-    codes = pd.util.hash_array(different, categorize=False) if len(different) else np.zeros(0, dtype=np.uint64)
-    return codes[number], np.repeat(np.arange(len(lines)), [len(ws) for ws in words])
-
-
-def _frequency_classes(lines: DataFrame) -> np.ndarray:
-    """A fixed-size table of word frequencies: for each counter, the logarithm of its words' count."""
+def _frequency_classes(lines: DataFrame) -> Column:
+    """A fixed-size table of word frequencies: for each counter, half the binary logarithm of its words' count.
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(COUNTERS, dtype=np.int64)
-        for batch in batches:
-            total += np.bincount((_word_codes(list(batch["line"]))[0] % COUNTERS).astype(np.int64), minlength=COUNTERS)
-        yield pd.DataFrame({"counter": np.arange(COUNTERS), "n": total})
-
-    classes = np.zeros(COUNTERS, dtype=np.uint64)
-    # COUNTERS rows at most
-    for row in lines.select(F.lower("line").alias("line")).mapInPandas(count, "counter int, n long").groupBy("counter").sum("n").collect():
-        classes[row[0]] = min(int(row[1]).bit_length(), 63)
-    return classes
+    It becomes a constant array of the plan: as a column it would be copied with every line.
+    """
+    counter = F.pmod(F.xxhash64("word"), F.lit(COUNTERS))
+    counts = lines.select(F.explode(_words(F.col("line"))).alias("word")).groupBy(counter.alias("id")).count()
+    classes = [0] * COUNTERS
+    for row in counts.collect():  # COUNTERS rows at most
+        classes[row["id"]] = (row["count"].bit_length() + 1) // 2
+    return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<int>")
 
 
-def _rarest_tokens(classes: np.ndarray):
-    """For each line the rarest fifth of its set of word shingles, with the set's size and parity bits.
+def _with_tokens(lines: DataFrame, classes: Column) -> DataFrame:
+    """``lines`` with ``tokens`` in place of the text: the sorted set of hashed word shingles, rare ones first.
 
     A shingle is at most as frequent as its first word, so tokens are ordered
     by the frequency class of that word, then by hash.
     """
+    others = [c for c in lines.columns if c != "line"]
+    fill = F.array_repeat(F.lit(0).cast("long"), F.greatest(SHINGLE_WORDS - F.size("codes"), F.lit(0)))
+    starts = F.sequence(F.lit(0), F.size("codes") - SHINGLE_WORDS)
+
+    def token(i: Column) -> Column:
+        words = [F.get("codes", i + k) for k in range(SHINGLE_WORDS)]
+        frequency = F.get(classes, F.pmod(words[0], F.lit(COUNTERS)).cast("int"))
+        return F.shiftleft(frequency.cast("long"), HASH_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*words), 64 - HASH_BITS))
+
+    return (
+        lines.select(*others, _once(F.transform(_words(F.col("line")), lambda w: F.xxhash64(w))).alias("codes"))
+        .select(*others, _once(F.concat("codes", fill)).alias("codes"))
+        .select(*others, _once(F.transform(starts, token)).alias("tokens"))
+        .select(*others, _once(F.sort_array(F.array_distinct("tokens"))).alias("tokens"))
+    )
 
-    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            code, line = _word_codes(list(batch["line"]))
-            last = len(code) - SHINGLE_WORDS + 1
-            rolled = np.zeros(last, dtype=np.uint64)
-            for k in range(SHINGLE_WORDS):
-                rolled = (rolled ^ code[k : k + last]) * np.uint64(0x9E3779B97F4A7C15)
-                rolled ^= rolled >> np.uint64(32)
-            inside = line[:last] == line[SHINGLE_WORDS - 1 :]
-            token = (classes[code[:last] % COUNTERS] << np.uint64(HASH_BITS) | rolled >> np.uint64(64 - HASH_BITS))[inside]
-            order = np.lexsort((token, line[:last][inside]))
-            token, line = token[order], line[:last][inside][order]
-            fresh = np.insert((token[1:] != token[:-1]) | (line[1:] != line[:-1]), 0, True)
-            token, line = token[fresh], line[fresh]
-            size = np.bincount(line, minlength=len(batch))
-            first = np.cumsum(size) - size
-            parity = np.bitwise_xor.reduceat(np.uint64(1) << (token & np.uint64(63)), first)
-            pos = np.arange(len(token)) - first[line]
-            # in tenths, since 0.8 has no exact binary form
-            head = pos <= size[line] - -(-round(10 * SIMILARITY) * size[line] // 10)
-            yield pd.DataFrame(
-                {
-                    "line_hash": batch["line_hash"].to_numpy()[line[head]],
-                    "size": size[line[head]],
-                    "parity": parity[line[head]].view(np.int64),
-                    "pos": pos[head],
-                    "token": token[head].view(np.int64),
-                }
-            )
-
-    return tokens
-
-
-def similar_lines(lines: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of hashes of different lines whose shingle sets have a Jaccard similarity of 0.8 or more."""
-    again = maybe_in(repeated, "line_hash")
-    distinct = lines.where(~again).select("line_hash", "line").unionByName(
-        lines.where(again).select("line_hash", "line").dropDuplicates(["line_hash"])
+
+def _may_match(a: str, b: str) -> Column:
+    """Length and positional filter: whether two sets that share this token can still be similar enough.
+
+    Both sets are sorted, so tokens behind the shared one are all that can be
+    common besides those before it.
+    """
+    common = f"least({a}.pos, {b}.pos) + least({a}.size - {a}.pos, {b}.size - {b}.pos)"
+    return F.expr(
+        f"10 * {a}.size >= {TENTHS} * {b}.size AND 10 * {b}.size >= {TENTHS} * {a}.size"
+        f" AND {10 + TENTHS} * ({common}) >= {TENTHS} * ({a}.size + {b}.size)"
     )
-    # two sets with the similarity share a token among their rarest fifth
-    heads = distinct.select("line_hash", F.lower("line").alias("line")).mapInPandas(
-        _rarest_tokens(_frequency_classes(lines)), "line_hash long, size int, parity long, pos int, token long"
+
+
+def _parity(word: int) -> Column:
+    """One word of the parity bits of a token set: each token flips one bit."""
+    own = F.filter("tokens", lambda t: F.pmod(t, F.lit(PARITY_WORDS)) == word)
+    one = F.lit(1).cast("long")
+    place = lambda t: F.shiftright(t, 2).bitwiseAND(F.lit(63)).cast("int")
+    return F.aggregate(own, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", one, place(t))))
+
+
+def _shared_tokens(texts: DataFrame, classes: Column) -> DataFrame:
+    """The rarest fifth of each text's tokens, as far as another text may have them there too, each with its first holder.
+
+    Two sets with the similarity share a token among their rarest fifth.
+    Tokens that begin with a very frequent word are looked through in several
+    groups, each with a first holder of its own, so none grows without bound.
+    """
+    size = F.size("tokens")
+    prefix = F.slice("tokens", F.lit(1), size - F.ceil(size * TENTHS / 10).cast("int") + 1)
+    heads = _with_tokens(texts, classes).select("line_hash", "doc_id", size.alias("size"), F.posexplode(prefix).alias("pos", "token"))
+    extra_bits = F.greatest(2 * F.shiftrightunsigned("token", HASH_BITS).cast("int") - GROUP_BITS, F.lit(0))
+    group = F.pmod("line_hash", F.expr("shiftleft(1L, extra_bits)"))
+    by_age = Window.partitionBy("token", "group").orderBy("doc_id", "line_hash")
+    return (
+        heads.withColumn("extra_bits", extra_bits)
+        .withColumn("group", group)
+        .withColumn("head", F.first(F.struct("line_hash", "size", "pos")).over(by_age.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("next", F.lead("line_hash").over(by_age))
+        .where("extra_bits > 0 OR next IS NOT NULL OR head.line_hash <> line_hash")
+        .select("token", "line_hash", "doc_id", "size", "pos", "head")
     )
-    a, b = heads.alias("a"), heads.alias("b")
-    overlap = f"ceil(cast({SIMILARITY / (1 + SIMILARITY)!r} * (a.size + b.size) - 1e-9 AS double))"
-    found = a.join(
-        b,
-        F.expr("a.token = b.token AND a.line_hash < b.line_hash")
-        & F.expr(f"a.size >= {SIMILARITY} * b.size AND b.size >= {SIMILARITY} * a.size")
-        & F.expr(f"least(a.size - a.pos, b.size - b.pos) >= {overlap} - least(a.pos, b.pos)")
-        # the parity bits of two sets differ in no more places than the sets have elements of their own
-        & F.expr(f"bit_count(a.parity ^ b.parity) <= a.size + b.size - 2 * {overlap}"),
+
+
+def _later_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Hashes ``a`` of those ``pairs (a, b)`` where ``b`` comes first and the token sets are similar enough."""
+    left = sets.select(F.col("line_hash").alias("a"), F.col("tokens").alias("left"), F.col("first").alias("left_first"))
+    right = sets.select(F.col("line_hash").alias("b"), F.col("tokens").alias("right"), F.col("first").alias("right_first"))
+    both = pairs.join(left, "a").join(right, "b").where("right_first < left_first")
+    common = both.select("a", (F.size("left") + F.size("right")).alias("sizes"), _once(F.size(F.array_intersect("left", "right"))).alias("common"))
+    return common.where(f"{10 + TENTHS} * common >= {TENTHS} * sizes").select(F.col("a").alias("line_hash")).distinct()
+
+
+def lines_like_earlier(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``line_hash`` of every line text that is similar to another one with an earlier first place.
+
+    Each text is compared with the first holder of each of its rare tokens,
+    which settles most members of a large group at a cost that grows with its
+    size only.  Texts still open are then joined with all earlier holders.
+    """
+    repeated = maybe_in(firsts.where("n > 1"), "line_hash")
+    texts = lines.where(~repeated).select("line_hash", "line", "doc_id").unionByName(
+        lines.where(repeated).groupBy("line_hash", "line").agg(F.min("doc_id").alias("doc_id"))
     )
-    pairs = materialize(found.select(F.col("a.line_hash").alias("a"), F.col("b.line_hash").alias("b")).distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct()
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0)))
-    shingles = F.array_distinct(F.transform(starts, lambda i: F.concat_ws(" ", *[F.get("words", i + k) for k in range(SHINGLE_WORDS)])))
-    texts = materialize(
-        lines.where(maybe_in(wanted, "line_hash"))
-        .dropDuplicates(["line_hash"])
-        .join(wanted, "line_hash", "left_semi")
-        .select("line_hash", _once(_words(F.col("line"))).alias("words"))
-        .select("line_hash", _once(shingles).alias("shingles"))
+    classes = _frequency_classes(lines)
+    shared = materialize(_shared_tokens(texts, classes))
+    wanted = shared.select("line_hash").distinct()
+    sets = materialize(
+        _with_tokens(texts.where(maybe_in(wanted, "line_hash")).select("line_hash", "line"), classes)
+        .join(firsts.select("line_hash", "first"), "line_hash")
+        .select("*", *[_parity(k).alias(f"parity{k}") for k in range(PARITY_WORDS)])
     )
-    left, right = texts.toDF("a", "left"), texts.toDF("b", "right")
-    both = pairs.join(left, "a").join(right, "b")
-    return both.where(
-        F.expr(f"size(array_intersect(left, right)) >= {SIMILARITY} * (size(left) + size(right) - size(array_intersect(left, right)))")
-    ).select("a", "b")
+    with_head = shared.alias("s").where("head.line_hash <> line_hash").where(_may_match("s", "head"))
+    settled = materialize(_later_of(with_head.select(F.col("line_hash").alias("a"), F.col("head.line_hash").alias("b")).distinct(), sets))
+    holders = materialize(shared.drop("head").join(sets.drop("tokens", "first"), "line_hash"))
+    a, b = holders.join(settled, "line_hash", "left_anti").alias("a"), holders.alias("b")
+    earlier = F.expr("a.token = b.token AND a.line_hash <> b.line_hash AND coalesce(b.doc_id <= a.doc_id, true)")
+    # the parity bits of two sets differ in no more places than the sets have tokens of their own
+    differing = " + ".join(f"bit_count(a.parity{k} ^ b.parity{k})" for k in range(PARITY_WORDS))
+    few_own = F.expr(f"{10 + TENTHS} * ({differing}) <= {10 - TENTHS} * (a.size + b.size)")
+    rest = a.join(b, earlier & _may_match("a", "b") & few_own).select(F.col("a.line_hash").alias("a"), F.col("b.line_hash").alias("b")).distinct()
+    return settled.unionByName(_later_of(rest, sets))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -151,16 +167,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = _lines(docs)
     place = F.struct("doc_id", "text_hash", "line_no")
     firsts = materialize(lines.groupBy("line_hash").agg(F.min(place).alias("first"), F.count("*").alias("n")))
-    pairs = similar_lines(lines, firsts.where("n > 1").select("line_hash"))
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    other = both.join(firsts.select(F.col("line_hash").alias("b"), "first"), "b").groupBy("a").agg(F.min("first").alias("other"))
-    bounds = materialize(
-        firsts.join(other.withColumnRenamed("a", "line_hash"), "line_hash", "left")
-        .where("n > 1 OR other < first")
-        .select("line_hash", F.least("first", "other").alias("first"))
-    )
-    later = lines.where(maybe_in(bounds, "line_hash")).select("line_hash", place.alias("place")).join(bounds, "line_hash").where("place > first")
-    return later.select("place.*").distinct().groupBy("doc_id", "text_hash").agg(F.collect_list("line_no").alias("line_nos"))
+    similar = lines_like_earlier(lines, firsts).withColumn("similar", F.lit(True))
+    bounds = materialize(firsts.join(similar, "line_hash", "left").where("n > 1 OR similar").select("line_hash", "first", "similar"))
+    later = lines.where(maybe_in(bounds, "line_hash")).select("line_hash", place.alias("place")).join(bounds, "line_hash")
+    gone = later.where("similar OR place > first").select("place.*").distinct()
+    return gone.groupBy("doc_id", "text_hash").agg(F.collect_list("line_no").alias("line_nos"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
