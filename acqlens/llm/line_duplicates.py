@@ -181,10 +181,14 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     null text stays null.  Rows that repeat both ``doc_id`` and text are
     treated alike.  A column ``n_chars``, if there is one, follows the text.
     """
-    gone = repeated_lines(docs).select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id_key"), "text_hash", "line_nos")
-    rows = docs.select(
-        F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id_key"), F.xxhash64("text").alias("text_hash")
-    ).join(gone, ["id_key", "text_hash"], "left")
+    id_key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id_key")
+    gone = materialize(repeated_lines(docs).select(id_key, "text_hash", "line_nos"))
+    rows = docs.select(F.struct("*").alias("row"), id_key, F.xxhash64("text").alias("text_hash"))
+    touched = maybe_in(gone, "text_hash")
+    # texts that lose nothing stay out of the shuffle
+    rows = rows.where(touched).join(gone, ["id_key", "text_hash"], "left").select("row", "line_nos").unionByName(
+        rows.where(~touched).select("row", F.lit(None).cast("array<int>").alias("line_nos"))
+    )
     kept = F.expr("array_join(filter(split(row.text, '\n'), (line, i) -> NOT array_contains(line_nos, i)), '\n')")
     text = F.when(F.col("line_nos").isNull(), F.col("row.text")).otherwise(kept)
     columns = {name: F.col("row").getField(name).alias(name) for name in docs.columns}

@@ -259,6 +259,25 @@ def test_line_dedup_matches_all_pairs(spark):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == kept
 
 
+def test_line_dedup_finds_lines_unlike_the_first_holder(spark, monkeypatch):
+    words = made_up(11, 60).split()
+    # each line changes two more words than the one before, so only close ones are similar
+    texts = [" ".join([f"new{k}" for k in range(2 * n)] + words[2 * n :]) for n in range(12)]
+    docs = spark.createDataFrame([(n, text) for n, text in enumerate([*texts, texts[3]])], "doc_id long, text string")
+
+    def shingles(line):
+        ws = line.lower().split()
+        return {tuple(ws[i : i + 5]) for i in range(len(ws) - 4)}
+
+    sets = [shingles(text) for text in [*texts, texts[3]]]
+    expected = {n for n, own in enumerate(sets) if any(10 * len(own & old) >= 8 * len(own | old) for old in sets[:n])}
+    assert len(expected) > 5
+    # with the smallest groups, holders of a token are looked through apart from each other
+    for bits in (line_duplicates.GROUP_BITS, 0):
+        monkeypatch.setattr(line_duplicates, "GROUP_BITS", bits)
+        assert {r["doc_id"] for r in line_duplicates.drop_repeated_lines(docs).where("text = ''").collect()} == expected
+
+
 def test_secrets_behind_layers():
     # credentials are made up for the test
     secret = "password=abc123def"
