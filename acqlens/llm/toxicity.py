@@ -17,8 +17,8 @@ DIMENSIONS = 4
 NGRAMS = (3, 4, 5)
 #: Labelled documents of each class that the classifier is fitted on, at most.
 SAMPLE_PER_CLASS = 1000
-#: Words in fewer training documents than this are left out of the fit; their subwords still count when scoring.
-MIN_DOCUMENTS = 10
+#: Words in less than one of this many training documents, or in a single one, are left out of the fit; their subwords still count when scoring.
+RARE = 500
 STEPS = 60
 RATE = 0.1
 #: Share that all weights lose in a step, which keeps rare subwords near zero.
@@ -28,6 +28,10 @@ SOFTEN = 1e-4
 #: Averages over many words are small; they are multiplied by this before the softmax.
 GAIN = 30.0
 THRESHOLD = 0.7
+#: Parts of the labelled texts that are scored by a classifier of the others to place the threshold.
+FOLDS = 3
+#: Flagging some share of the clean texts weighs this many times as much as missing the same share of the toxic ones.
+CLEAN_WEIGHT = 2
 #: Characters scored together, which bounds a task's memory.
 BLOCK_CHARS = 2_000_000
 
@@ -67,26 +71,29 @@ class SubwordClassifier:
     bias: float
 
     def score(self, texts: list[str | None]) -> np.ndarray:
-        """The probability of each text being toxic, with arrays for some ``BLOCK_CHARS`` characters at a time."""
+        """How toxic each text is, from 0 to 1."""
+        return 1 / (1 + np.exp(-np.clip(self.evidence(texts), -500, 500)))
+
+    def evidence(self, texts: list[str | None]) -> np.ndarray:
+        """The scores' log-odds, with arrays for some ``BLOCK_CHARS`` characters at a time."""
         ends = np.cumsum([len(text or "") for text in texts]) // BLOCK_CHARS
         cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1), len(texts)]
-        return np.concatenate([self._score(texts[low:high]) for low, high in zip(cuts, cuts[1:])])
+        return np.concatenate([self._evidence(texts[low:high]) for low, high in zip(cuts, cuts[1:])])
 
-    def _score(self, texts: list[str | None]) -> np.ndarray:
+    def _evidence(self, texts: list[str | None]) -> np.ndarray:
         text, word, counts, words = _bags(texts)
         averages = np.zeros(len(texts))
         if words:
             bucket, starts = subwords(words)
             values = np.add.reduceat(self.buckets[bucket], starts) / np.diff(np.append(starts, len(bucket)))
             averages = np.bincount(text, weights=values[word], minlength=len(texts)) / np.maximum(counts, 1)
-        return 1 / (1 + np.exp(-np.clip(averages + self.bias, -500, 500)))
+        return averages + self.bias
 
 
-def fit(texts: list[str], toxic: list[int], prior: float = 0.5) -> SubwordClassifier:
+def fit(texts: list[str], toxic: list[int]) -> SubwordClassifier:
     """Trains embeddings and softmax together by Adam steps over all texts, with both classes weighing the same.
 
-    ``prior`` is the share of toxic texts to expect when scoring.  Without
-    texts of both classes every text scores 0.5.
+    Without texts of both classes every text scores 0.5.
     """
     labels = np.array(toxic, dtype=np.int64)
     nothing = SubwordClassifier(np.zeros(1 << BUCKET_BITS), 0.0)
@@ -95,7 +102,7 @@ def fit(texts: list[str], toxic: list[int], prior: float = 0.5) -> SubwordClassi
     text, word, counts, words = _bags(texts)
     pairs, times = np.unique(text * len(words) + word, return_counts=True)
     text, word = np.divmod(pairs, max(1, len(words)))
-    common = np.bincount(word, minlength=len(words)) >= MIN_DOCUMENTS
+    common = np.bincount(word, minlength=len(words)) >= max(2, len(texts) // RARE)
     if not common.any():
         return nothing
     used = common[word]
@@ -125,7 +132,42 @@ def fit(texts: list[str], toxic: list[int], prior: float = 0.5) -> SubwordClassi
             second[k] += 0.01 * (slope**2 - second[k])
             weights[k] = (1 - DECAY) * weights[k] - RATE * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + SOFTEN)
     embedding, output, bias = weights
-    return SubwordClassifier(GAIN * (embedding @ (output[:, 1] - output[:, 0])), float(bias[0, 1] - bias[0, 0] + np.log(prior / (1 - prior))))
+    return SubwordClassifier(GAIN * (embedding @ (output[:, 1] - output[:, 0])), float(bias[0, 1] - bias[0, 0]))
+
+
+def best_cut(evidence: np.ndarray, labels: np.ndarray) -> float | None:
+    """The log-odds that separate toxic from clean texts best, or None if no cut does better than flagging nothing."""
+    values = np.unique(evidence)
+    cuts = (values[1:] + values[:-1]) / 2
+    missed, passed = [np.searchsorted(np.sort(evidence[labels == k]), cuts) / max(1, (labels == k).sum()) for k in (1, 0)]
+    gains = (1 - missed) - CLEAN_WEIGHT * (1 - passed)
+    return float(cuts[gains.argmax()]) if len(cuts) and gains.max() > 0 else None
+
+
+def fit_to_threshold(texts: list[str], toxic: list[int]) -> SubwordClassifier:
+    """``fit`` with its bias set so that a score of ``THRESHOLD`` separates toxic from clean texts.
+
+    The best cut is found on scores from classifiers that have not seen the
+    text, so it does not depend on how well the training texts are remembered.
+    With fewer texts of a class than ``FOLDS``, the bias stays as fitted.
+    """
+    labels, model = np.array(toxic, dtype=np.int64), fit(texts, toxic)
+    if min((labels == 0).sum(), (labels == 1).sum()) < FOLDS:
+        return model
+    # equal texts share a fold, and each fold gets its part of both classes
+    fold = np.zeros(len(texts), dtype=np.int64)
+    for k in (0, 1):
+        fold[labels == k] = pd.factorize(np.array(texts, dtype=object)[labels == k])[0] % FOLDS
+    evidence = np.zeros(len(texts))
+    for k in range(FOLDS):
+        inside = np.flatnonzero(fold == k)
+        others = np.flatnonzero(fold != k)
+        if len(inside):
+            evidence[inside] = fit([texts[i] for i in others], [toxic[i] for i in others]).evidence([texts[i] for i in inside])
+    cut = best_cut(evidence, labels)
+    if cut is not None:
+        model.bias += float(np.log(THRESHOLD / (1 - THRESHOLD))) - cut
+    return model
 
 
 def held_out(doc_id) -> F.Column:
@@ -141,8 +183,7 @@ def train(docs: DataFrame, labels: DataFrame) -> SubwordClassifier:
     sample = F.broadcast(picked[0].unionByName(picked[1]))  # at most twice SAMPLE_PER_CLASS rows
     rows = docs.select("doc_id", "text").join(sample, "doc_id").where("text IS NOT NULL").dropDuplicates(["doc_id"])
     taught = sorted((row["doc_id"], row["text"], row["toxic"]) for row in rows.collect())
-    prior = usable.agg(F.avg("toxic")).first()[0] or 0.5
-    return fit([text for _, text, _ in taught], [toxic for _, _, toxic in taught], min(max(prior, 0.01), 0.99))
+    return fit_to_threshold([text for _, text, _ in taught], [toxic for _, _, toxic in taught])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:

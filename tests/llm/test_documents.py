@@ -183,6 +183,18 @@ def test_toxic_words_and_their_misspellings_score_high():
     assert scores[3] == scores[4]
 
 
+def test_few_toxic_labels_still_catch_toxic_texts(spark):
+    common, bad, pick = made_up(0, 150).split(), [f"{w}zq" for w in made_up(8, 40).split()], random.Random(2)
+    # one text in eight is toxic, and each of the words that show it is rare
+    toxic = [k % 8 == 0 for k in range(900)]
+    texts = [" ".join(pick.choices(common, k=60) + (pick.sample(bad, 4) if t else [])) for t in toxic]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(t)) for k, t in enumerate(toxic)], "doc_id long, toxic int")
+    unseen = [r for r in toxicity.score_toxicity(docs, labels).collect() if r["held_out"]]
+    flagged = {t: np.mean([r["predicted"] for r in unseen if toxic[r["doc_id"]] == t]) for t in (True, False)}
+    assert flagged[True] >= 0.9 and flagged[False] <= 0.05
+
+
 def test_toxicity_of_odd_rows(docs, rows, spark):
     labels = spark.createDataFrame([(1, 1), (2, None), (None, 1), (4, 0), (4, 0)], "doc_id long, toxic int")
     found = toxicity.score_toxicity(docs, labels).collect()
