@@ -1,13 +1,15 @@
-"""Exact BM25 top-k search with block-max pruning over sharded inverted indexes."""
+"""Exact BM25 top-k search with whole documents as queries, over sharded indexes."""
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,13 +17,15 @@ from acqlens.sources.storage import materialize
 
 K1, B = 1.2, 0.75
 TOP = 10
-#: A query document is searched by this many of its most telling words.
-QUERY_TERMS = 25
-#: Queries sent to the tasks at a time, which bounds what is broadcast.
-QUERY_BLOCK = 20_000
-#: Documents in one index, and neighbouring documents that share an upper bound.
-SHARD_DOCS = 50_000
-RANGE_DOCS = 64
+#: Pairs of a query and one of its words sent to the tasks at a time, which bounds what is broadcast.
+QUERY_ROWS = 4_000_000
+#: Documents, and words that queries ask for, in one index at most.
+SHARD_DOCS = 8192
+SHARD_WORDS = 8_000_000
+#: Queries scored together.
+TOGETHER = 128
+#: Words in more than this share of an index's documents are added up by a matrix product, others by their postings.
+COMMON = 0.02
 
 #: Characters that separate words, besides the space.
 PUNCTUATION = ".,;:!?()[]{}<>|\"'*#$%&\t\n\x0b\x0c\r"
@@ -39,124 +43,149 @@ def _words(text: str) -> Column:
 
 @dataclass
 class QueryBlock:
-    """Some queries as rows of ``(query, term, weight)``, sorted by query, with each term's number by its word."""
+    """Some queries as word numbers, sorted by query and number, and each word's number and BM25 weight."""
 
     ids: np.ndarray
     terms: dict[bytes, int]
+    weight: np.ndarray
     starts: np.ndarray
     term: np.ndarray
-    weight: np.ndarray
 
 
-def _block(rows: pd.DataFrame) -> QueryBlock:
-    rows = rows.sort_values(["query_id", "word"])
-    ids, starts = np.unique(rows["query_id"].to_numpy(), return_index=True)
-    codes, words = pd.factorize(rows["word"])
-    return QueryBlock(ids, {w.encode(): i for i, w in enumerate(words)}, np.append(starts, len(rows)), codes, rows["weight"].to_numpy())
+def _block(rows: pa.Table) -> QueryBlock:
+    rows = rows.sort_by("word")
+    sizes = rows["queries"].to_pandas().map(len).to_numpy()
+    query, term = np.concatenate(rows["queries"].to_pandas().to_list()), np.repeat(np.arange(len(rows), dtype=np.int32), sizes)
+    order = np.argsort(query, kind="stable")
+    ids, starts = np.unique(query[order], return_index=True)
+    words = {word.encode(): number for number, word in enumerate(rows["word"].to_pylist())}
+    return QueryBlock(ids, words, rows["weight"].to_numpy(), np.append(starts, len(order)), term[order])
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges that begin at ``starts``, one range after another."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
 class Shard:
-    """An inverted index of some documents, limited to the words that queries ask for."""
+    """An index of some documents, limited to the words that queries ask for."""
 
-    def __init__(self, docs: list[tuple[int, int, list[bytes]]], queries: QueryBlock, mean_length: float):
+    def __init__(self, docs: list[tuple[int, int, bytes, np.ndarray]], queries: QueryBlock, mean_length: float, top: int):
         docs.sort(key=lambda d: d[0])
-        self.ids = np.array([doc_id for doc_id, _, _ in docs], dtype=np.int64)
-        postings = []
-        for at, (_, length, words) in enumerate(docs):
-            norm = K1 * (1 - B + B * length / mean_length)
-            asked = Counter(t for t in map(queries.terms.get, words) if t is not None)
-            postings += [(t, at, n * (K1 + 1) / (n + norm)) for t, n in asked.items()]
-        table = np.array(postings, dtype=[("term", "i8"), ("doc", "i8"), ("impact", "f8")])
-        table = table[np.lexsort((table["doc"], table["term"]))]
-        self.doc, self.impact = table["doc"], table["impact"]
-        self.first = np.searchsorted(table["term"], np.arange(len(queries.terms) + 1))
-        # the largest impact of each term within each range of documents
-        key = table["term"] * (len(docs) // RANGE_DOCS + 1) + self.doc // RANGE_DOCS
-        heads = np.flatnonzero(np.insert(key[1:] != key[:-1], 0, True)) if len(key) else np.zeros(0, dtype=np.int64)
-        self.range, self.most = self.doc[heads] // RANGE_DOCS, np.maximum.reduceat(self.impact, heads) if len(heads) else self.impact
-        self.first_range = np.searchsorted(table["term"][heads], np.arange(len(queries.terms) + 1))
-
-    def _scores(self, terms, weights, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Documents within the marked ranges that hold a term, and their full scores."""
-        docs = np.concatenate([self.doc[self.first[t] : self.first[t + 1]] for t in terms])
-        gains = np.concatenate([w * self.impact[self.first[t] : self.first[t + 1]] for t, w in zip(terms, weights)])
-        inside = ranges[docs // RANGE_DOCS]
-        found, at = np.unique(docs[inside], return_inverse=True)
-        return found, np.bincount(at, weights=gains[inside], minlength=len(found))
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``top`` best documents and scores; among equal scores the smallest ids.
-
-        Sums of block maxima bound every range.  The most promising ranges are
-        scored first; their ``top``-th score is a threshold that all ranges
-        with a lower bound can be skipped for.
+        # equal texts score the same and the smallest ids win, so further copies can't be among the best
+        copies: Counter[bytes] = Counter()
+        kept = []
+        for doc in docs:
+            copies[doc[2]] += 1
+            if copies[doc[2]] <= top:
+                kept.append(doc)
+        self.queries, self.top = queries, top
+        self.ids = np.array([doc_id for doc_id, _, _, _ in kept], dtype=np.int64)
+        norm = K1 * (1 - B + B * np.array([length for _, length, _, _ in kept]) / mean_length)
+        owner = np.repeat(np.arange(len(kept)), [len(words) for _, _, _, words in kept])
+        keys, times = np.unique(owner * len(queries.terms) + np.concatenate([words for _, _, _, words in kept]), return_counts=True)
+        self.doc, self.term = np.divmod(keys, len(queries.terms))
+        self.gain = queries.weight[self.term] * times * (K1 + 1) / (times + norm[self.doc])
+        self.first = np.searchsorted(self.doc, np.arange(len(kept) + 1))
+
+    def search(self, floor: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Query ids, document ids and scores of each query's ``top`` best documents; among equal scores the smallest ids.
+
+        All documents get a score in single precision.  Those that its rounding
+        could have kept from the best are scored again in double precision.
+        ``floor`` has for each query a score that earlier shards' best reach;
+        lower ones are left out, and it is raised here.
         """
-        spans = [slice(self.first_range[t], self.first_range[t + 1]) for t in terms]
-        at = np.concatenate([self.range[s] for s in spans])
-        bounds = np.bincount(at, weights=np.concatenate([w * self.most[s] for s, w in zip(spans, weights)]), minlength=len(self.ids) // RANGE_DOCS + 1)
-        alive = bounds > 0
-        if alive.sum() > top:
-            leading = np.zeros_like(alive)
-            leading[np.argpartition(-bounds, top)[:top]] = True
-            _, scores = self._scores(terms, weights, leading & alive)
-            if len(scores) >= top:
-                alive = bounds >= np.partition(scores, -top)[-top] * (1 - 1e-9)
-        found, scores = self._scores(terms, weights, alive)
-        best = np.lexsort((found, -scores))[:top]
-        return self.ids[found[best]], scores[best]
+        queries, many = self.queries, len(self.ids)
+        held = np.bincount(self.term, minlength=len(queries.terms))
+        common = np.flatnonzero(held > COMMON * many)
+        column = np.full(len(held), -1)
+        column[common] = np.arange(len(common))
+        at = column[self.term]
+        dense = np.zeros((len(common), many), dtype=np.float32)
+        dense[at[at >= 0], self.doc[at >= 0]] = self.gain[at >= 0]
+        order = np.argsort(self.term, kind="stable")
+        doc, gain, first = self.doc[order], self.gain[order], np.cumsum(held) - held
+        marked = np.zeros(len(held), dtype=bool)
+        for low in range(0, len(queries.ids), TOGETHER):
+            starts = queries.starts[low : low + TOGETHER + 1]
+            sizes = np.diff(starts)
+            term, query = queries.term[starts[0] : starts[-1]], np.repeat(np.arange(len(sizes)), sizes)
+            at = column[term]
+            asked = np.zeros((len(sizes), len(common)), dtype=np.float32)
+            asked[query[at >= 0], at[at >= 0]] = 1
+            scores = asked @ dense
+            rare, owner = term[at < 0], query[at < 0]
+            found = _ranges(first[rare], held[rare])
+            cells = np.repeat(owner * many, held[rare]) + doc[found]
+            scores += np.bincount(cells, weights=gain[found], minlength=scores.size).reshape(scores.shape).astype(np.float32)
+            least = np.partition(scores, many - self.top, axis=1)[:, many - self.top] if many > self.top else np.zeros(len(sizes))
+            # sums of n positive numbers are off by n roundings at most
+            limit = floor[low : low + TOGETHER] = np.maximum(floor[low : low + TOGETHER], least * (1 - (sizes + 8) * 2.0**-22))
+            who, which = np.nonzero((scores >= limit[:, None]) & (scores > 0))
+            cuts = np.searchsorted(who, np.arange(len(sizes) + 1))
+            for k in np.flatnonzero(np.diff(cuts)):
+                best = which[cuts[k] : cuts[k + 1]]
+                own = term[starts[k] - starts[0] : starts[k + 1] - starts[0]]
+                lengths = self.first[best + 1] - self.first[best]
+                words = _ranges(self.first[best], lengths)
+                marked[own] = True
+                exact = np.bincount(np.repeat(np.arange(len(best)), lengths), weights=self.gain[words] * marked[self.term[words]], minlength=len(best))
+                marked[own] = False
+                leading = np.lexsort((best, -exact))[: self.top]
+                yield np.full(len(leading), queries.ids[low + k]), self.ids[best[leading]], exact[leading]
 
 
 def _search_shards(queries, mean_length: float, top: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block = queries.value
-        docs: list[tuple[int, int, list[bytes]]] = []
+        floor = np.zeros(len(block.ids))
+        docs: list[tuple[int, int, bytes, np.ndarray]] = []
+        size = 0
 
         def hits() -> pd.DataFrame:
-            shard, found = Shard(docs, block, mean_length), []
-            present = shard.first[1:] > shard.first[:-1]
-            held = present[block.term]
-            for q in np.flatnonzero(np.add.reduceat(held, block.starts[:-1])):
-                span = slice(block.starts[q], block.starts[q + 1])
-                ids, scores = shard.search(block.term[span][held[span]], block.weight[span][held[span]], top)
-                found.append((np.full(len(ids), block.ids[q]), ids, scores))
+            found = list(Shard(docs, block, mean_length, top).search(floor))
             parts = [np.concatenate(p) for p in zip(*found)] if found else [[], [], []]
             return pd.DataFrame(dict(zip(("query_id", "doc_id", "score"), parts)))
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["plain"]):
-                docs.append((doc_id, len(text), text.encode().split()))  # bytes split at ASCII white space only
-                if len(docs) >= SHARD_DOCS:
+                data = text.encode()
+                # bytes split at ASCII white space only
+                words = np.array([t for t in map(block.terms.get, data.split()) if t is not None], dtype=np.int32)
+                docs.append((doc_id, len(text), hashlib.blake2b(data, digest_size=16).digest(), words))
+                size += len(words)
+                if len(docs) >= SHARD_DOCS or size >= SHARD_WORDS:
                     yield hits()
-                    docs = []
+                    docs, size = [], 0
         if docs:
             yield hits()
 
     return run
 
 
-def telling_words(docs: DataFrame, queries: Column, terms: int = QUERY_TERMS) -> tuple[DataFrame, float]:
-    """The words to search for each query document by, with their BM25 weights, and the mean document length in characters.
+def query_words(docs: DataFrame, queries: Column) -> tuple[DataFrame, int, float]:
+    """All words of the query documents, the number of blocks they come in, and the mean document length in characters.
 
-    Words are ranked by frequency in the document times rarity in the corpus,
-    counted over all documents.  A word of one document only finds nothing else
-    and is left out.
+    Each row has a block, a word, its BM25 weight and the block's queries that
+    hold it.  Weights follow from the number of documents with the word.
     """
     rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     total, mean_length = rows.agg(F.count("*"), F.avg(F.length("text"))).first()
-    known = rows.select("doc_id", _words("text").alias("words"))
-    spread = known.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count("*").alias("df")).where("df > 1")
-    asked = known.where(queries).select(F.col("doc_id").alias("query_id"), F.explode("words").alias("word")).groupBy("query_id", "word").agg(F.count("*").alias("tf"))
+    known = rows.select(F.col("doc_id").cast("long").alias("doc_id"), F.array_distinct(_words("text")).alias("words"), queries.alias("asked"))
+    spread = known.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("df"))
+    asked = known.where("asked").select(F.col("doc_id").alias("query_id"), F.size("words").alias("n"), "words")
+    blocks = max(1, -(-(asked.agg(F.sum("n")).first()[0] or 0) // QUERY_ROWS))
+    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block")
+    holders = asked.select(block, "query_id", F.explode("words").alias("word")).groupBy("block", "word").agg(F.collect_set("query_id").alias("queries"))
     weight = F.log(1 + (F.lit(total) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    ranked = asked.join(spread, "word").withColumn("weight", weight)
-    order = Window.partitionBy("query_id").orderBy(F.desc(F.col("tf") * F.col("weight")), "word")
-    chosen = ranked.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= terms)
-    return chosen.select("query_id", "word", "weight"), mean_length or 1.0
+    return holders.join(spread, "word").select("block", "word", weight.alias("weight"), "queries"), blocks, mean_length or 1.0
 
 
-def search_similar(docs: DataFrame, queries: Column, top: int = TOP, terms: int = QUERY_TERMS) -> DataFrame:
+def search_similar(docs: DataFrame, queries: Column, top: int = TOP) -> DataFrame:
     """``(query_id, rank, doc_id, score)``: for every document that ``queries`` selects, its ``top`` BM25 matches among all.
 
-    A query document is stood for by its 25 most telling words.  Every task
+    A query consists of all different words of its document.  Every task
     indexes the documents it reads and answers all queries on that index; the
     shards' best are merged into the exact overall best, with equal scores in
     order of ``doc_id``.  The query document itself counts as a match.
@@ -166,14 +195,12 @@ def search_similar(docs: DataFrame, queries: Column, top: int = TOP, terms: int
     columns are ignored; an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    words, mean_length = telling_words(docs, queries, terms)
+    words, blocks, mean_length = query_words(docs, queries)
     words = materialize(words)
-    number = words.select("query_id").distinct().count()
-    blocks = max(1, -(-number // QUERY_BLOCK))
     plain = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), _plain("text").alias("plain"))
     found = None
     for k in range(blocks):
-        rows = words.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == k).toPandas()
+        rows = words.where(F.col("block") == k).drop("block").toArrow()
         if len(rows):
             hits = plain.mapInPandas(_search_shards(spark.sparkContext.broadcast(_block(rows)), mean_length, top), HITS)
             found = hits if found is None else found.unionByName(hits)

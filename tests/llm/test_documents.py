@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -203,27 +204,30 @@ def test_toxicity_of_odd_rows(docs, rows, spark):
     assert all(r["held_out"] == (r["doc_id"] is not None and zlib.crc32(str(r["doc_id"]).encode()) % 3 == 1) for r in found)
 
 
-def test_search_matches_scoring_every_document(spark):
-    texts = [(k, made_up(k % 23, 30) + " " + made_up(k, 10)) for k in range(150)]
+def test_search_matches_scoring_every_document(spark, monkeypatch):
+    texts = [(k, made_up(k % 23, 30) + " " + made_up(k, 10) + " common" * (k % 3)) for k in range(150)]
+    texts += [(k, texts[40][1]) for k in range(150, 170)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
-    chosen = F.col("doc_id") % 20 == 0
-    words, mean = search.telling_words(docs, chosen)
-    weights = defaultdict(dict)
-    for r in words.collect():
-        weights[r["query_id"]][r["word"]] = r["weight"]
+    counts = {doc_id: Counter(text.split()) for doc_id, text in texts}
+    spread = Counter(word for count in counts.values() for word in count)
+    mean = sum(len(text) for _, text in texts) / len(texts)
     expected = {}
-    for query, terms in weights.items():
+    for query in range(0, len(texts), 20):
         scores = []
         for doc_id, text in texts:
-            count = Counter(text.split())
-            norm = search.K1 * (1 - search.B + search.B * len(text) / mean)
-            score = sum(w * count[t] * (search.K1 + 1) / (count[t] + norm) for t, w in terms.items())
+            count, norm = counts[doc_id], search.K1 * (1 - search.B + search.B * len(text) / mean)
+            weights = {t: math.log(1 + (len(texts) - spread[t] + 0.5) / (spread[t] + 0.5)) for t in counts[query]}
+            score = sum(w * count[t] * (search.K1 + 1) / (count[t] + norm) for t, w in weights.items())
             scores += [(-round(score, 9), doc_id)] * (score > 0)
         expected[query] = [(doc_id, -score) for score, doc_id in sorted(scores)[:10]]
-    found = defaultdict(list)
-    for r in search.search_similar(docs, chosen).orderBy("query_id", "rank").collect():
-        found[r["query_id"]].append((r["doc_id"], round(r["score"], 9)))
-    assert found == expected
+    # one index for each task, then several small ones, with queries in several blocks
+    for shard, rows in ((search.SHARD_DOCS, search.QUERY_ROWS), (15, 100)):
+        monkeypatch.setattr(search, "SHARD_DOCS", shard)
+        monkeypatch.setattr(search, "QUERY_ROWS", rows)
+        found = defaultdict(list)
+        for r in search.search_similar(docs, F.col("doc_id") % 20 == 0).orderBy("query_id", "rank").collect():
+            found[r["query_id"]].append((r["doc_id"], round(r["score"], 9)))
+        assert found == expected
 
 
 def test_personal_data_patterns():
