@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acqlens.llm.membership import maybe_in
@@ -19,6 +19,8 @@ LENGTH = 400
 ANCHOR = 64
 #: Window starts hashed at a time, which bounds the memory a very long text needs.
 CHUNK = 1 << 20
+#: Runs whose windows are listed at a time.
+RUNS = 1000
 
 _BASE = 0x9E3779B97F4A7C15
 _WRAP = (1 << 64) - 1
@@ -96,36 +98,40 @@ def _cut_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["anchor", "run", "data"])
 
 
-def _repeats_within(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Which windows of each run occur in another run of the same anchor; rows come sorted by anchor."""
-    powers, held = Powers(), []
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        sizes = rows["data"].map(len).to_numpy() - LENGTH + 1
-        hashes = []
-        for data in rows["data"]:
-            total, down = _sums(np.frombuffer(data, dtype=np.uint8), powers)
-            hashes.append((total[LENGTH:] - total[:-LENGTH]) * down[: len(data) - LENGTH + 1])
-        _, code, count = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-        owner = np.repeat(np.arange(len(rows)), sizes)
-        place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        again = np.flatnonzero(count[code] > 1)
-        if not len(again):
-            return pd.DataFrame({"anchor": [], "run": [], "low": [], "high": []})
-        fresh = np.insert((np.diff(again) != 1) | (np.diff(owner[again]) != 0), 0, True)
-        low, high = again[fresh], again[np.append(np.flatnonzero(fresh)[1:], len(again)) - 1]
-        keys = rows[["anchor", "run"]].to_numpy()[owner[low]]
-        return pd.DataFrame({"anchor": keys[:, 0], "run": keys[:, 1], "low": place[low], "high": place[high]})
-
+def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The hash of each 400-byte window of the runs, and its place in the run."""
+    powers = Powers()
     for batch in batches:
-        held.append(batch)
-        rows = pd.concat(held, ignore_index=True)
-        whole = rows["anchor"] != rows["anchor"].iloc[-1] if len(rows) else rows["anchor"] != 0
-        if whole.any():
-            yield compare(rows[whole].reset_index(drop=True))
-        held = [rows[~whole]]
-    if held and len(held[0]):
-        yield compare(held[0].reset_index(drop=True))
+        for at in range(0, len(batch), RUNS):
+            rows = batch.iloc[at : at + RUNS]
+            hashes = []
+            for data in rows["data"]:
+                total, down = _sums(np.frombuffer(data, dtype=np.uint8), powers)
+                hashes.append(((total[LENGTH:] - total[:-LENGTH]) * down[: len(data) - LENGTH + 1]).view(np.int64))
+            sizes = [len(h) for h in hashes]
+            yield pd.DataFrame(
+                {
+                    "anchor": np.repeat(rows["anchor"].to_numpy(), sizes),
+                    "run": np.repeat(rows["run"].to_numpy(), sizes),
+                    "place": np.concatenate([np.arange(size) for size in sizes]),
+                    "window": np.concatenate(hashes),
+                }
+            )
+
+
+def windows_in_common(pieces: DataFrame) -> DataFrame:
+    """``(anchor, run, low, high)``: ranges of windows that another run of the same anchor has too.
+
+    ``pieces (anchor, run, data)`` holds each run once.  Windows are counted
+    one by one, so an anchor in any number of runs is spread over all tasks.
+    """
+    windows = pieces.mapInPandas(_windows, "anchor long, run long, place long, window long")
+    again = materialize(windows.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1").drop("n"))
+    found = windows.where(maybe_in(again, "window")).join(again, ["anchor", "window"])
+    # places that follow each other have the same distance from their rank; a run has at most 337
+    rank = F.row_number().over(Window.partitionBy("anchor", "run").orderBy("place"))
+    ranges = found.select("anchor", "run", "place", (F.col("place") - rank).alias("range")).groupBy("anchor", "run", "range")
+    return ranges.agg(F.min("place").alias("low"), F.max("place").alias("high")).drop("range")
 
 
 def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,12 +163,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     wanted = shared.where("kinds > 1").select("example.text_hash", F.struct("anchor", "run", "example.first", "example.last").alias("one"))
     by_text = materialize(wanted.groupBy("text_hash").agg(F.collect_list("one").alias("wanted")))
     pieces = texts.where(maybe_in(by_text, "text_hash")).join(by_text, "text_hash").select("text", "wanted").mapInPandas(_cut_runs, "anchor long, run long, data binary")
-    partly = (
-        pieces.dropDuplicates(["anchor", "run"])
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInPandas(_repeats_within, "anchor long, run long, low long, high long")
-    )
+    partly = windows_in_common(materialize(pieces.dropDuplicates(["anchor", "run"])))
     wholly = shared.where("n > 1").select("anchor", "run", F.lit(0).cast("long").alias("low"), (F.col("example.last") - F.col("example.first")).alias("high"))
     marks = materialize(wholly.unionByName(partly))
     spans = runs.join(marks, ["anchor", "run"]).select(
@@ -181,7 +182,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     columns are ignored.
 
     Equal 400-byte strings contain the same anchor at the same place, so only
-    stretches around anchors that occur twice are compared, grouped by anchor.
+    the windows of stretches around anchors that occur twice are compared.
     """
     spans = materialize(repeated_spans(docs))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))

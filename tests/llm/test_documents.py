@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -323,6 +324,20 @@ def test_repeated_passages_match_every_window(docs, rows):
     assert sorted(map(str, expected)) == sorted(str(tuple(r)) for r in found)
 
 
+def test_a_notice_in_many_surroundings_is_spread_over_tasks(spark):
+    # 200 runs share an anchor; every second pair also shares the bytes around it
+    notice = made_up(20, 60)[:200]
+    data = [f"{made_up(100 + k // 2 if k % 4 < 2 else 900 + k, 60)[:150]}{notice}{made_up(2000 + k // 2, 60)[:150]}{k:03d}".encode() for k in range(200)]
+    pieces = spark.createDataFrame([(7, k, bytearray(d)) for k, d in enumerate(data)], "anchor long, run long, data binary")
+    windows = Counter(d[i : i + 400] for d in data for i in range(len(d) - 399))
+    expected = {(k, i) for k, d in enumerate(data) for i in range(len(d) - 399) if windows[d[i : i + 400]] > 1}
+    found = passages.windows_in_common(pieces)
+    assert {(r["run"], i) for r in found.collect() for i in range(r["low"], r["high"] + 1)} == expected
+    assert expected
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(anchor#\d+L?, \d+\)", plan)
+
+
 def test_empty_tables(nothing, spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     results = [
