@@ -1,8 +1,10 @@
 """The corpus operators against brute-force versions, on small tables with odd rows."""
 
 import base64
+import bz2
 import gzip
 import hashlib
+import lzma
 import math
 import os
 import random
@@ -308,6 +310,25 @@ def test_secrets_behind_layers():
     assert secret_scan.find_secrets(None) == ([], [])
 
 
+def test_secrets_behind_stacked_and_wrapped_layers():
+    # credentials are made up for the test
+    secret = b"password=abc123def " + made_up(3, 60).encode()
+    encoded = lambda data: base64.b64encode(data).decode()
+    packed = [gzip.compress(bz2.compress(lzma.compress(secret))), *(zlib.compress(secret, level) for level in range(10))]
+    for blob in map(encoded, packed):
+        assert secret_scan.find_secrets(f"see {blob} here")[1] == [(4, 4 + len(blob), "assign")]
+        for width in (64, 76):
+            wrapped = "\n".join(blob[i : i + width] for i in range(0, len(blob), width))
+            assert secret_scan.find_secrets(f"see\n{wrapped}\nhere")[1] == [(4, 4 + len(wrapped), "assign")]
+    late = gzip.compress(random.Random(1).randbytes(300) + b" password=abc123def", mtime=0)
+    wrapped = base64.encodebytes(late).decode().strip()
+    assert secret_scan.find_secrets(wrapped)[1] == [(0, len(wrapped), "assign")]
+    for value in ("%68%75%6e%74%65%72%32%32", "%2568%2575%256e%2574%2565%2572", "\\u0068unter22"):
+        text = f"my password = {value} is"
+        assert (14, 14 + len(value), "assign") in secret_scan.find_secrets(text)[1]
+    assert secret_scan.find_secrets("password %3D hunter22")[1] == [(9, 12, "assign")]
+
+
 def test_repeated_passages_match_every_window(docs, rows):
     data = [(text or "").encode() for _, text, _ in rows]
     windows = Counter(d[i : i + 400] for d in data for i in range(len(d) - 399))
