@@ -172,12 +172,13 @@ def query_words(docs: DataFrame, queries: Column) -> tuple[DataFrame, int, float
     """
     rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     total, mean_length = rows.agg(F.count("*"), F.avg(F.length("text"))).first()
+    # a plain explode would split every text once more, to leave out empty lists; their null words match nothing
     known = rows.select(F.col("doc_id").cast("long").alias("doc_id"), F.array_distinct(_words("text")).alias("words"), queries.alias("asked"))
-    spread = known.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("df"))
+    spread = known.select(F.explode_outer("words").alias("word")).groupBy("word").agg(F.count("*").alias("df"))
     asked = known.where("asked").select(F.col("doc_id").alias("query_id"), F.size("words").alias("n"), "words")
     blocks = max(1, -(-(asked.agg(F.sum("n")).first()[0] or 0) // QUERY_ROWS))
     block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block")
-    holders = asked.select(block, "query_id", F.explode("words").alias("word")).groupBy("block", "word").agg(F.collect_set("query_id").alias("queries"))
+    holders = asked.select(block, "query_id", F.explode_outer("words").alias("word")).groupBy("block", "word").agg(F.collect_set("query_id").alias("queries"))
     weight = F.log(1 + (F.lit(total) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     return holders.join(spread, "word").select("block", "word", weight.alias("weight"), "queries"), blocks, mean_length or 1.0
 
