@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import heapq
-import json
+from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,67 +13,63 @@ from pyspark.sql import functions as F
 BLOCK_CHARS = 65_536
 #: Running totals of a source are taken in this many independent lanes.
 LANES = 4096
-#: Slots after which the schedule repeats; more sources than a sixteenth of this lengthen it.
-PERIOD = 1024
 #: Default weights are character shares raised to this power, which lifts small sources.
 FLATTENING = 0.7
 
 
-def turns_per_period(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Whole turns for every source that add up to ``period``, at least one each, by largest remainder."""
-    total = sum(weights.values())
-    exact = {name: 1 + (period - len(weights)) * weight / total for name, weight in weights.items()}
-    turns = {name: int(share) for name, share in exact.items()}
-    for name in sorted(exact, key=lambda n: (turns[n] - exact[n], n))[: period - sum(turns.values())]:
-        turns[name] += 1
-    return turns
+def block_slots(weights: dict[str, float], blocks: dict[str, int]) -> dict[str, list[tuple[int, int, int]]]:
+    """Release, deadline and slot of each of the ``blocks`` of every source with a weight.
 
+    Block ``k`` of a source with share ``w`` of all weights may start at slot
+    ``k / w`` rounded down and is due by ``(k + 1) / w`` rounded up.  Serving
+    the earliest deadline among the released blocks meets all deadlines, so at
+    any time a source is less than one block away from its share.  Shares are
+    exact fractions, so nothing adds up however long the run is.
+    """
+    exact = {name: Fraction(weight) for name, weight in weights.items() if weight > 0}
+    total = sum(exact.values())
+    pace = {name: (total / weight).as_integer_ratio() for name, weight in exact.items()}
+    slots: dict[str, list[tuple[int, int, int]]] = {name: [] for name in exact}
 
-def block_slots(weights: dict[str, float], period: int = PERIOD) -> tuple[dict[str, list[int]], int]:
-    """The slots of every source's blocks within one period, and the period.
+    def window(name: str, k: int) -> tuple[int, int, str]:
+        over, under = pace[name]
+        return k * over // under, -(-(k + 1) * over // under), name
 
-    Block ``k`` of a source with ``n`` turns may start at slot ``k * period / n``
-    rounded down and is due by ``(k + 1) * period / n`` rounded up.  Serving the
-    earliest deadline among the released blocks meets all deadlines, so at any
-    time a source is less than one block away from its share.  All windows
-    line up again at the end of the period, so the schedule repeats.
-    """
-    weights = {name: weight for name, weight in weights.items() if weight > 0}
-    if not weights:
-        return {}, period
-    period = max(period, 16 * len(weights))
-    turns = turns_per_period(weights, period)
-    slots: dict[str, list[int]] = {name: [] for name in weights}
-    waiting = [(0, -(-period // n), name) for name, n in turns.items()]
+    waiting = [window(name, 0) for name in exact if blocks.get(name)]
     heapq.heapify(waiting)
-    ready: list[tuple[int, str]] = []
-    for slot in range(period):
+    ready: list[tuple[int, str, int]] = []
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])  # turns of sources that have ended pass unused
         while waiting and waiting[0][0] <= slot:
-            _, due, name = heapq.heappop(waiting)
-            heapq.heappush(ready, (due, name))
-        _, name = heapq.heappop(ready)
-        slots[name].append(slot)
-        k, n = len(slots[name]), turns[name]
-        if k < n:
-            heapq.heappush(waiting, (k * period // n, -(-(k + 1) * period // n), name))
-    return slots, period
-
-
-def default_weights(docs: DataFrame) -> dict[str, float]:
-    """Flattened character shares of the sources; one number per source comes back."""
+            release, due, name = heapq.heappop(waiting)
+            heapq.heappush(ready, (due, name, release))
+        due, name, release = heapq.heappop(ready)
+        slots[name].append((release, due, slot))
+        if len(slots[name]) < blocks[name]:
+            heapq.heappush(waiting, window(name, len(slots[name])))
+        slot += 1
+    return slots
+
+
+def source_chars(docs: DataFrame) -> dict[str, int]:
+    """Characters of each source, with one more for each document; one number per source comes back."""
     sizes = docs.groupBy(F.coalesce("source", F.lit("")).alias("name")).agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1).alias("chars"))
-    return {row["name"]: row["chars"] ** FLATTENING for row in sizes.collect()}
+    return {row["name"]: row["chars"] for row in sizes.collect()}
 
 
 def _placed(docs: DataFrame, weights: dict[str, float] | None, carried) -> DataFrame:
     """``carried`` columns of each document with its source, block, release, deadline, slot and order within the slot."""
+    sizes = source_chars(docs)
     if weights is None:
-        weights = default_weights(docs)
-    slots, period = block_slots(weights)
-    table = json.dumps([{"source_name": name, "slots": own} for name, own in slots.items()])
-    schedule = docs.sparkSession.range(1).select(
-        F.inline(F.from_json(F.lit(table), "array<struct<source_name string, slots array<long>>>"))
-    )
+        weights = {name: chars**FLATTENING for name, chars in sizes.items()}
+    slots = block_slots(weights, {name: -(-chars // BLOCK_CHARS) for name, chars in sizes.items()})
+    # one row for each BLOCK_CHARS characters of the documents
+    turns = [(name, k, *turn) for name, own in slots.items() for k, turn in enumerate(own)]
+    kinds = {"source_name": pa.string(), "block": pa.int64(), "release": pa.int64(), "deadline": pa.int64(), "slot": pa.int64()}
+    columns = zip(*turns) if turns else [[]] * len(kinds)
+    schedule = docs.sparkSession.createDataFrame(pa.table({name: pa.array(values, kind) for (name, kind), values in zip(kinds.items(), columns)}))
     rows = docs.select(
         carried,
         F.coalesce("source", F.lit("")).alias("source_name"),
@@ -89,17 +86,10 @@ def _placed(docs: DataFrame, weights: dict[str, float] | None, carried) -> DataF
     ahead = Window.partitionBy("source_name").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("source_name", "lane", F.coalesce(F.sum("lane_chars").over(ahead), F.lit(0)).alias("before"))
     at = F.col("before") + F.col("in_lane")
-    turns = F.size("slots")
     return (
         running.join(offsets, ["source_name", "lane"])
-        .join(F.broadcast(schedule), "source_name", "left")  # one row for each source
         .withColumn("block", F.floor(at / BLOCK_CHARS))
-        .withColumn("release", F.floor(F.col("block") * period / turns))
-        .withColumn("deadline", F.ceil((F.col("block") + 1) * period / turns))
-        .withColumn(
-            "slot",
-            F.floor(F.col("block") / turns) * period + F.element_at("slots", (F.col("block") % turns + 1).cast("int")),
-        )
+        .join(schedule, ["source_name", "block"], "left")
         .withColumn("offset", at - F.col("block") * BLOCK_CHARS)
     )
 

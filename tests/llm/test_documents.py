@@ -160,14 +160,22 @@ def test_packing_patterns_waste_little():
 
 
 def test_every_block_runs_within_its_window():
-    weights = {"a": 0.5, "b": 0.3, "c": 0.15, "d": 0.05}
-    slots, period = mixing.block_slots(weights)
-    assert sorted(s for own in slots.values() for s in own) == list(range(period))
-    for own in slots.values():
-        for k, slot in enumerate(own):
-            assert k * period // len(own) <= slot < -(-(k + 1) * period // len(own))
-        for time in range(period):
-            assert abs(sum(s < time for s in own) - time * len(own) / period) < 1
+    for weights in ({"a": 0.5, "b": 0.3, "c": 0.15, "d": 0.05}, {"big": 9.5} | {f"s{k}": 1 + k / 100 for k in range(19)}):
+        total, length = sum(weights.values()), 20_000
+        slots = mixing.block_slots(weights, {name: int(length * weight / total) + 2 for name, weight in weights.items()})
+        used = sorted(slot for own in slots.values() for _, _, slot in own)
+        assert used[:length] == list(range(length)) and len(set(used)) == len(used)
+        for name, own in slots.items():
+            assert all(release <= slot < due for release, due, slot in own)
+            # before each time, the blocks served are less than one away from the given weight
+            served = np.searchsorted([slot for _, _, slot in own], np.arange(length))
+            assert np.abs(served - np.arange(length) * weights[name] / total).max() < 1 + 1e-6
+
+
+def test_turns_of_an_ended_source_pass_unused():
+    slots = mixing.block_slots({"a": 1, "b": 3, "none": 0}, {"a": 3, "b": 1, "none": 5, "other": 2})
+    assert [slot // 4 for _, _, slot in slots["a"]] == [0, 1, 2]
+    assert {name: len(own) for name, own in slots.items()} == {"a": 3, "b": 1}
 
 
 def test_mix_keeps_every_row(docs, rows):
