@@ -251,8 +251,8 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
 
     Windows of 64 characters start every 32.  Each character takes its tag from
     the window that has it in its middle half, so one tag sequence covers the
-    whole text.  Windows without a digit or an at-sign can hold no personal
-    data and are not read.
+    whole text.  Reading starts around digits and at-signs, which all personal
+    data has, and goes on to the next window while a span reaches its edge.
     """
     half, quarter = WINDOW // 2, WINDOW // 4
     jobs, inputs = [], {}
@@ -262,11 +262,17 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
             inputs[at] = np.pad(_inputs(text), (quarter, WINDOW))
             jobs += [(at, block) for block in sorted(b for b in near if 0 <= b * half < len(text))]
     tags = {at: np.zeros(len(x) + half, dtype=np.int64) for at, x in inputs.items()}
-    for start in range(0, len(jobs), TOGETHER):
-        some = jobs[start : start + TOGETHER]
-        windows = np.stack([np.resize(inputs[at][b * half : b * half + WINDOW], WINDOW) for at, b in some])
-        for (at, b), found in zip(some, tagger.tags(windows)):
-            tags[at][b * half : (b + 1) * half] = found[quarter : quarter + half]
+    read = set(jobs)
+    while jobs:
+        beyond = set()
+        for start in range(0, len(jobs), TOGETHER):
+            some = jobs[start : start + TOGETHER]
+            windows = np.stack([np.resize(inputs[at][b * half : b * half + WINDOW], WINDOW) for at, b in some])
+            for (at, b), found in zip(some, tagger.tags(windows)[:, quarter : quarter + half]):
+                tags[at][b * half : (b + 1) * half] = found
+                beyond.update([(at, b - 1)] * bool(found[0]) + [(at, b + 1)] * bool(found[-1]))
+        jobs = sorted((at, b) for at, b in beyond - read if 0 <= b * half < len(texts[at]))
+        read.update(jobs)
     spans: list[list[Span]] = [[] for _ in texts]
     for at, found in tags.items():
         kinds = (found + 1) // 2

@@ -261,6 +261,19 @@ def test_tagger_finds_forms_that_patterns_miss():
     assert found[40] == []
 
 
+def test_tagged_spans_go_on_past_the_windows_around_a_sign():
+    class Letters:
+        """Tags everything but commas and padding as an address."""
+
+        def tags(self, seen):
+            return np.where((seen == personal_data._inputs(",")[0]) | (seen == 0), 0, 2)
+
+    # the address is made up for the test
+    address = "a.rather.long.name.of.more.than.thirty.letters@a.long.domain.with.many.parts.and.no.other.sign.example"
+    texts = ["," * k + address + "," * 70 for k in range(64)]
+    assert personal_data.tagged_spans(texts, Letters()) == [[("email", k, k + len(address))] for k in range(64)]
+
+
 def test_line_dedup_matches_all_pairs(spark):
     words = made_up(1, 50).split()
     near = " ".join([*words[:-1], "changed"])
