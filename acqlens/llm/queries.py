@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acqlens.llm import line_duplicates, mixing, near_duplicates, packing, passages, personal_data, repetition, search, secret_scan, toxicity
+from acqlens.llm import line_duplicates, mixing, near_duplicates, packing, passages, personal_data, repetition, search, secret_scan, token_alignment, toxicity, url_rules
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,24 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document is left without passages that occur more than once."""
     return passages.remove_repeated_passages(_table(spark, base_dir, "documents")).drop("kept")
+
+
+def tokenizer_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each document's tokens in two vocabularies line up."""
+    return token_alignment.align_tokenizers(_table(spark, base_dir, "documents"))
+
+
+#: Where pages may be taken from: host, start of the path, verdict.
+URL_RULES = (
+    ("org", "/", url_rules.ALLOW),
+    ("example.org", "/es/", url_rules.BLOCK),
+    ("example.org", "/en/1", url_rules.BLOCK),
+    ("com", "/fr/", url_rules.ALLOW),
+    ("com", "/de/", url_rules.BLOCK),
+)
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page may be used, by the rules for its host and path."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(_table(spark, base_dir, "pages"), rules)
