@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acqlens.functions import vocabulary as V
-from acqlens.operators import audits, comparison, economics, funnel, quality
+from acqlens.operators import audits, comparison, economics, funnel, payouts, quality, sequence
 from acqlens.operators import facts as X
 from acqlens.sources.storage import materialize
 from acqlens.sources import tables as T
@@ -90,3 +90,31 @@ def approx_distinct_signups_by_source(spark: SparkSession, base_dir: str) -> Dat
     """Approximate distinct signups per period and source."""
     out = quality.approx_distinct_signups(T.experts(spark, base_dir))
     return out.orderBy(F.col("time_period") != V.ALL_PERIOD, "time_period", F.col("signup_source").asc_nulls_last())
+
+
+def funnel_sequence_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Experts whose recorded milestones contradict the funnel's order, per period and stage."""
+    out = sequence.funnel_sequence_audit(T.experts(spark, base_dir), T.funnel_events(spark, base_dir))
+    return out.orderBy(F.col("time_period") != V.ALL_PERIOD, "time_period", "sort_order")
+
+
+def channel_payback_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from signup until payouts to a channel's experts add up to its spend, per period."""
+    out = payouts.payback_days(
+        T.experts(spark, base_dir), T.dated_payouts(spark, base_dir), T.daily_channel_spend(spark, base_dir)
+    )
+    return out.orderBy(F.col("time_period") != V.ALL_PERIOD, "time_period", F.col("payback_days").asc_nulls_last(), "signup_source")
+
+
+def lifetime_value_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payouts per expert by months since signup for each source, over experts observed that long."""
+    out = payouts.lifetime_value_curves(T.experts(spark, base_dir), T.dated_payouts(spark, base_dir))
+    return out.orderBy(F.col("signup_source").asc_nulls_last(), "month")
+
+
+def projected_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each signup quarter's payouts projected to a full year, and their ratio to its spend, by source."""
+    out = payouts.projected_lifetime_value(
+        T.experts(spark, base_dir), T.dated_payouts(spark, base_dir), T.daily_channel_spend(spark, base_dir)
+    )
+    return out.orderBy(F.col("signup_source").asc_nulls_last(), "quarter_label")

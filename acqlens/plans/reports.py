@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acqlens.functions import vocabulary as V
-from acqlens.operators import cohorts, comparison, economics, funnel
+from acqlens.operators import cohorts, comparison, drivers, economics, funnel
 from acqlens.operators import facts as X
 from acqlens.sources import tables as T
 
@@ -107,6 +107,16 @@ def period_over_period_by_campaign(spark: SparkSession, base_dir: str) -> DataFr
     return out.orderBy("channel", "campaign_name", "quarter_label")
 
 
+def activation_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each source, country and industry added to a quarter's change in activation rate.
+
+    The effects of a dimension add up to the overall change, so sorting by
+    them shows where a drop comes from.
+    """
+    out = drivers.activation_change_drivers(T.experts(spark, base_dir), T.funnel_events(spark, base_dir))
+    return out.orderBy("quarter_label", "dimension", F.col("rate_effect_ppt") + F.col("mix_effect_ppt"))
+
+
 def pooled_activation_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activation rate pooled over the calendar-year quarters (the z-test's null hypothesis)."""
     return comparison.pooled_activation(T.experts(spark, base_dir), T.funnel_events(spark, base_dir))

@@ -34,6 +34,8 @@ ENGAGEMENTS = T.StructType(
     ]
 )
 
+DATED_PAYOUTS = T.StructType([*ENGAGEMENTS.fields, T.StructField("payout_date", T.DateType())])
+
 DAILY_CHANNEL_SPEND = T.StructType(
     [
         T.StructField("date", T.DateType()),
@@ -49,5 +51,6 @@ TABLES: dict[str, T.StructType] = {
     "experts": EXPERTS,
     "funnel_events": FUNNEL_EVENTS,
     "engagements": ENGAGEMENTS,
+    "dated_payouts": DATED_PAYOUTS,
     "daily_channel_spend": DAILY_CHANNEL_SPEND,
 }

@@ -36,6 +36,10 @@ def engagements(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "engagements")
 
 
+def dated_payouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "dated_payouts")
+
+
 def daily_channel_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "daily_channel_spend")
 

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-INPUT_TABLES = ("experts", "funnel_events", "engagements", "daily_channel_spend")
+INPUT_TABLES = ("experts", "funnel_events", "engagements", "dated_payouts", "daily_channel_spend")
 
 _SPARK_TO_DUCK = {
     "bigint": "BIGINT",
