@@ -1,10 +1,11 @@
 """Published tables: the per-expert fact mart, its flat dashboard export and the scheduled refresh.
 
-Every job writes a new version of its tables under ``out_dir`` (by default
-the table folder of the shared checkpoint location) and makes it current only
-once the write has succeeded, so readers never see a half-written table and
-an executor lost mid-write costs a retried task, not a corrupt table.  The
-jobs return what they published, read back from storage.
+Every job writes its tables anew under ``out_dir`` (by default the table
+folder of the shared checkpoint location) and puts them in place only once the
+write has succeeded, so readers never see a half-written table and an executor
+lost mid-write costs a retried task, not a corrupt table.  Exports for the
+dashboard lie in folders whose paths stay the same.  The jobs return what they
+published, read back from storage.
 """
 
 from __future__ import annotations
@@ -58,35 +59,23 @@ def dashboard_rows(facts: DataFrame) -> DataFrame:
     return labelled.select("time_period", *X.MART_COLUMNS)
 
 
-def export_report(
-    df: DataFrame,
-    root: str,
-    name: str,
-    fmt: str = "parquet",
-) -> str:
-    """Publish ``df`` as flat files (``parquet`` with embedded types, or ``csv`` with a header).
+def export_report(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> str:
+    """Export ``df`` as flat files (``parquet`` with embedded types, or ``csv`` with a header).
 
-    The files go to a new version folder of ``name`` under ``root`` and become
-    the current export only once written.  Returns that folder.
+    The files lie in the folder ``name`` under ``root``, whose path never
+    changes, in place of those of an earlier export.  Returns that folder.
     """
-    options = CSV_OPTIONS if fmt == "csv" else {}
-    version = storage.new_version()
-    folder = f"{root.rstrip('/')}/{name}/{version}"
-    with storage.discard_on_failure(df.sparkSession, folder):
-        df.write.format(fmt).options(**options).mode("errorifexists").save(folder)
-    storage.mark(df.sparkSession, root, name, version)
+    folder = f"{root.rstrip('/')}/{name}"
+    storage.replace_folder(df, folder, fmt, CSV_OPTIONS if fmt == "csv" else {})
     return folder
 
 
 def read_exported(spark: SparkSession, root: str, name: str, schema, fmt: str = "parquet") -> DataFrame:
-    """The current export ``name``, read with ``schema`` and in its column order."""
-    version = storage.current_version(spark, root, name)
-    if version is None:
-        raise FileNotFoundError(f"no export {name} under {root}")
+    """The export ``name``, read with ``schema`` and in its column order."""
     reader = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
-    return reader.load(f"{root.rstrip('/')}/{name}/{version}").select(*schema.fieldNames())
+    return reader.load(f"{root.rstrip('/')}/{name}").select(*schema.fieldNames())
 
 
 def flat_dashboard_export(

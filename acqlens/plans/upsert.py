@@ -1,26 +1,24 @@
 """Keep the per-expert fact table current by merging batches instead of rebuilding it.
 
-The store under ``root`` holds, per version, four parts that are committed
-together:
+The store under ``root`` holds four tables keyed by expert, committed together:
 
 * ``experts`` – the distinct signup rows seen so far;
 * ``events`` – per-expert event partials (stage flags, rejection, earliest
   engagement, counts), including experts whose signup has not arrived yet:
   their events are held here and show up in the facts once the expert does;
 * ``payouts`` – per-expert payout sums and counts;
-* ``batches`` – the ids of every batch applied.
+* ``facts`` – the published fact table, derived from the first three.
 
-plus ``facts``, the published fact table derived from the first three.
 Every partial is a max, min or sum, so merging a batch is one union and one
 aggregation by ``expert_id`` per part, and the facts are three joins on that
-same key.  The state grows with the number of
-experts, not with the number of events or payouts.
-
-A merge writes a complete new version and makes it current with a single
-marker file only after every part is written.  A batch is therefore applied
-wholly or not at all; a job that stops half-way leaves the previous version
-current, and re-running it applies the batch once.  A batch whose id is
-already recorded is skipped, so replaying it adds nothing twice.
+same key.  The tables are kept in buckets (:mod:`acqlens.sources.buckets`),
+and a merge rewrites only those that hold experts of the batch.
+
+A merge becomes current with a single commit after every part is written.  A
+batch is therefore applied wholly or not at all; a job that stops half-way
+leaves the previous state current, and re-running it applies the batch once.
+The ids of all applied batches are stored with each commit, so replaying a
+batch adds nothing.
 """
 
 from __future__ import annotations
@@ -29,37 +27,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acqlens.operators import facts as X
-from acqlens.sources import schemas, storage
+from acqlens.sources import schemas
+from acqlens.sources.buckets import BucketedTable
 
 STORE = "expert_facts_store"
-PARTS = ("experts", "events", "payouts", "batches", "facts")
+BATCHES = "batches"
 
 
-def _folder(root: str, version: str) -> str:
-    return f"{root.rstrip('/')}/{STORE}/{version}"
-
-
-def read_part(spark: SparkSession, root: str, part: str) -> DataFrame | None:
-    """One part of the current version of the store, or None before the first merge."""
-    version = storage.current_version(spark, root, STORE)
-    if version is None:
-        return None
-    return spark.read.parquet(f"{_folder(root, version)}/{part}")
+def _store(root: str, keep: int = 2) -> BucketedTable:
+    return BucketedTable(root, STORE, ["expert_id"], keep=keep)
 
 
 def stored_facts(spark: SparkSession, root: str) -> DataFrame | None:
     """The current per-expert fact table of the store."""
-    return read_part(spark, root, "facts")
+    return _store(root).read(spark, "facts")
 
 
 def applied_batches(spark: SparkSession, root: str) -> DataFrame | None:
     """Ids of the batches merged so far."""
-    return read_part(spark, root, "batches")
-
-
-def is_applied(spark: SparkSession, root: str, batch_id: str) -> bool:
-    batches = applied_batches(spark, root)
-    return batches is not None and not batches.filter(F.col("batch_id") == F.lit(batch_id)).isEmpty()
+    store = _store(root)
+    last = store.last(spark)
+    return None if last is None else spark.read.parquet(f"{store.folder}/{last.version}/{BATCHES}")
 
 
 def merge_batch(
@@ -69,65 +57,60 @@ def merge_batch(
     experts: DataFrame | None = None,
     events: DataFrame | None = None,
     engagements: DataFrame | None = None,
-) -> str | None:
+) -> bool:
     """Merge one batch of signup rows, lifecycle events and payouts into the store.
 
-    Any of the three inputs may be missing from a batch.  Returns the new
-    version, or None when the batch id was applied before (nothing is written).
+    Any of the three inputs may be missing from a batch.  Returns False, and
+    writes nothing, when the batch id was applied before.
     """
-    if is_applied(spark, root, batch_id):
-        return None
-    version = storage.current_version(spark, root, STORE)
-    old = {p: spark.read.parquet(f"{_folder(root, version)}/{p}") for p in PARTS} if version else {}
-
-    def merged(part: str, fresh: DataFrame | None, combine) -> DataFrame | None:
-        pieces = [d for d in (old.get(part), fresh) if d is not None]
-        return combine(*pieces) if pieces else None
-
-    new_experts = merged("experts", experts, X.merge_experts)
-    new_events = merged("events", X.event_facts(events) if events is not None else None, X.merge_event_facts)
-    new_payouts = merged("payouts", X.expert_ltv(engagements) if engagements is not None else None, X.merge_ltv)
-    batch_row = spark.range(1).select(F.lit(batch_id).alias("batch_id"))
-    new_batches = old["batches"].unionByName(batch_row) if old else batch_row
-
-    target = _folder(root, storage.new_version())
-    written: dict[str, DataFrame] = {}
-    with storage.discard_on_failure(spark, target):
-        for part, df in (("experts", new_experts), ("events", new_events), ("payouts", new_payouts)):
-            if df is None:
-                df = _empty_part(spark, part)
-            df.write.mode("errorifexists").parquet(f"{target}/{part}")
-            written[part] = spark.read.parquet(f"{target}/{part}")
-        new_batches.write.mode("errorifexists").parquet(f"{target}/batches")
-        facts = X.mart_table(X.combine_facts(written["experts"], written["events"], written["payouts"]))
-        facts.write.mode("errorifexists").parquet(f"{target}/facts")
-    new_version = target.rstrip("/").rsplit("/", 1)[1]
-    storage.mark(spark, root, STORE, new_version)
-    return new_version
+    return FactStore(spark, root).merge(batch_id, experts=experts, events=events, engagements=engagements)
 
 
 class FactStore:
-    """A fact store that merges batches and keeps only its newest few versions of this run.
+    """A fact store that merges batches and keeps its newest ``keep`` states readable.
 
-    Every merge writes a whole new version; a long sequence of merges would
-    otherwise keep every copy.  Versions written before this object existed,
-    or by anything else, are never removed.
+    What only older states need is removed as far as this object wrote it.
     """
 
     def __init__(self, spark: SparkSession, root: str, keep: int = 2) -> None:
         self.spark = spark
         self.root = root
-        self.keep = keep
-        self._written: list[str] = []
-
-    def merge(self, batch_id: str, **inputs: DataFrame) -> bool:
+        self.table = _store(root, keep)
+
+    def merge(
+        self,
+        batch_id: str,
+        experts: DataFrame | None = None,
+        events: DataFrame | None = None,
+        engagements: DataFrame | None = None,
+    ) -> bool:
         """Merge one batch (see :func:`merge_batch`); False when it was applied before."""
-        version = merge_batch(self.spark, self.root, batch_id, **inputs)
-        if version is None:
-            return False
-        self._written.append(version)
-        while len(self._written) > self.keep:
-            storage.remove_version(self.spark, self.root, STORE, self._written.pop(0))
+        spark, base = self.spark, self.table.last(self.spark)
+        batches = spark.range(1).select(F.lit(batch_id).alias("batch_id"))
+        if base is not None:
+            applied = spark.read.parquet(f"{self.table.folder}/{base.version}/{BATCHES}")
+            if not applied.filter(F.col("batch_id") == F.lit(batch_id)).isEmpty():
+                return False
+            batches = applied.unionByName(batches)
+        fresh = {
+            "experts": (X.merge_experts(experts) if experts is not None else None, X.merge_experts),
+            "events": (X.event_facts(events) if events is not None else None, X.merge_event_facts),
+            "payouts": (X.expert_ltv(engagements) if engagements is not None else None, X.merge_ltv),
+        }
+        with self.table.change(spark, base, {}) as change:
+            staged, touched = {}, set()
+            for part, (rows, _) in fresh.items():
+                if rows is not None:
+                    staged[part], buckets = change.stage(rows, f"new_{part}")
+                    touched |= buckets
+            merged = {}
+            for part, (_, combine) in fresh.items():
+                pieces = [df for df in (change.earlier(part, touched), staged.get(part)) if df is not None]
+                rows = combine(*pieces) if pieces else _empty_part(spark, part)
+                merged[part] = change.rewrite(rows, part, touched) if part in staged else rows
+            facts = X.mart_table(X.combine_facts(merged["experts"], merged["events"], merged["payouts"]))
+            change.rewrite(facts, "facts", touched)
+            batches.coalesce(1).write.mode("errorifexists").parquet(f"{change.folder}/{BATCHES}")
         return True
 
     def facts(self) -> DataFrame | None:

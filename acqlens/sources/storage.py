@@ -8,11 +8,13 @@ gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import json
 import tempfile
-from contextlib import contextmanager
-import time
 import uuid
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -57,37 +59,105 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-MARKERS = "_published"
+COMMITS = "_published"
 
 
 def new_version() -> str:
-    """A version name that sorts after every earlier one: nanosecond time plus a random suffix."""
-    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    """A folder name that nothing else has."""
+    return f"v-{uuid.uuid4().hex}"
+
+
+class CommitConflict(RuntimeError):
+    """Another writer made the commit first."""
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One state of a published table: its number, the folder written for it, and what its writer noted."""
+
+    number: int
+    version: str
+    details: dict = field(default_factory=dict)
+
+
+def _visible(fs, folder) -> list[str]:
+    """Names in ``folder`` without hidden side files such as checksums."""
+    names = (status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else ()
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``, without hidden ones."""
+    return _visible(*_fs(spark, path))
+
+
+def last_commit(spark: SparkSession, root: str, name: str) -> Commit | None:
+    """The newest commit of table ``name``, or None."""
+    fs, folder = _fs(spark, f"{root.rstrip('/')}/{name}/{COMMITS}")
+    numbers = _visible(fs, folder)
+    if not numbers:
+        return None
+    with _closing(fs.open(spark._jvm.org.apache.hadoop.fs.Path(folder, numbers[-1]))) as file:
+        return Commit(int(numbers[-1]), **json.loads(bytes(file.readAllBytes())))
+
+
+@contextmanager
+def _closing(stream):
+    try:
+        yield stream
+    finally:
+        stream.close()
+
+
+def commit(
+    spark: SparkSession, root: str, name: str, version: str, after: Commit | None, details: dict | None = None
+) -> Commit:
+    """Make ``version`` the current state of table ``name``, as the one commit that follows ``after``.
+
+    Commits are numbered, so their order doesn't depend on any clock.  Of two
+    writers that both built on ``after`` the first succeeds and the second
+    gets a :class:`CommitConflict`.  The commit appears whole or not at all.
+    """
+    made = Commit(after.number + 1 if after else 1, version, details or {})
+    jvm = spark._jvm
+    fs, folder = _fs(spark, f"{root.rstrip('/')}/{name}/{COMMITS}")
+    partial, final = (jvm.org.apache.hadoop.fs.Path(folder, n) for n in (f".{uuid.uuid4().hex}", f"{made.number:020d}"))
+    with _closing(fs.create(partial, False)) as file:
+        file.write(bytearray(json.dumps({"version": made.version, "details": made.details}).encode()))
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        files.rename(fs.makeQualified(partial), fs.makeQualified(final), options)
+    except Py4JJavaError as error:
+        fs.delete(partial, False)
+        if "FileAlreadyExists" in error.java_exception.getClass().getName():
+            raise CommitConflict(f"{name}: commit {made.number} was made by another writer") from error
+        raise
+    return made
 
 
 def publish(
-    df: DataFrame,
-    root: str,
-    name: str,
-    fmt: str = "parquet",
-    options: dict[str, str] | None = None,
-    version: str | None = None,
+    df: DataFrame, root: str, name: str, fmt: str = "parquet", options: dict[str, str] | None = None
 ) -> str:
     """Write ``df`` as a new version of table ``name`` under ``root`` and make it current.
 
-    Nothing is overwritten: the rows go to a fresh version folder and, only
-    once that write has succeeded, an empty marker file named after the
-    version is added.  Readers take the newest marked version, so a failed or
-    interrupted write is never visible and a replacement is atomic.  A write
-    that fails removes the partial folder it created.  Returns the version
-    folder.
+    Nothing is overwritten: the rows go to a fresh version folder and become
+    current with a commit, only once that write has succeeded.  A failed or
+    interrupted write is never visible; one that fails removes the partial
+    folder it created.  A table replaced as a whole doesn't build on its
+    earlier state, so a commit by another writer is simply followed by this
+    one.  Returns the version folder.
     """
-    version = version or new_version()
+    spark, version = df.sparkSession, new_version()
     folder = f"{root.rstrip('/')}/{name}/{version}"
-    with discard_on_failure(df.sparkSession, folder):
+    with discard_on_failure(spark, folder):
         df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(folder)
-    mark(df.sparkSession, root, name, version)
-    return folder
+        while True:
+            try:
+                commit(spark, root, name, version, last_commit(spark, root, name))
+                return folder
+            except CommitConflict:
+                continue
 
 
 @contextmanager
@@ -96,39 +166,50 @@ def discard_on_failure(spark: SparkSession, folder: str):
     try:
         yield
     except BaseException:
-        fs, path = _fs(spark, folder)
-        if fs.exists(path):
-            fs.delete(path, True)
+        remove_written(spark, folder)
         raise
 
 
-def mark(spark: SparkSession, root: str, name: str, version: str) -> None:
-    """Add the marker that makes ``version`` of table ``name`` current."""
-    fs, marker = _fs(spark, f"{root.rstrip('/')}/{name}/{MARKERS}/{version}")
-    fs.create(marker, False).close()
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder; callers pass only what they wrote themselves in the same run."""
+    fs, folder = _fs(spark, path)
+    if fs.exists(folder):
+        fs.delete(folder, True)
 
 
-def remove_version(spark: SparkSession, root: str, name: str, version: str) -> None:
-    """Retire ``version`` of table ``name``: drop its marker first, then its folder.
+def forget_commit(spark: SparkSession, root: str, name: str, made: Commit) -> None:
+    """Drop an older commit that the caller made itself; no new reader picks it from then on."""
+    remove_written(spark, f"{root.rstrip('/')}/{name}/{COMMITS}/{made.number:020d}")
 
-    Callers use this only for versions they wrote themselves earlier in the
-    same run and that are no longer current.  Removing the marker first means
-    no new reader picks the version while its files are being deleted.
-    """
-    fs, marker = _fs(spark, f"{root.rstrip('/')}/{name}/{MARKERS}/{version}")
-    fs.delete(marker, False)
-    fs, folder = _fs(spark, f"{root.rstrip('/')}/{name}/{version}")
-    fs.delete(folder, True)
 
+def replace_folder(df: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Write ``df`` as the files of exactly the folder ``path``, in place of what is there.
 
-def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """The newest published version of table ``name``, or None."""
-    fs, folder = _fs(spark, f"{root.rstrip('/')}/{name}/{MARKERS}")
-    if not fs.exists(folder):
-        return None
-    # file systems may keep hidden side files (checksums) beside the markers
-    names = [n for n in (st.getPath().getName() for st in fs.listStatus(folder)) if not n.startswith((".", "_"))]
-    return max(names) if names else None
+    The files are written beside it first, so a failed write changes nothing.
+    The earlier folder is then removed if its files are those that this
+    process wrote there, and otherwise kept beside the new one under a name
+    that starts with an underscore.
+    """
+    spark = df.sparkSession
+    parent, _, name = path.rstrip("/").rpartition("/")
+    fresh, earlier = (f"{parent}/_{name}-{word}-{uuid.uuid4().hex}" for word in ("new", "replaced"))
+    with discard_on_failure(spark, fresh):
+        df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(fresh)
+        (fs, target), (_, new), (_, old) = (_fs(spark, p) for p in (path, fresh, earlier))
+        replaced = fs.exists(target)
+        if replaced and not fs.rename(target, old):
+            raise OSError(f"cannot replace {path}")
+        if not fs.rename(new, target):
+            if replaced:
+                fs.rename(old, target)
+            raise OSError(f"cannot write {path}")
+    if replaced and names_in(spark, earlier) == _WRITTEN.get(path):
+        remove_written(spark, earlier)
+    _WRITTEN[path] = names_in(spark, path)
+
+
+#: Names of the files that :func:`replace_folder` wrote last, by folder; Spark's file names are unique to each write.
+_WRITTEN: dict[str, list[str]] = {}
 
 
 def read_published(
@@ -140,10 +221,10 @@ def read_published(
     options: dict[str, str] | None = None,
 ) -> DataFrame | None:
     """The current version of table ``name``, or None when nothing is published yet."""
-    version = current_version(spark, root, name)
-    if version is None:
+    current = last_commit(spark, root, name)
+    if current is None:
         return None
     reader = spark.read.format(fmt).options(**(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(f"{root.rstrip('/')}/{name}/{version}")
+    return reader.load(f"{root.rstrip('/')}/{name}/{current.version}")

@@ -3,16 +3,13 @@
 :class:`KeyedUpsert` is a ``foreachBatch`` handler.  Each micro-batch carries
 the new values of the keys it changed (a streaming aggregation in update
 mode); the handler replaces those keys in the stored table and, optionally,
-derives a result table from the whole keyed table.  Both are written into a
-fresh version folder and made current with one marker whose name records the
-micro-batch id.  A micro-batch that Spark replays after a failure finds its id
-already committed and is skipped, so results are exactly once even though
-``foreachBatch`` itself is at-least-once.
+derives a result table from the whole keyed table.  Both become current with
+one commit that records the micro-batch id.  A micro-batch that Spark replays
+after a failure finds its id already committed and is skipped, so results are
+exactly once even though ``foreachBatch`` itself is at-least-once.
 
-Parquet cannot update rows in place, so each commit rewrites the keyed table;
-its size is the number of keys (experts, days x channels), not the number of
-input rows.  The sink keeps only its newest few versions of the current run,
-so storage stays bounded while a stream runs for months.
+The table is kept in buckets (:mod:`acqlens.sources.buckets`): a commit
+rewrites those that hold changed keys and leaves the others where they are.
 """
 
 from __future__ import annotations
@@ -22,17 +19,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from acqlens.operators.joins import join_null_safe
-from acqlens.sources import storage
+from acqlens.sources.buckets import BucketedTable
 
 TABLE = "table"
-CHANGES = "changes"
 RESULT = "result"
 
 
-def _batch_of(version: str) -> int:
-    return int(version.rsplit("-b", 1)[1])
-
-
 class KeyedUpsert:
     """``foreachBatch`` handler upserting rows by ``keys`` into table ``name`` under ``root``."""
 
@@ -44,55 +36,33 @@ class KeyedUpsert:
         derive: Callable[[DataFrame], DataFrame] | None = None,
         keep: int = 3,
     ) -> None:
-        self.root = root.rstrip("/")
-        self.name = name
-        self.keys = list(keys)
+        self.table = BucketedTable(root, name, keys, keep=keep)
         self.derive = derive
-        self.keep = keep
-        self._written: list[str] = []
 
     def committed_batch(self, spark: SparkSession) -> int:
         """Id of the last committed micro-batch, -1 before the first."""
-        version = storage.current_version(spark, self.root, self.name)
-        return -1 if version is None else _batch_of(version)
+        last = self.table.last(spark)
+        return -1 if last is None else last.details["batch"]
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        if batch_id <= self.committed_batch(spark):
+        base = self.table.last(spark)
+        if base is not None and batch_id <= base.details["batch"]:
             return
-        current = storage.current_version(spark, self.root, self.name)
-        version = f"{storage.new_version()}-b{batch_id:019d}"
-        folder = f"{self.root}/{self.name}/{version}"
-        with storage.discard_on_failure(spark, folder):
+        with self.table.change(spark, base, {"batch": batch_id}) as change:
             # the changed rows are written once and read back, so the micro-batch is computed once
-            updates.write.mode("errorifexists").parquet(f"{folder}/{CHANGES}")
-            changes = spark.read.parquet(f"{folder}/{CHANGES}")
-            table = changes
-            if current is not None:
-                old = spark.read.parquet(f"{self.root}/{self.name}/{current}/{TABLE}")
-                table = join_null_safe(old, changes, self.keys, "left_anti").unionByName(changes)
-            table.write.mode("errorifexists").parquet(f"{folder}/{TABLE}")
+            changes, touched = change.stage(updates, "changes")
+            earlier = change.earlier(TABLE, touched)
+            merged = changes
+            if earlier is not None:
+                merged = join_null_safe(earlier, changes, self.table.keys, "left_anti").unionByName(changes)
+            change.rewrite(merged, TABLE, touched)
             if self.derive is not None:
-                self.derive(spark.read.parquet(f"{folder}/{TABLE}")).write.mode("errorifexists").parquet(
-                    f"{folder}/{RESULT}"
-                )
-        storage.mark(spark, self.root, self.name, version)
-        self._retire(spark, version)
-
-    def _retire(self, spark: SparkSession, version: str) -> None:
-        """Keep the newest ``keep`` versions this sink wrote in this run and remove older ones.
-
-        Every commit writes a whole new version, so a long-running stream would
-        otherwise grow without bound.  Versions from earlier runs, or written
-        by anything else, are never touched.
-        """
-        self._written.append(version)
-        while len(self._written) > self.keep:
-            storage.remove_version(spark, self.root, self.name, self._written.pop(0))
+                self.derive(change.whole(TABLE)).write.mode("errorifexists").parquet(f"{change.folder}/{RESULT}")
 
     def read(self, spark: SparkSession, part: str = TABLE) -> DataFrame | None:
         """The committed keyed table (``part="table"``) or its derived result (``part="result"``)."""
-        version = storage.current_version(spark, self.root, self.name)
-        if version is None:
-            return None
-        return spark.read.parquet(f"{self.root}/{self.name}/{version}/{part}")
+        if part == TABLE:
+            return self.table.read(spark, TABLE)
+        last = self.table.last(spark)
+        return None if last is None else spark.read.parquet(f"{self.table.folder}/{last.version}/{RESULT}")

@@ -5,7 +5,6 @@ import os
 import pytest
 
 from acqlens.plans import marts, reports
-from acqlens.sources import storage
 from tests.conftest import data_dir
 
 
@@ -36,6 +35,19 @@ def test_second_export_replaces_first(spark, scratch):
     first = marts.flat_dashboard_export(spark, base, scratch).count()
     second = marts.flat_dashboard_export(spark, base, scratch).count()
     assert first == second == marts.read_export(spark, scratch).count()
+    assert os.listdir(scratch) == [marts.EXPORT]
+    assert {os.path.dirname(path) for path in marts.read_export(spark, scratch).inputFiles()} == {f"file://{scratch}/{marts.EXPORT}"}
+
+
+def test_export_keeps_files_it_did_not_write(spark, scratch):
+    os.makedirs(f"{scratch}/report")
+    with open(f"{scratch}/report/notes.txt", "w") as notes:
+        notes.write("kept")
+    for number in (1, 2):
+        marts.export_report(spark.range(number), scratch, "report")
+    assert spark.read.parquet(f"{scratch}/report").count() == 2
+    (earlier,) = [name for name in os.listdir(scratch) if name != "report"]
+    assert os.listdir(f"{scratch}/{earlier}") == ["notes.txt"]
 
 
 def test_refresh_publishes_each_report_as_its_job_computes_it(spark, scratch):
@@ -50,9 +62,9 @@ def test_refresh_publishes_each_report_as_its_job_computes_it(spark, scratch):
     summary = marts.all_reports_refresh(spark, base, scratch).collect()
     assert [r.report for r in summary] == list(marts.REPORTS)
     for r in summary:
-        published = storage.read_published(spark, scratch, f"report_{r.report}")
         expected = jobs[r.report](spark, base)
-        assert published.columns == expected.columns
+        assert spark.read.parquet(r.folder).columns == expected.columns
+        published = marts.read_exported(spark, scratch, f"report_{r.report}", expected.schema)
         assert r.row_count == published.count()
         assert _rows(published) == _rows(expected)
 

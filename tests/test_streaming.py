@@ -168,12 +168,31 @@ def test_sink_keeps_only_its_newest_versions(spark, scratch):
     sink = KeyedUpsert(scratch, "t", ["k"], keep=2)
     for b in range(5):
         sink(spark.createDataFrame([(b, b)], "k int, v int"), b)
-    versions = [p for p in os.listdir(os.path.join(scratch, "t")) if p.startswith("v")]
-    markers = [m for m in os.listdir(os.path.join(scratch, "t", "_published")) if not m.startswith(".")]
-    assert len(versions) == 2 and sorted(versions) == sorted(markers)
+    commits = [m for m in os.listdir(os.path.join(scratch, "t", "_published")) if not m.startswith(".")]
+    assert sorted(commits) == [f"{n:020d}" for n in (4, 5)]
     assert sorted(map(tuple, sink.read(spark).collect())) == [(b, b) for b in range(5)]
 
 
+def test_a_change_rewrites_only_the_buckets_it_touches(spark, scratch):
+    sink = KeyedUpsert(scratch, "t", ["k"], keep=1)
+    sink(spark.range(200).selectExpr("id AS k", "id AS v"), 0)
+    first = set(sink.read(spark).inputFiles())
+    sink(spark.createDataFrame([(7, -1)], "k long, v long"), 1)
+    second = set(sink.read(spark).inputFiles())
+    assert len(first) == sink.table.buckets and len(first - second) == len(second - first) == 1
+    assert sink.read(spark).filter("v <> k").collect() == [(7, -1)]
+
+    def files():
+        return sum(name.endswith(".parquet") for _, _, names in os.walk(scratch) for name in names)
+
+    # batches that touch every bucket leave the same number of files each time
+    counts = []
+    for batch in range(2, 6):
+        sink(spark.range(200).selectExpr("id AS k", f"{batch} AS v"), batch)
+        counts.append(files())
+    assert set(counts) == {sink.table.buckets}
+
+
 def test_continuous_run_picks_up_new_files(spark, dirs):
     src, out = dirs
     spend = T.daily_channel_spend(spark, data_dir(BASE))
