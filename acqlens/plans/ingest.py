@@ -3,14 +3,12 @@
 Each job publishes a clean table and, where rows can be rejected, a
 quarantine with the reason, as new versions under ``out_dir`` (by default the
 table folder of the shared checkpoint location), and returns the published
-clean table.  Rows are classified once; the classified rows are kept with
-``persist`` while both outputs are written, and a lost cached block is
-recomputed from the deterministic plan.
+clean table.  Rows are classified once and written to the shared checkpoint
+folder, from where both outputs read them; a lost executor loses none of them.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +34,9 @@ def ingest_validate_funnel_events(spark: SparkSession, base_dir: str, out_dir: s
     """Publish distinct exact funnel events of known experts and quarantine every other row with a reason."""
     root = _root(spark, out_dir)
     classified = validation.classify_events(T.funnel_events(spark, base_dir), T.experts(spark, base_dir))
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean, quarantine = validation.split_events(classified)
-        storage.publish(clean, root, "funnel_events_clean")
-        storage.publish(quarantine, root, "funnel_events_quarantine")
-    finally:
-        classified.unpersist()
+    clean, quarantine = validation.split_events(storage.materialize(classified))
+    storage.publish(clean, root, "funnel_events_clean")
+    storage.publish(quarantine, root, "funnel_events_quarantine")
     return storage.read_published(spark, root, "funnel_events_clean")
 
 
@@ -50,13 +44,10 @@ def ingest_validate_engagements(spark: SparkSession, base_dir: str, out_dir: str
     """Publish payouts to known experts with an amount and quarantine orphan and empty payouts."""
     root = _root(spark, out_dir)
     classified = validation.classify_payouts(T.engagements(spark, base_dir), T.experts(spark, base_dir))
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = classified.filter(F.col("issue").isNull()).select(*validation.PAYOUT_COLUMNS)
-        storage.publish(clean, root, "engagements_clean")
-        storage.publish(classified.filter(F.col("issue").isNotNull()), root, "engagements_quarantine")
-    finally:
-        classified.unpersist()
+    classified = storage.materialize(classified)
+    clean = classified.filter(F.col("issue").isNull()).select(*validation.PAYOUT_COLUMNS)
+    storage.publish(clean, root, "engagements_clean")
+    storage.publish(classified.filter(F.col("issue").isNotNull()), root, "engagements_quarantine")
     return storage.read_published(spark, root, "engagements_clean")
 
 

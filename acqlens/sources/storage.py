@@ -18,9 +18,20 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
+CLEANING = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, configuring it from ``spark.checkpoint.dir`` when needed."""
+    """The session's checkpoint folder, configuring it from ``spark.checkpoint.dir`` when needed.
+
+    Also has Spark remove each checkpoint once no DataFrame refers to it any
+    more, unless the application decides that itself: queries write their
+    intermediate rows there, which would otherwise pile up.
+    """
     sc = spark.sparkContext
+    settings = sc._jsc.sc().conf()
+    if not settings.contains(CLEANING):
+        settings.set(CLEANING, "true")
     current = sc.getCheckpointDir()
     if current:
         return current

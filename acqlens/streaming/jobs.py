@@ -398,23 +398,27 @@ def start_stream_event_quarantine(
 ) -> list[StreamingQuery]:
     """Publish clean funnel events once each and quarantine every other row with its reason.
 
-    Both outputs are Parquet file sinks, whose commit log makes them exactly
-    once across restarts.  A clean event already published is recognised by
-    the streaming de-duplication state and not written again.
+    Signups are a stream as well, and the two meet in a join whose state holds
+    each event until its expert signs up; a signup that arrives later releases
+    the events that waited for it.  An event already seen is recognised by the
+    streaming de-duplication and not published again.
+
+    All outputs are Parquet file sinks, whose commit log makes them exactly
+    once across restarts.  The quarantine keeps a row as it was judged on
+    arrival; :func:`read_quarantine` takes later signups into account.
     """
     _prepare(spark)
-    classified = validation.classify_events(read_stream(spark, base_dir, "funnel_events"), T.experts(spark, base_dir))
-    clean = classified.filter(F.col("issue").isNull()).select(*validation.EVENT_COLUMNS)
-    clean = clean.dropDuplicates(validation.EVENT_COLUMNS)
-    quarantine = classified.filter(F.col("issue").isNotNull())
+    events = read_stream(spark, base_dir, "funnel_events")
+    signups = read_stream(spark, base_dir, "experts").select("expert_id").filter(F.col("expert_id").isNotNull())
+    signups = signups.dropDuplicates(["expert_id"])
+    distinct = X.funnel_rows(events).dropDuplicates(validation.EVENT_COLUMNS)
+    waiting = validation.spread_over_ids(distinct, "event_name", "event_timestamp")
+    clean = waiting.join(validation.repeat_ids(signups), ["expert_id", "_spread"]).select(*validation.EVENT_COLUMNS)
+    judged = validation.classify_events(events, T.experts(spark, base_dir))
+    outputs = {"clean": clean, "quarantine": judged.filter(F.col("issue").isNotNull()), "signups": signups}
     return [
-        _start(clean.writeStream.format("parquet").option("path", f"{out_dir}/clean"), out_dir, "clean", processing_time),
-        _start(
-            quarantine.writeStream.format("parquet").option("path", f"{out_dir}/quarantine"),
-            out_dir,
-            "quarantine",
-            processing_time,
-        ),
+        _start(rows.writeStream.format("parquet").option("path", f"{out_dir}/{name}"), out_dir, name, processing_time)
+        for name, rows in outputs.items()
     ]
 
 
@@ -423,7 +427,17 @@ def read_clean_events(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/quarantine")
+    """The quarantined rows with the reason that holds now.
+
+    Rows of an id that has signed up since they arrived are no longer there,
+    unless their event name isn't one of the funnel's.
+    """
+    rows = spark.read.schema(f"{EVENT_SCHEMA}, issue string").parquet(f"{out_dir}/quarantine")
+    signups = spark.read.schema("expert_id bigint").parquet(f"{out_dir}/signups").withColumn("_signed_up", F.lit(True))
+    late = (F.col("issue") == "unknown_id") & F.col("_signed_up").isNotNull()
+    is_funnel = F.col("event_name").isin(list(V.FUNNEL_EVENT_NAMES))
+    judged = rows.join(signups, "expert_id", "left").filter(~(late & is_funnel))
+    return judged.select(*validation.EVENT_COLUMNS, F.when(late, F.lit("unknown_name")).otherwise(F.col("issue")).alias("issue"))
 
 
 def stream_event_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

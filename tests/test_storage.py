@@ -1,11 +1,13 @@
 """Commits of published tables."""
 
+import gc
 import os
 import time
 
 import pytest
 
-from acqlens.sources import storage
+from acqlens.operators import validation
+from acqlens.sources import schemas, storage
 
 
 def _rows(df):
@@ -38,3 +40,34 @@ def test_a_failed_write_leaves_nothing(spark, scratch):
         storage.publish(spark.range(3).selectExpr("raise_error('lost input') AS id"), scratch, "t")
     assert sorted(os.listdir(f"{scratch}/t")) == before
     assert _rows(storage.read_published(spark, scratch, "t").orderBy("id")) == [0, 1, 2]
+
+
+def test_checkpoints_are_removed_once_nothing_refers_to_them(spark):
+    folder = storage.shared_dir(spark).removeprefix("file:")
+
+    def checkpoints():
+        """Number of checkpoints left after Spark has had time to remove those out of use."""
+        counts = [-1]
+        for _ in range(40):
+            gc.collect()
+            spark._jvm.System.gc()
+            time.sleep(0.25)
+            counts.append(len([n for n in os.listdir(folder) if n.startswith("rdd-")]))
+            if len(counts) > 8 and len(set(counts[-8:])) == 1:
+                break
+        return counts[-1]
+
+    kept = storage.materialize(spark.range(5)).filter("id > 1")
+    before = checkpoints()
+    for _ in range(10):
+        storage.materialize(spark.range(5)).collect()
+    assert checkpoints() <= before
+    assert kept.count() == 3
+
+
+def test_rows_of_one_id_reach_several_tasks(spark):
+    events = spark.range(2000).selectExpr("7L AS expert_id", "'signup' AS event_name", "CAST(date_add(date'2024-01-01', int(id)) AS timestamp_ntz) AS event_timestamp")
+    keys = validation.spread_over_ids(events, *events.columns).groupBy("_spread").count().collect()
+    assert len(keys) == validation.ID_SPREAD and min(r["count"] for r in keys) > 100
+    experts = spark.createDataFrame([(7, None, None, None, None, None)], schemas.EXPERTS)
+    assert validation.classify_events(events, experts).filter("issue IS NULL").count() == 2000

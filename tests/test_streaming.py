@@ -147,6 +147,50 @@ def test_event_quarantine_publishes_each_clean_event_once(spark, dirs, scratch):
     assert quarantine.count() == invalid(T.funnel_events(spark, base)) + invalid(a)
 
 
+@pytest.mark.parametrize("running", [True, False])
+def test_a_late_signup_releases_its_events(spark, dirs, running):
+    src, out = dirs
+    day = "timestamp_ntz'2024-01-01 00:00:00'"
+
+    def add_events(*rows):
+        _add(spark.createDataFrame(rows, "expert_id long, event_name string").selectExpr("*", f"{day} AS event_timestamp"), src, "funnel_events")
+
+    def add_signup(expert_id):
+        row = f"{expert_id}L AS expert_id", f"{day} AS signup_date", *[f"'x' AS {c}" for c in ("signup_source", "utm_campaign", "country", "industry")]
+        _add(spark.range(1).selectExpr(*row), src, "experts")
+
+    def found():
+        return (
+            sorted((r[0], r[1]) for r in J.read_clean_events(spark, out).collect()),
+            sorted((r[0], r[1], r[3]) for r in J.read_quarantine(spark, out).collect()),
+        )
+
+    add_signup(1)
+    add_events((1, "signup"), (2, "signup"), (2, "signup"), (2, "login"), (3, "signup"))
+    queries = J.start_stream_event_quarantine(spark, src, out, processing_time="1 second") if running else []
+
+    def catch_up():
+        for query in queries:
+            query.processAllAvailable()
+        if not running:
+            J.stream_event_quarantine(spark, src, out)
+
+    try:
+        catch_up()
+        held = [(2, "login", "unknown_id"), (2, "signup", "unknown_id"), (2, "signup", "unknown_id"), (3, "signup", "unknown_id")]
+        assert found() == ([(1, "signup")], held)
+        add_signup(2)
+        catch_up()
+        assert found() == ([(1, "signup"), (2, "signup")], [(2, "login", "unknown_name"), (3, "signup", "unknown_id")])
+        add_signup(2)
+        add_events((2, "signup"), (2, "profile_started"))
+        catch_up()
+        assert found()[0] == [(1, "signup"), (2, "profile_started"), (2, "signup")]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_replayed_micro_batch_changes_nothing(spark, scratch):
     sink = KeyedUpsert(scratch, "t", ["k"])
     sink(spark.createDataFrame([(1, 10), (2, 20)], "k int, v int"), 0)
