@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import functools
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -11,9 +13,11 @@ import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from acqlens.operators.ordering import POS, SIZE, with_positions
 from acqlens.sources.storage import materialize
 
 SEQUENCE = 2048
@@ -26,7 +30,12 @@ GAP = 0.002
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, size_class int, task int, nth long"
+#: The fast encoder fails on some hundred thousand white space characters in a row; texts with as many as this take the slow one.
+LONG_SPACE = re.compile(r"\s{10000}")
+#: Sequences that one row is unfolded into at a time.
+UNFOLD = 65_536
+
+PIECES = "place string, doc_id long, start long, length long, ids_crc32 long, doc_tokens long, size_class int, task int, nth long"
 
 
 def byte_level_encoder(ranks_file: str) -> tiktoken.Encoding:
@@ -36,22 +45,37 @@ def byte_level_encoder(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+@functools.cache
+def _patient_encoder(tokenizer_dir: str, special: bool) -> Tokenizer:
+    encoder = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    encoder.encode_special_tokens = not special
+    return encoder
+
+
+def byte_level_ids(encoder: tiktoken.Encoding, tokenizer_dir: str, text: str, special: bool = True) -> np.ndarray:
+    """A text's ids; with ``special``, the end-of-text marker inside it is one id and not plain text."""
+    if LONG_SPACE.search(text):
+        return np.array(_patient_encoder(tokenizer_dir, special).encode(text, add_special_tokens=False).ids, dtype="<u4")
+    return encoder.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
+
+
 def _pieces(tokenizer_dir: str | None):
     """Cuts each text's ids into full sequences and a rest, numbering the pieces of each size class within the task."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = byte_level_encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+        folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+        encoder = byte_level_encoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
         task, seen = TaskContext.get().partitionId(), np.zeros(SEQUENCE // GRAIN + 1, dtype=np.int64)
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
+            for place, doc_id, text in zip(batch["place"], batch["doc_id"].astype("Int64"), batch["text"]):
+                ids = np.append(byte_level_ids(encoder, folder, text or ""), END_ID).astype("<u4")
                 for start in range(0, len(ids), SEQUENCE):
                     piece = ids[start : start + SEQUENCE]
                     size = -(-len(piece) // GRAIN)
-                    out.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), size, task, seen[size]))
+                    out.append((place, doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), size, task, seen[size]))
                     seen[size] += 1
-            frame = pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "size_class", "task", "nth"])
+            frame = pd.DataFrame(out, columns=["place", "doc_id", "start", "length", "ids_crc32", "doc_tokens", "size_class", "task", "nth"])
             yield frame.astype({"doc_id": "Int64"})
 
     return cut
@@ -137,7 +161,24 @@ def _slots(plan: list[tuple[np.ndarray, int]]) -> list[tuple[int, int, int, int,
     return rows
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def _slots_in_order(spark: SparkSession, plan: list[tuple[np.ndarray, int]]) -> DataFrame:
+    """A slot for each piece: ``(size_class, rank, sequence_id)``, the uses of every pattern spread evenly over all sequences."""
+    patterns = spark.createDataFrame(
+        [(k, times, [(int(s), int(pattern[s])) for s in np.flatnonzero(pattern)]) for k, (pattern, times) in enumerate(plan)],
+        "pattern int, times long, sizes array<struct<size_class: int, per_sequence: int>>",
+    )
+    parts = patterns.withColumn("part", F.explode(F.expr(f"sequence(0L, (times - 1) div {UNFOLD})")))
+    uses = parts.repartition("pattern", "part").withColumn(
+        "use", F.explode(F.expr(f"sequence(part * {UNFOLD}, least(times, (part + 1) * {UNFOLD}) - 1)"))
+    )
+    uses = uses.withColumn("turn", (F.col("use") + 0.5) / F.col("times"))
+    sequences = with_positions(uses, [], [F.col("turn").asc(), F.col("pattern").asc()]).withColumnRenamed(POS, "sequence_id").drop(SIZE)
+    slots = sequences.select("sequence_id", F.inline("sizes")).withColumn("nth", F.explode(F.expr("sequence(1, per_sequence)")))
+    ranked = with_positions(slots, ["size_class"], [F.col("sequence_id").asc(), F.col("nth").asc()])
+    return ranked.select("size_class", F.col(POS).alias("rank"), "sequence_id")
+
+
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, place: str | None = None) -> DataFrame:
     """Places every token of ``docs (doc_id, text)`` in a training sequence of at most 2048 tokens.
 
     A document is its token ids and a closing id 1.  It is cut into full
@@ -147,28 +188,43 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     numbers, reaches Spark's driver.  Returns per piece ``doc_id, start, length,
     ids_crc32, doc_tokens, sequence_id, offset``.
 
+    ``place`` names a column whose order the sequences shall follow: the
+    pieces of each length class then go to sequences spread evenly over all,
+    in that order, so any stretch of sequences holds about the documents of
+    the same stretch of ``place``.  Without it, sequences have no order.
+
     Null and empty texts consist of the closing id alone.  Repeated rows and
     rows without ``doc_id`` are packed like any other.  Other columns are
     ignored; an empty table gives an empty result.  ``tokenizer_dir`` holds
     the vocabulary and defaults to the environment variable TOKENIZER_DIR.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    order = F.lit(None) if place is None else F.col(place)
+    texts = docs.select(order.cast("string").alias("place"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     pieces = materialize(texts.mapInPandas(_pieces(tokenizer_dir), PIECES))
-    counts = pieces.groupBy("size_class", "task").count()
-    earlier = Window.partitionBy("size_class").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("size_class", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
     demand = np.zeros(SEQUENCE // GRAIN + 1, dtype=np.int64)
     for row in pieces.groupBy("size_class").count().collect():
         demand[row["size_class"]] = row["count"]
+    plan = sequence_patterns(demand)
+    if place is not None and plan:
+        ranked = with_positions(pieces, ["size_class"], [F.col("place").asc_nulls_last(), F.col("start").asc()])
+        return _filled(ranked.withColumnRenamed(POS, "rank").join(_slots_in_order(spark, plan), ["size_class", "rank"]))
+    counts = pieces.groupBy("size_class", "task").count()
+    earlier = Window.partitionBy("size_class").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("size_class", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
     slots = spark.createDataFrame(
-        _slots(sequence_patterns(demand)), "size_class int, low long, high long, per_sequence long, first_sequence long"
+        _slots(plan), "size_class int, low long, high long, per_sequence long, first_sequence long"
     )
     ranked = pieces.join(before, ["size_class", "task"]).withColumn("rank", F.col("before") + F.col("nth"))
     # at most one row for each size of each pattern: some thousand, whatever the data
     placed = ranked.join(F.broadcast(slots), ["size_class"]).where("rank >= low and rank < high")
     sequence = F.col("first_sequence") + F.expr("(rank - low) div per_sequence")
+    return _filled(placed.withColumn("sequence_id", sequence))
+
+
+def _filled(placed: DataFrame) -> DataFrame:
+    """The pieces with their offsets in the sequences they were given."""
     ahead = Window.partitionBy("sequence_id").orderBy("size_class", "rank").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.withColumn("sequence_id", sequence).select(
+    return placed.select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", F.coalesce(F.sum("length").over(ahead), F.lit(0)).alias("offset")
     )

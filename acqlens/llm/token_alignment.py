@@ -14,7 +14,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from acqlens.llm.packing import byte_level_encoder
+from acqlens.llm.packing import byte_level_encoder, byte_level_ids
 from acqlens.sources.storage import materialize
 
 #: A pair with more than one in this many links goes to every executor, so at most this many pairs do.
@@ -78,6 +78,7 @@ class Aligner:
     """Tokenizes and aligns texts, working out each different stretch between breaks once."""
 
     def __init__(self, tokenizer_dir: str):
+        self.folder = tokenizer_dir
         self.byte_level = byte_level_encoder(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"))
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
         self.b_bytes = [
@@ -98,7 +99,7 @@ class Aligner:
         # the piece vocabulary adds the first space itself
         for part, text, b in zip(parts, joined, self.pieces.encode([text[1:] for text in joined], num_threads=1)):
             if b"".join([self.b_bytes[t] for t in b]) == text.encode():
-                yield part, self.byte_level.encode_to_numpy(text, disallowed_special=()), np.array(b)
+                yield part, byte_level_ids(self.byte_level, self.folder, text, special=False), np.array(b)
             elif len(part) > 1:
                 yield from self.tokenize(texts, [[k] for k in part])
 

@@ -33,7 +33,7 @@ FOLDS = 3
 #: Flagging some share of the clean texts weighs this many times as much as missing the same share of the toxic ones.
 CLEAN_WEIGHT = 2
 #: Characters scored together, which bounds a task's memory.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 500_000
 
 
 def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
