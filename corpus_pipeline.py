@@ -10,13 +10,14 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acqlens.llm.line_duplicates import drop_repeated_lines
 from acqlens.llm.mixing import mix_documents
 from acqlens.llm.near_duplicates import drop_near_duplicates
 from acqlens.llm.packing import pack_documents
 from acqlens.llm.toxicity import drop_toxic
-from acqlens.sources.storage import table_root
+from acqlens.sources.storage import remove_written, table_root
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -40,8 +41,9 @@ def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents' pieces in training sequences of 2048 tokens."""
-    return pack_documents(docs)
+    """The documents' pieces in training sequences of 2048 tokens, which follow the order of the documents' files and rows."""
+    place = F.concat("_metadata.file_name", F.lpad(F.col("_metadata.row_index").cast("string"), 19, "0"))
+    return pack_documents(docs.withColumn("place", place), place="place")
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -56,11 +58,16 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Applies all stages to ``documents``; each result is written to the shared folder and read by the next stage."""
+    """Applies all stages to ``documents``; each result is written to the shared folder and read by the next stage.
+
+    A stage's result is removed once the next one is written; the last stays.
+    """
     folder = f"{table_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, base_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if number:
+            remove_written(spark, f"{folder}/{number - 1}")
     return docs
