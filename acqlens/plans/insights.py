@@ -118,3 +118,8 @@ def projected_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
         T.experts(spark, base_dir), T.dated_payouts(spark, base_dir), T.daily_channel_spend(spark, base_dir)
     )
     return out.orderBy(F.col("signup_source").asc_nulls_last(), "quarter_label")
+
+
+def stalled_experts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Experts who stopped short of activation, with stage, waiting time and the share of comparable ones who moved on."""
+    return sequence.stalled_experts(T.experts(spark, base_dir), T.funnel_events(spark, base_dir))
