@@ -1,4 +1,4 @@
-"""Why the activation rate changed from one signup quarter to the next."""
+"""Why and when the activation rate changed."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from acqlens.functions import columns as C
 from acqlens.functions import vocabulary as V
+from acqlens.operators import cohorts
 from acqlens.operators import facts as X
 from acqlens.operators import periods as P
 
@@ -89,3 +90,49 @@ def _side(*counts: str, now: bool) -> list[Column]:
     none = F.lit(0).cast("bigint")
     present = [(F.col(c) if now else none).alias(c) for c in counts]
     return present + [(none if now else F.col(c)).alias(f"previous_{c}") for c in counts]
+
+
+#: A day splits a group only if it leaves this many experts on each side.
+MIN_EXPERTS_A_SIDE = 100
+
+
+def activation_break_dates(
+    experts: DataFrame | None,
+    events: DataFrame | None,
+    dims: Sequence[str] = DRIVER_DIMENSIONS,
+    year: int = V.DEFAULT_YEAR,
+    min_experts: int = MIN_EXPERTS_A_SIDE,
+    facts: DataFrame | None = None,
+) -> DataFrame:
+    """The signup day from which on activation differs most from before, overall and for each value of each dimension.
+
+    Days are compared by the two-proportion z-score of experts signed up
+    before the day and from it on, activated within the usual window.  The
+    earliest of equally strong days counts.  Groups too small to leave
+    ``min_experts`` on each side of any day have no row.
+    """
+    rows = cohorts.cohort_rows(experts, events, facts=facts, dims=("signup_date", *dims)).filter(F.year("signup_date") == year)
+    daily = counts_by_dimension(
+        rows.select(F.lit(V.ALL_PERIOD).alias("all"), *dims, F.to_date("signup_date").alias("break_date"), F.lit(1).alias("signups"), F.col("in_window").alias("activated")),
+        ["all", *dims], ["break_date"], ["signups", "activated"],
+    )
+    # a group has one row a day, so a year at most
+    group = Window.partitionBy("dimension", "value")
+    earlier = group.orderBy("break_date").rowsBetween(Window.unboundedPreceding, -1)
+    split = daily.select(
+        "dimension", "value", "break_date",
+        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("signups", "activated")],
+        *[F.sum(c).over(group).alias(f"_all_{c}") for c in ("signups", "activated")],
+    ).select("*", *[(F.col(f"_all_{c}") - F.col(f"{c}_before")).alias(f"{c}_after") for c in ("signups", "activated")])
+    z = C.two_proportion_z(
+        C.ratio("activated_after", "signups_after"), C.ratio("activated_before", "signups_before"),
+        F.col("signups_after"), F.col("signups_before"), C.ratio("_all_activated", "_all_signups"),
+    )
+    found = ["break_date", "signups_before", "activated_before", "signups_after", "activated_after", "z_score"]
+    strongest = F.struct(F.abs("z_score"), -F.unix_date("break_date"))
+    return (
+        split.filter((F.col("signups_before") >= min_experts) & (F.col("signups_after") >= min_experts))
+        .withColumn("z_score", F.coalesce(z, F.lit(0.0)))
+        .groupBy("dimension", "value").agg(F.max_by(F.struct(*found), strongest).alias("_b"))
+        .select("dimension", "value", "_b.*")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acqlens.functions import vocabulary as V
-from acqlens.operators import audits, comparison, economics, funnel, payouts, quality, sequence
+from acqlens.operators import audits, comparison, economics, funnel, payouts, propensity, quality, sequence, spend_response
 from acqlens.operators import facts as X
 from acqlens.sources.storage import materialize
 from acqlens.sources import tables as T
@@ -123,3 +123,16 @@ def projected_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
 def stalled_experts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Experts who stopped short of activation, with stage, waiting time and the share of comparable ones who moved on."""
     return sequence.stalled_experts(T.experts(spark, base_dir), T.funnel_events(spark, base_dir))
+
+
+def activation_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each new expert's chance to activate, judged a week after signup."""
+    return propensity.activation_propensity(T.experts(spark, base_dir), T.funnel_events(spark, base_dir))
+
+
+def channel_spend_response(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What one more activated expert costs in each paid channel, beside the average cost."""
+    out = spend_response.channel_spend_response(
+        T.experts(spark, base_dir), T.funnel_events(spark, base_dir), T.daily_channel_spend(spark, base_dir)
+    )
+    return out.orderBy("channel")

@@ -117,6 +117,12 @@ def activation_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.orderBy("quarter_label", "dimension", F.col("rate_effect_ppt") + F.col("mix_effect_ppt"))
 
 
+def activation_break_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The signup day at which activation changed most, overall and for each source, country and industry."""
+    out = drivers.activation_break_dates(T.experts(spark, base_dir), T.funnel_events(spark, base_dir))
+    return out.orderBy("dimension", F.abs("z_score").desc(), "value")
+
+
 def pooled_activation_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activation rate pooled over the calendar-year quarters (the z-test's null hypothesis)."""
     return comparison.pooled_activation(T.experts(spark, base_dir), T.funnel_events(spark, base_dir))
