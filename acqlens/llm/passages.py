@@ -21,6 +21,8 @@ ANCHOR = 64
 CHUNK = 1 << 20
 #: Runs whose windows are listed at a time.
 RUNS = 1000
+#: Neighbouring windows judged together by the bytes they all have.
+SPAN = 32
 
 _BASE = 0x9E3779B97F4A7C15
 _WRAP = (1 << 64) - 1
@@ -98,34 +100,67 @@ def _cut_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["anchor", "run", "data"])
 
 
+def _opened(data: bytes, anchor: int, powers: Powers) -> tuple[np.ndarray, np.ndarray, int]:
+    """The running sums of a run's bytes and the place of its anchor."""
+    total, down = _sums(np.frombuffer(data, dtype=np.uint8), powers)
+    grams = (total[ANCHOR:] - total[:-ANCHOR]) * down[: len(data) - ANCHOR + 1]
+    return total, down, int(np.argmax(grams.view(np.int64) == anchor))
+
+
+def _hashes(total: np.ndarray, down: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    return ((total[starts + length] - total[starts]) * down[starts]).view(np.int64)
+
+
+def _of_runs(runs: pd.DataFrame, places: list[np.ndarray], hashes: list[np.ndarray], names: tuple[str, str]) -> pd.DataFrame:
+    """A row for each place and hash of each run."""
+    sizes = [len(p) for p in places]
+    keys = {name: np.repeat(runs[name].to_numpy(), sizes) for name in ("anchor", "run")}
+    return pd.DataFrame(keys | {names[0]: np.concatenate(places), names[1]: np.concatenate(hashes)})
+
+
+def _cores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each span of a run's windows, the hash of the bytes that all windows of the span have.
+
+    Spans are counted from the anchor to the left, so equal windows of two runs
+    lie in spans of the same number.
+    """
+    powers = Powers()
+    for batch in batches:
+        if len(batch):
+            spans, hashes = [], []
+            for anchor, data in zip(batch["anchor"], batch["data"]):
+                total, down, at = _opened(data, anchor, powers)
+                spans.append(np.arange((at - len(data) + LENGTH) // SPAN, at // SPAN + 1))
+                hashes.append(_hashes(total, down, at - spans[-1] * SPAN, LENGTH - SPAN + 1))
+            yield _of_runs(batch, spans, hashes, ("span", "core"))
+
+
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The hash of each 400-byte window of the runs, and its place in the run."""
+    """The hash of each 400-byte window in the given spans of the runs, and its place in the run."""
     powers = Powers()
     for batch in batches:
-        for at in range(0, len(batch), RUNS):
-            rows = batch.iloc[at : at + RUNS]
-            hashes = []
-            for data in rows["data"]:
-                total, down = _sums(np.frombuffer(data, dtype=np.uint8), powers)
-                hashes.append(((total[LENGTH:] - total[:-LENGTH]) * down[: len(data) - LENGTH + 1]).view(np.int64))
-            sizes = [len(h) for h in hashes]
-            yield pd.DataFrame(
-                {
-                    "anchor": np.repeat(rows["anchor"].to_numpy(), sizes),
-                    "run": np.repeat(rows["run"].to_numpy(), sizes),
-                    "place": np.concatenate([np.arange(size) for size in sizes]),
-                    "window": np.concatenate(hashes),
-                }
-            )
+        for low in range(0, len(batch), RUNS):
+            rows, places, hashes = batch.iloc[low : low + RUNS], [], []
+            for anchor, data, spans in zip(rows["anchor"], rows["data"], rows["spans"]):
+                total, down, at = _opened(data, anchor, powers)
+                place = np.arange(len(data) - LENGTH + 1)
+                places.append(place[np.isin((at - place) // SPAN, spans)])
+                hashes.append(_hashes(total, down, places[-1], LENGTH))
+            yield _of_runs(rows, places, hashes, ("place", "window"))
 
 
 def windows_in_common(pieces: DataFrame) -> DataFrame:
     """``(anchor, run, low, high)``: ranges of windows that another run of the same anchor has too.
 
-    ``pieces (anchor, run, data)`` holds each run once.  Windows are counted
-    one by one, so an anchor in any number of runs is spread over all tasks.
+    ``pieces (anchor, run, data)`` holds each run once.  Neighbouring windows
+    have most bytes in common; only where these occur in another run are the
+    windows themselves compared.  Both are counted one by one, so an anchor in
+    any number of runs is spread over all tasks.
     """
-    windows = pieces.mapInPandas(_windows, "anchor long, run long, place long, window long")
+    cores = pieces.mapInPandas(_cores, "anchor long, run long, span long, core long")
+    likely = materialize(cores.groupBy("anchor", "core").agg(F.count("*").alias("n")).where("n > 1").drop("n"))
+    spans = cores.where(maybe_in(likely, "core")).join(likely, ["anchor", "core"]).groupBy("anchor", "run").agg(F.collect_set("span").alias("spans"))
+    windows = materialize(pieces.join(spans, ["anchor", "run"]).mapInPandas(_windows, "anchor long, run long, place long, window long"))
     again = materialize(windows.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1").drop("n"))
     found = windows.where(maybe_in(again, "window")).join(again, ["anchor", "window"])
     # places that follow each other have the same distance from their rank; a run has at most 337

@@ -350,11 +350,12 @@ def test_secrets_behind_stacked_and_wrapped_layers():
     assert secret_scan.find_secrets("password %3D hunter22")[1] == [(9, 12, "assign")]
 
 
-def test_repeated_passages_match_every_window(docs, rows):
-    data = [(text or "").encode() for _, text, _ in rows]
+def assert_repeats_removed(docs, rows):
+    """What is left equals what remains when every 400-byte window is compared with every other one."""
+    data = [(text or "").encode() for _, text, *_ in rows]
     windows = Counter(d[i : i + 400] for d in data for i in range(len(d) - 399))
     expected = []
-    for (doc_id, _, _), d in zip(rows, data):
+    for (doc_id, *_), d in zip(rows, data):
         gone = np.zeros(len(d), dtype=bool)
         for i in range(len(d) - 399):
             if windows[d[i : i + 400]] > 1:
@@ -366,6 +367,19 @@ def test_repeated_passages_match_every_window(docs, rows):
     assert sorted(map(str, expected)) == sorted(str(tuple(r)) for r in found)
 
 
+def test_repeated_passages_match_every_window(docs, rows):
+    assert_repeats_removed(docs, rows)
+
+
+def test_passages_cut_at_any_place_match_every_window(spark):
+    random.seed(5)
+    common = made_up(77, 400)
+    cuts = [(random.randrange(600), random.randrange(390, 700)) for _ in range(80)]
+    rows = [(k, made_up(500 + k, 30) + common[at : at + size] + made_up(700 + k, 30)) for k, (at, size) in enumerate(cuts)]
+    rows += [(90, "ab" * 500), (91, "x" + "ab" * 201), (92, "é" * 300)]
+    assert_repeats_removed(spark.createDataFrame(rows, "doc_id long, text string"), rows)
+
+
 def test_a_notice_in_many_surroundings_is_spread_over_tasks(spark):
     # 200 runs share an anchor; every second pair also shares the bytes around it
     notice = made_up(20, 60)[:200]
