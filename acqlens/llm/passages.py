@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acqlens.llm.membership import maybe_in
-from acqlens.sources.storage import materialize
+from acqlens.llm.steps import materialize
 
 #: Bytes of a passage that count as a repeat.
 LENGTH = 400
