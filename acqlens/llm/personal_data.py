@@ -291,6 +291,17 @@ def describe(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1])))
 
 
+def _sample(docs: DataFrame) -> list[str]:
+    """At most ``SAMPLE`` texts with a digit or at-sign, picked by hash of the id; only picked texts reach the driver."""
+    text_hash = F.xxhash64("text").alias("text_hash")
+    signed = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", text_hash)
+    picked = [r["text_hash"] for r in signed.orderBy(F.xxhash64("doc_id"), "doc_id", "text_hash").limit(SAMPLE).collect()]
+    # copies of a text are sent once
+    wanted = docs.select(text_hash, "text").where(F.col("text_hash").isin(picked))
+    texts = {r["text_hash"]: r["text"] for r in wanted.groupBy("text_hash").agg(F.min("text").alias("text")).collect()}
+    return [texts[h] for h in picked]
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Personal data in every row of ``docs (doc_id, text)``.
 
@@ -300,8 +311,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     hash of the id.  Null and empty texts have none.  Repeated rows each give a
     row; other columns are ignored.
     """
-    taught = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE)
-    tagger = train_tagger([row["text"] for row in taught.collect()])
+    tagger = train_tagger(_sample(docs))
     small = Tagger(*(w.astype(np.float32) for w in (tagger.inputs, tagger.hidden, tagger.output, tagger.moves)))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
