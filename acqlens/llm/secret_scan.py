@@ -178,23 +178,37 @@ def _layers(text: str) -> Iterator[tuple[int, int, str, bool]]:
         yield start, end, inner, False
 
 
+def _inside(text: str, before: str = "", after: str = "", place: tuple[int, int] | None = None) -> Iterator[tuple[int, int, str, str, str]]:
+    """The layers of ``text``, each with the place to report it at and the words around it."""
+    whole = before + text + after
+    for start, end, layer, part in _layers(text):
+        near = _around(whole, len(before) + start, len(before) + end) if part else ("", "")
+        yield *(place or (start, end)), layer, *near
+
+
 def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     """Open secrets of a text, and those found in its decoded layers.
 
-    A worklist holds texts still to scan.  Each encoded stretch is decoded and
-    joins the list until nothing new appears; a decoding seen before from the
-    same stretch is skipped, which ends cycles.  URL and Unicode escapes are
-    read together with the words around them, so that a keyword outside counts
-    for a value inside.  A secret in a layer is placed at the whole encoded
-    stretch of the original text.
+    Each encoded stretch is decoded and searched for further ones until
+    nothing new appears; a decoding seen before from the same stretch is
+    skipped, which ends cycles.  The worklist holds one layer of each depth,
+    and the next is decoded only when those inside it are done, so memory does
+    not grow with the number of layers.  URL and Unicode escapes are read
+    together with the words around them, so that a keyword outside counts for
+    a value inside.  A secret in a layer is placed at the whole encoded stretch
+    of the original text.
     """
     text = text or ""
     base = plain_secrets(text)
     hidden: set[Span] = set()
     seen: set[tuple[int, int, bytes]] = set()
-    work = [(start, end, layer, *(_around(text, start, end) if part else ("", ""))) for start, end, layer, part in _layers(text)]
+    work = [_inside(text)]
     while work:
-        start, end, layer, before, after = work.pop()
+        found = next(work[-1], None)
+        if found is None:
+            work.pop()
+            continue
+        start, end, layer, before, after = found
         key = (start, end, hashlib.blake2b("\0".join((before, layer, after)).encode("utf-8", "surrogatepass"), digest_size=16).digest())
         if key in seen or layer == text[start:end]:
             continue
@@ -205,9 +219,7 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
             across = {kind for s, e, kind in plain_secrets(before + layer + after) if s < high and e > low and (s < low or e > high)}
             # a secret that is partly open is listed already
             hidden.update((start, end, kind) for kind in across if not any(k == kind and s < end and start < e for s, e, k in base))
-        for s, e, inner, part in _layers(layer):
-            near = _around(before + layer + after, len(before) + s, len(before) + e) if part else ("", "")
-            work.append((start, end, inner, *near))
+        work.append(_inside(layer, before, after, (start, end)))
     return base, sorted(hidden - set(base))
 
 
