@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acqlens.llm.membership import maybe_in
-from acqlens.sources.storage import materialize
+from acqlens.llm.steps import materialize
 
 SHINGLE_WORDS = 5
 #: The least Jaccard similarity, in tenths, since 0.8 has no exact binary form.
@@ -185,12 +185,15 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     gone = materialize(repeated_lines(docs).select(id_key, "text_hash", "line_nos"))
     rows = docs.select(F.struct("*").alias("row"), id_key, F.xxhash64("text").alias("text_hash"))
     touched = maybe_in(gone, "text_hash")
-    # texts that lose nothing stay out of the shuffle
-    rows = rows.where(touched).join(gone, ["id_key", "text_hash"], "left").select("row", "line_nos").unionByName(
-        rows.where(~touched).select("row", F.lit(None).cast("array<int>").alias("line_nos"))
+    changed = rows.where(touched).join(gone, ["id_key", "text_hash"], "left").select(
+        "row", "line_nos", _once(F.split("row.text", "\n")).alias("lines")
     )
-    kept = F.expr("array_join(filter(split(row.text, '\n'), (line, i) -> NOT array_contains(line_nos, i)), '\n')")
-    text = F.when(F.col("line_nos").isNull(), F.col("row.text")).otherwise(kept)
+    # one pass over the numbers of all lines, however many of them go
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "line_nos")
+    kept = F.when(F.col("line_nos").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n"))
+    # texts that lose nothing stay out of the shuffle
+    rows = changed.select("row", kept.alias("kept")).unionByName(rows.where(~touched).select("row", F.col("row.text").alias("kept")))
+    text = F.col("kept")
     columns = {name: F.col("row").getField(name).alias(name) for name in docs.columns}
     columns["text"] = text.alias("text")
     if "n_chars" in columns:
