@@ -8,6 +8,7 @@ import pytest
 
 from acqlens.operators import validation
 from acqlens.sources import schemas, storage
+from acqlens.sources import tables as T
 
 
 def _rows(df):
@@ -71,3 +72,19 @@ def test_rows_of_one_id_reach_several_tasks(spark):
     assert len(keys) == validation.ID_SPREAD and min(r["count"] for r in keys) > 100
     experts = spark.createDataFrame([(7, None, None, None, None, None)], schemas.EXPERTS)
     assert validation.classify_events(events, experts).filter("issue IS NULL").count() == 2000
+
+
+def _stored(spark, scratch, name, row):
+    """Table ``name`` with one row, read from a file, since Spark takes the size of a table from its files."""
+    spark.createDataFrame([row], schemas.TABLES[name]).write.parquet(f"{scratch}/{name}.parquet")
+    return T.read_table(spark, scratch, name)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_known_ids_of_payouts_are_not_sent_through_the_driver(spark, scratch):
+    experts = _stored(spark, scratch, "experts", (7, None, None, None, None, None))
+    payouts = _stored(spark, scratch, "engagements", (7, None))
+    assert "Broadcast" not in _plan(validation.classify_payouts(payouts, experts))
