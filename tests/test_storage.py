@@ -88,3 +88,9 @@ def test_known_ids_of_payouts_are_not_sent_through_the_driver(spark, scratch):
     experts = _stored(spark, scratch, "experts", (7, None, None, None, None, None))
     payouts = _stored(spark, scratch, "engagements", (7, None))
     assert "Broadcast" not in _plan(validation.classify_payouts(payouts, experts))
+
+
+def test_known_ids_of_events_are_not_sent_through_the_driver(spark, scratch):
+    experts = _stored(spark, scratch, "experts", (7, None, None, None, None, None))
+    events = _stored(spark, scratch, "funnel_events", (7, "signup", None))
+    assert "Broadcast" not in _plan(validation.classify_events(events, experts))
