@@ -345,3 +345,17 @@ def test_running_streams_see_table_rows_added_later(spark, dirs, late):
     got = finish(spark, src, out)
     _same(got, batch(spark, data_dir(BASE)).select(*got.columns))
 
+
+
+def test_known_ids_of_streamed_events_are_not_sent_through_the_driver(spark, dirs, capsys):
+    src, out = dirs
+    day = "timestamp_ntz'2024-01-01 00:00:00'"
+    signup = [f"{day} AS signup_date", *[f"'x' AS {c}" for c in ("signup_source", "utm_campaign", "country", "industry")]]
+    _add(spark.range(1).selectExpr("id AS expert_id", *signup), src, "experts")
+    _add(spark.range(1).selectExpr("id AS expert_id", "'signup' AS event_name", f"{day} AS event_timestamp"), src, "funnel_events")
+    queries = J.start_stream_event_quarantine(spark, src, out)
+    J._finish(queries)
+    capsys.readouterr()
+    queries[1].explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
