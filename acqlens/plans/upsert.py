@@ -35,7 +35,7 @@ BATCHES = "batches"
 
 
 def _store(root: str, keep: int = 2) -> BucketedTable:
-    return BucketedTable(root, STORE, ["expert_id"], keep=keep)
+    return BucketedTable(root, STORE, ["expert_id"], keep=keep, gather=False)
 
 
 def stored_facts(spark: SparkSession, root: str) -> DataFrame | None:
@@ -106,7 +106,8 @@ class FactStore:
             merged = {}
             for part, (_, combine) in fresh.items():
                 pieces = [df for df in (change.earlier(part, touched), staged.get(part)) if df is not None]
-                rows = combine(*pieces) if pieces else _empty_part(spark, part)
+                # either piece alone has one row per expert already
+                rows = combine(*pieces) if len(pieces) > 1 else pieces[0] if pieces else _empty_part(spark, part)
                 merged[part] = change.rewrite(rows, part, touched) if part in staged else rows
             facts = X.mart_table(X.combine_facts(merged["experts"], merged["events"], merged["payouts"]))
             change.rewrite(facts, "facts", touched)

@@ -60,10 +60,15 @@ class Change:
         """All of ``part`` with this change applied."""
         return self.table.read_places(self.spark, part, self.places, self.schemas)
 
-    def _write(self, df: DataFrame, part: str) -> list[str]:
+    def numbered(self, df: DataFrame) -> DataFrame:
+        """``df`` with each row's bucket, in the tasks that write it."""
         number = F.pmod(F.xxhash64(*self.table.keys), F.lit(self.table.buckets))
+        rows = df.withColumn(BUCKET, number)
+        return rows.repartition(BUCKET) if self.table.gather else rows
+
+    def _write(self, df: DataFrame, part: str) -> list[str]:
         path = f"{self.folder}/{part}"
-        df.withColumn(BUCKET, number).repartition(BUCKET).write.partitionBy(BUCKET).mode("errorifexists").parquet(path)
+        self.numbered(df).write.partitionBy(BUCKET).mode("errorifexists").parquet(path)
         return [name.partition("=")[2] for name in _bucket_folders(self.spark, path)]
 
     def _read(self, schema: StructType, paths: list[str]) -> DataFrame:
@@ -82,11 +87,17 @@ class BucketedTable:
     so that a bucket has some hundred megabytes.  ``keep`` commits of this
     object stay readable; what only older ones need is removed, as far as
     this object wrote it.
+
+    ``gather`` brings the rows of a bucket together before they are written,
+    which suits small changes from many tasks.  Without it each task writes a
+    file of its own to every bucket, and large changes are shuffled once less.
     """
 
-    def __init__(self, root: str, name: str, keys: Sequence[str], buckets: int = 16, keep: int = 3) -> None:
+    def __init__(
+        self, root: str, name: str, keys: Sequence[str], buckets: int = 16, keep: int = 3, gather: bool = True
+    ) -> None:
         self.root, self.name, self.keys, self.buckets, self.keep = root.rstrip("/"), name, list(keys), buckets, keep
-        self.folder = f"{self.root}/{name}"
+        self.folder, self.gather = f"{self.root}/{name}", gather
         self._made: list[Commit] = []
         self._written: set[str] = set()
 

@@ -92,3 +92,10 @@ def test_store_keeps_only_its_newest_versions(spark, scratch, tables):
     versions = [v for v in os.listdir(folder) if v.startswith("v")]
     assert len(versions) == 2
     assert _rows(store.facts()) == _rows(X.expert_facts_table(ex, ev, pay))
+
+
+def test_merged_rows_are_written_without_another_shuffle(spark, scratch):
+    rows = spark.range(100).selectExpr("id % 50 AS expert_id").groupBy("expert_id").count()
+    with upsert.FactStore(spark, scratch).table.change(spark, None, {}) as change:
+        written = change.numbered(rows)
+        assert [df._jdf.queryExecution().executedPlan().toString().count("Exchange") for df in (rows, written)] == [1, 1]
