@@ -11,8 +11,10 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -241,6 +243,17 @@ def test_search_matches_scoring_every_document(spark, monkeypatch):
         assert found == expected
 
 
+def test_search_task_returns_each_query_s_best_once_however_many_indexes_it_builds(monkeypatch):
+    monkeypatch.setattr(search, "SHARD_DOCS", 7)
+    words = pa.table({"word": ["a", "b"], "weight": [1.0, 2.0], "queries": [[20, 40], [40]]})
+    docs = pa.RecordBatch.from_pydict({"doc_id": list(range(100, 0, -1)), "plain": ["a b" if k % 9 else "a" for k in range(100, 0, -1)]})
+    run = search._search_shards(SimpleNamespace(value=search._block(words)), 3.0, 4)
+    hits = pa.Table.from_batches(run(iter([docs.slice(0, 30), docs.slice(30)]))).to_pydict()
+    assert hits["query_id"] == [20] * 4 + [40] * 4
+    assert hits["doc_id"] == [9, 18, 27, 36, 1, 2, 3, 4]
+
+
+
 def test_personal_data_patterns():
     # names and numbers are made up for the test
     text = "Mail jo.doe@mail.example.com or 10.0.0.255, not 10.0.0.256; card 4111 1111 1111 1111, +1 (262) 555-6681."
