@@ -3,8 +3,9 @@
 Each job publishes a clean table and, where rows can be rejected, a
 quarantine with the reason, as new versions under ``out_dir`` (by default the
 table folder of the shared checkpoint location), and returns the published
-clean table.  Rows are classified once and written to the shared checkpoint
-folder, from where both outputs read them; a lost executor loses none of them.
+clean table.  What both outputs need is written once to the shared checkpoint
+folder, from where a lost executor's part is read again: classified payouts, and
+for events the ids that have no signup.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ def ingest_validate_experts(spark: SparkSession, base_dir: str, out_dir: str | N
 def ingest_validate_funnel_events(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish distinct exact funnel events of known experts and quarantine every other row with a reason."""
     root = _root(spark, out_dir)
-    classified = validation.classify_events(T.funnel_events(spark, base_dir), T.experts(spark, base_dir))
-    clean, quarantine = validation.split_events(storage.materialize(classified))
+    classified = validation.classify_stored_events(T.funnel_events(spark, base_dir), T.experts(spark, base_dir))
+    clean, quarantine = validation.split_events(classified)
     storage.publish(clean, root, "funnel_events_clean")
     storage.publish(quarantine, root, "funnel_events_quarantine")
     return storage.read_published(spark, root, "funnel_events_clean")

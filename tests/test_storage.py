@@ -94,3 +94,14 @@ def test_known_ids_of_events_are_not_sent_through_the_driver(spark, scratch):
     experts = _stored(spark, scratch, "experts", (7, None, None, None, None, None))
     events = _stored(spark, scratch, "funnel_events", (7, "signup", None))
     assert "Broadcast" not in _plan(validation.classify_events(events, experts))
+
+
+def test_events_of_known_ids_are_not_shuffled_to_look_them_up(spark):
+    experts = spark.range(2000).selectExpr("id AS expert_id")
+    # made-up events: 2000 of known ids, 300 of one unknown id, one without an id, one with another name
+    events = spark.range(2000).selectExpr("id AS expert_id", "'signup' AS event_name", "timestamp_ntz'2024-01-01' AS event_timestamp")
+    odd = "SELECT -5L, 'signup', timestamp_ntz'2024-01-01' FROM range(300) UNION ALL VALUES (NULL, 'signup', NULL), (3L, 'Signup', NULL)"
+    classified = validation.classify_stored_events(events.union(spark.sql(odd)), experts)
+    assert {r["issue"]: r["count"] for r in classified.groupBy("issue").count().collect()} == {None: 2000, "unknown_id": 300, "null_id": 1, "unknown_name": 1}
+    places = [set(map(tuple, df.filter("expert_id > 3").selectExpr("expert_id", "spark_partition_id()").collect())) for df in (events, classified)]
+    assert places[0] == places[1]
