@@ -359,3 +359,19 @@ def test_known_ids_of_streamed_events_are_not_sent_through_the_driver(spark, dir
     queries[1].explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_event_quarantine_keeps_one_state_store_for_each_partition(spark, dirs):
+    src, out = dirs
+    day = "timestamp_ntz'2024-01-01 00:00:00'"
+    signup = [f"{day} AS signup_date", *[f"'x' AS {c}" for c in ("signup_source", "utm_campaign", "country", "industry")]]
+    # made-up rows: the same signup delivered three times, one good event and one with a wrong name
+    _add(spark.range(3).selectExpr("7L AS expert_id", *signup), src, "experts")
+    _add(spark.range(2).selectExpr("7L AS expert_id", "if(id = 0, 'signup', 'Signup') AS event_name", f"{day} AS event_timestamp"), src, "funnel_events")
+    queries = J.start_stream_event_quarantine(spark, src, out)
+    J._finish(queries)
+    states = [[state for state in query.lastProgress.stateOperators] for query in queries]
+    assert [len(s) for s in states] == [3, 0, 0]
+    assert all(state.numStateStoreInstances == state.numShufflePartitions for state in states[0])
+    assert [r.event_name for r in J.read_clean_events(spark, out).collect()] == ["signup"]
+    assert [(r.event_name, r.issue) for r in J.read_quarantine(spark, out).collect()] == [("Signup", "unknown_name")]
