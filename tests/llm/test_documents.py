@@ -331,6 +331,16 @@ def test_line_dedup_finds_lines_unlike_the_first_holder(spark, monkeypatch):
         assert {r["doc_id"] for r in line_duplicates.drop_repeated_lines(docs).where("text = ''").collect()} == expected
 
 
+def test_line_tokens_with_one_holder_go_no_further(spark, monkeypatch):
+    """However frequent their words count as: only what two lines share is worth keeping."""
+    monkeypatch.setattr(line_duplicates, "GROUP_BITS", 0)
+    lines = [made_up(seed, 30) for seed in range(20)]
+    lines.append(lines[0] + " longer")
+    texts = spark.createDataFrame([(i, i, line) for i, line in enumerate(lines)], "line_hash long, doc_id long, line string")
+    shared = line_duplicates._shared_tokens(texts, line_duplicates._frequency_classes(texts)).collect()
+    assert {r["line_hash"] for r in shared} == {0, 20}
+
+
 def test_secrets_behind_layers():
     # credentials are made up for the test
     secret = "password=abc123def"
