@@ -1,17 +1,18 @@
 """Keep the per-expert fact table current by merging batches instead of rebuilding it.
 
-The store under ``root`` holds four tables keyed by expert, committed together:
+The store under ``root`` holds three tables keyed by expert, committed together:
 
-* ``experts`` – the distinct signup rows seen so far;
 * ``events`` – per-expert event partials (stage flags, rejection, earliest
   engagement, counts), including experts whose signup has not arrived yet:
   their events are held here and show up in the facts once the expert does;
 * ``payouts`` – per-expert payout sums and counts;
-* ``facts`` – the published fact table, derived from the first three.
+* ``facts`` – the published fact table, derived from the signups and the other two.
+  It holds every column of the signups seen so far, so they are not kept apart.
 
 Every partial is a max, min or sum, so merging a batch is one union and one
-aggregation by ``expert_id`` per part, and the facts are three joins on that
-same key.  The tables are kept in buckets (:mod:`acqlens.sources.buckets`),
+aggregation by ``expert_id`` per part, and the facts are joins on that same
+key.  New signups are merged with the known ones on the way into these joins.
+The tables are kept in buckets (:mod:`acqlens.sources.buckets`),
 and a merge rewrites only those that hold experts of the batch.
 
 A merge becomes current with a single commit after every part is written.  A
@@ -93,22 +94,33 @@ class FactStore:
                 return False
             batches = applied.unionByName(batches)
         fresh = {
-            "experts": (X.merge_experts(experts) if experts is not None else None, X.merge_experts),
             "events": (X.event_facts(events) if events is not None else None, X.merge_event_facts),
             "payouts": (X.expert_ltv(engagements) if engagements is not None else None, X.merge_ltv),
         }
         with self.table.change(spark, base, {}) as change:
-            staged, touched = {}, set()
+            staged, merged, touched = {}, {}, set()
+            if experts is not None:
+                # repeated rows collapse in the merge below, which shuffles by expert anyway
+                signups = experts.select(*X.EXPERT_DIMENSIONS).filter(F.col("expert_id").isNotNull())
+                staged["experts"], touched = change.stage(signups, "new_experts")
             for part, (rows, _) in fresh.items():
-                if rows is not None:
+                if rows is not None and part in change.places:
                     staged[part], buckets = change.stage(rows, f"new_{part}")
                     touched |= buckets
-            merged = {}
+                elif rows is not None:
+                    # nothing to merge with: the rows stay where they are written first
+                    merged[part] = change.rewrite(rows, part, ())
+                    touched |= set(change.places[part])
             for part, (_, combine) in fresh.items():
+                if part in merged:
+                    continue
                 pieces = [df for df in (change.earlier(part, touched), staged.get(part)) if df is not None]
                 # either piece alone has one row per expert already
                 rows = combine(*pieces) if len(pieces) > 1 else pieces[0] if pieces else _empty_part(spark, part)
                 merged[part] = change.rewrite(rows, part, touched) if part in staged else rows
+            known = change.earlier("facts", touched)
+            known = (_empty_part(spark, "experts") if known is None else known).select(*X.EXPERT_DIMENSIONS)
+            merged["experts"] = X.merge_experts(known, staged["experts"]) if "experts" in staged else known
             facts = X.mart_table(X.combine_facts(merged["experts"], merged["events"], merged["payouts"]))
             change.rewrite(facts, "facts", touched)
             batches.coalesce(1).write.mode("errorifexists").parquet(f"{change.folder}/{BATCHES}")
@@ -121,7 +133,8 @@ class FactStore:
 def _empty_part(spark: SparkSession, part: str) -> DataFrame:
     """An empty part with the columns a merge produces, for a store that has not seen that input yet."""
     if part == "experts":
-        return spark.createDataFrame([], schemas.TABLES["experts"]).select(*X.EXPERT_DIMENSIONS)
+        # with a limit of 0 Spark plans no join of the facts, which are empty too
+        return spark.createDataFrame([], schemas.TABLES["experts"]).limit(0)
     if part == "events":
         return X.event_facts(spark.createDataFrame([], schemas.TABLES["funnel_events"]))
     return X.expert_ltv(spark.createDataFrame([], schemas.TABLES["engagements"]))

@@ -1,5 +1,7 @@
 """Merging batches into the per-expert fact store gives the same table as a full rebuild."""
 
+import datetime
+import decimal
 import os
 
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from acqlens.operators import facts as X
 from acqlens.plans import upsert
+from acqlens.sources import buckets
 from acqlens.sources import tables as T
 from tests.conftest import data_dir
 
@@ -99,3 +102,34 @@ def test_merged_rows_are_written_without_another_shuffle(spark, scratch):
     with upsert.FactStore(spark, scratch).table.change(spark, None, {}) as change:
         written = change.numbered(rows)
         assert [df._jdf.queryExecution().executedPlan().toString().count("Exchange") for df in (rows, written)] == [1, 1]
+
+
+def test_signups_are_stored_once_and_repeated_or_odd_rows_change_nothing(spark, scratch):
+    # made-up rows: copies within and across batches, rows without an id, missing texts, an expert without a signup
+    signup = "expert_id bigint, signup_date timestamp_ntz, signup_source string, utm_campaign string, country string, industry string"
+    day = datetime.datetime(2024, 2, 1)
+    one, two, no_id = (1, day, "organic", None, "US", "Tech"), (2, None, None, None, None, None), (None, day, "organic", None, "US", "Tech")
+    ex = [spark.createDataFrame(rows, signup) for rows in ([one, one, no_id], [one, two, two])]
+    ev = spark.createDataFrame(
+        [(1, "first_engagement_completed", day), (3, "signup", day), (None, "signup", day), (2, None, None)],
+        "expert_id bigint, event_name string, event_timestamp timestamp_ntz",
+    )
+    pay = spark.createDataFrame([(1, decimal.Decimal(5)), (1, None), (3, None)], "expert_id bigint, payout_amount decimal(18,2)")
+    store = upsert.FactStore(spark, scratch)
+    assert store.merge("a", experts=ex[0], engagements=pay)
+    assert store.merge("b", experts=ex[1])
+    assert store.merge("c", events=ev)
+    assert store.merge("d", experts=ex[0].limit(0), events=ev.limit(0), engagements=pay.limit(0))
+    assert _rows(store.facts()) == _rows(X.expert_facts_table(ex[0].union(ex[1]), ev, pay))
+    assert sorted(store.table.last(spark).details["places"]) == ["events", "facts", "payouts"]
+
+
+def test_rows_with_nothing_to_merge_with_are_written_once(spark, scratch, tables, monkeypatch):
+    ex, ev, pay = tables
+    staged = []
+    stage = buckets.Change.stage
+    monkeypatch.setattr(buckets.Change, "stage", lambda self, df, part: staged.append(part) or stage(self, df, part))
+    assert upsert.merge_batch(spark, scratch, "first", events=ev, engagements=pay)
+    assert staged == []
+    assert upsert.merge_batch(spark, scratch, "second", experts=ex, events=ev)
+    assert staged == ["new_experts", "new_events"]
