Projected lifetime value: add up payouts by month only once

Symptom: projected_lifetime_value read more than twice as much from the shuffle as it wrote there.
Evidence: the payouts by month were used for the growth rates and for the sums these apply to. Different filters kept Spark from sharing the work, so the join of signups and payouts, its sorts and its sums ran twice.
Fix: write the monthly sums, a few rows for each source and quarter, and use them for both.
Effect: at 1 GB of input CPU 609 -> 500 s, shuffle 1.36 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2428 -> 1833 s, shuffle 8.20 -> 8.19 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.28 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 609 -> 450 s, shuffle 1.21 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -20,6 +20,7 @@ from acqlens.operators import facts as X
 from acqlens.operators import periods as P
 from acqlens.operators.economics import spend_by_period
 from acqlens.operators.joins import join_null_safe
+from acqlens.sources.storage import materialize
 
 #: Payouts are known up to the day before this one.
 PAID_UNTIL = dt.date(2025, 7, 1)
@@ -121,7 +122,8 @@ def projected_lifetime_value(
     they stay.  The ratio is NULL unless spend is positive.
     """
     periods = list(periods)
-    months = value_by_month(experts, payouts, as_of)
+    # a few rows for each source and quarter, used for the growth and for what it is applied to
+    months = materialize(value_by_month(experts, payouts, as_of))
     sums = months.groupBy("signup_source", "month").agg(
         F.sum("amount").alias("paid"), F.sum(F.when(F.col("observed") > F.col("month"), F.col("amount"))).alias("still_observed")
     )

@@ -119,6 +119,23 @@ def test_projection_follows_the_growth_of_earlier_signups(spark):
     ]
 
 
+def test_projection_reads_signups_and_payouts_once(spark, tmp_path):
+    # made-up signups: one delivered twice, one without a source, one without a date; payouts without id, amount or date
+    day = dt.datetime(2024, 1, 5, 23, 59)
+    signups = [(1, day, "organic"), (1, day, "organic"), (2, day, None), (3, None, "organic")]
+    paid = [(1, 10, dt.date(2024, 1, 5)), (1, 10, dt.date(2024, 1, 5)), (2, 5, dt.date(2024, 2, 10)), (3, 7, dt.date(2024, 2, 1))]
+    paid += [(None, 1, dt.date(2024, 2, 1)), (1, None, dt.date(2024, 2, 1)), (1, 1, None)]
+    spark.createDataFrame(signups, "expert_id long, signup_date timestamp_ntz, signup_source string").write.parquet(f"{tmp_path}/signups")
+    amounts = [(i, None if a is None else Decimal(a), d) for i, a, d in paid]
+    spark.createDataFrame(amounts, schemas.DATED_PAYOUTS).write.parquet(f"{tmp_path}/paid")
+    spend = spark.createDataFrame([], schemas.DAILY_CHANNEL_SPEND)
+    experts, ledger = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("signups", "paid"))
+    found = payouts.projected_lifetime_value(experts, ledger, spend, dt.date(2024, 3, 10))
+    assert "FileScan" not in found._jdf.queryExecution().executedPlan().toString()
+    rows = {(r.signup_source, r.quarter_label): (r.experts, r.observed_payout, r.projected_payout) for r in found.collect()}
+    assert rows == {("organic", "Q1 2024"): (1, 20, 20.0), (None, "Q1 2024"): (1, 5, 5.0)}
+
+
 def test_effects_add_up_to_the_change_of_the_rate(spark):
     january, july = dt.datetime(2024, 1, 5), dt.datetime(2024, 7, 5)
     groups = [(january, "a", 10, 5), (january, "b", 10, 1), (july, "a", 5, 2), (july, "b", 14, 3), (july, None, 1, 0)]
