@@ -105,3 +105,17 @@ def test_events_of_known_ids_are_not_shuffled_to_look_them_up(spark):
     assert {r["issue"]: r["count"] for r in classified.groupBy("issue").count().collect()} == {None: 2000, "unknown_id": 300, "null_id": 1, "unknown_name": 1}
     places = [set(map(tuple, df.filter("expert_id > 3").selectExpr("expert_id", "spark_partition_id()").collect())) for df in (events, classified)]
     assert places[0] == places[1]
+
+
+def test_clean_and_quarantined_events_each_read_the_table_once(spark, scratch):
+    day = "timestamp_ntz'2024-01-01'"
+    # made-up events: a repeated one, names missing or misspelled, ids missing or unknown, also repeated
+    rows = f"VALUES (1L, 'signup', {day}), (1L, 'signup', {day}), (1L, NULL, {day}), (1L, 'Signup', NULL), (NULL, 'signup', {day}), (9L, 'signup', {day}), (9L, 'signup', {day})"
+    spark.sql(f"SELECT col1 AS expert_id, col2 AS event_name, col3 AS event_timestamp FROM {rows}").write.parquet(f"{scratch}/funnel_events.parquet")
+    experts = _stored(spark, scratch, "experts", (1, None, None, None, None, None))
+    clean, quarantine = validation.split_events(validation.classify_stored_events(T.funnel_events(spark, scratch), experts))
+    assert [_plan(df).count("FileScan parquet") for df in (clean, quarantine)] == [1, 1]
+    assert {tuple(r)[:2] for r in clean.collect()} == {(1, "signup"), (1, None)} and clean.count() == 2
+    assert sorted((r.expert_id or 0, r.issue) for r in quarantine.collect()) == [
+        (0, "null_id"), (1, "unknown_name"), (9, "unknown_id"), (9, "unknown_id")
+    ]
